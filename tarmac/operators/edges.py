@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions import sql_fragments as _sql
 from tarmac.sources.tables import EDGE_COLUMNS, number, parsed_edges
 
 
@@ -190,3 +191,79 @@ def detect_subnetworks_by_attribute(edges: DataFrame, attribute: str = "highway"
         .orderBy(F.col("segment_count").desc(), F.col(attribute).asc())
     )
 
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what the
+# jobs above return, used by the tests as an independent check.
+_EDGES_OK = f"WITH {_sql.EDGES_CTE}"
+
+SUMMARIZE_ROADS_BY_TYPE_SQL = f"""{_EDGES_OK}
+SELECT highway, count(*) AS num_segments, sum(length) AS total_length, max(length) AS max_length,
+       avg(length) AS avg_length
+FROM edges_ok WHERE length IS NOT NULL GROUP BY highway"""
+
+SUMMARIZE_ROAD_TYPES_SQL = f"""{_EDGES_OK}
+SELECT highway, count(*) AS num_segments, sum(length) AS total_length
+FROM edges_ok WHERE length IS NOT NULL GROUP BY highway"""
+
+COMPUTE_GRID_COVERAGE_SQL = f"""{_EDGES_OK}
+SELECT CAST(trunc(pts[1].x / 0.01) AS INTEGER) AS cell_x, CAST(trunc(pts[1].y / 0.01) AS INTEGER) AS cell_y,
+       count(*) AS num_roads, sum(length) AS total_length, avg(length) AS avg_length
+FROM edges_ok WHERE length IS NOT NULL GROUP BY ALL"""
+
+COMPUTE_DENSITY_HEATMAP_SQL = f"""{_EDGES_OK}
+SELECT CAST(trunc(pts[1].x / 0.01) AS INTEGER) AS cell_x, CAST(trunc(pts[1].y / 0.01) AS INTEGER) AS cell_y,
+       sum(length) AS total_road_length
+FROM edges_ok WHERE length IS NOT NULL GROUP BY ALL"""
+
+CLIP_EDGES_TO_BBOX_SQL = f"""{_EDGES_OK}
+SELECT u, v, key, osmid, highway, name, ref, oneway, reversed, lanes, maxspeed, width, bridge, tunnel,
+       junction, access, service, length, weight_time, g_trim AS geometry
+FROM edges_ok
+WHERE list_bool_and(list_transform(pts, lambda p: p.x BETWEEN 33.4 AND 33.6 AND p.y BETWEEN 38.9 AND 39.1))
+  AND list_bool_or(list_transform(range(1, len(pts)), lambda i:
+        (pts[i].x + pts[i + 1].x) / 2 > 33.4 AND (pts[i].x + pts[i + 1].x) / 2 < 33.6
+    AND (pts[i].y + pts[i + 1].y) / 2 > 38.9 AND (pts[i].y + pts[i + 1].y) / 2 < 39.1))"""
+
+FIND_SHORT_SEGMENTS_SQL = f"""{_EDGES_OK}
+SELECT u, v, key, osmid, highway, name, ref, oneway, reversed, lanes, maxspeed, width, bridge, tunnel,
+       junction, access, service, length, weight_time, g_trim AS geometry
+FROM edges_ok WHERE length < 5.0"""
+
+ESTIMATE_CONNECTED_COMPONENTS_SQL = f"""{_EDGES_OK}
+SELECT count(*) AS total_edges, CAST(CASE WHEN count(*) > 0 THEN 1 ELSE 0 END AS BIGINT) AS type_count
+FROM edges_ok"""
+
+SUMMARIZE_BRIDGES_TUNNELS_SQL = f"""{_EDGES_OK}
+SELECT bridge, tunnel, count(*) AS count FROM edges_ok
+WHERE bridge IS NOT NULL OR tunnel IS NOT NULL GROUP BY bridge, tunnel"""
+
+TOP_LONGEST_NAMED_ROADS_SQL = f"""{_EDGES_OK}
+SELECT name, sum(length) AS total_length, count(*) AS segments FROM edges_ok
+WHERE name IS NOT NULL GROUP BY name
+ORDER BY total_length DESC NULLS LAST, name COLLATE "binary" LIMIT 10"""
+
+COMPUTE_BOTTLENECK_SCORE_SQL = f"""{_EDGES_OK}
+SELECT g_trim AS geometry, length, TRY_CAST(trim(width) AS DOUBLE) AS width, weight_time,
+       length * weight_time / (TRY_CAST(trim(width) AS DOUBLE) + 0.1) AS bottleneck_score
+FROM edges_ok
+WHERE length IS NOT NULL AND weight_time IS NOT NULL AND TRY_CAST(trim(width) AS DOUBLE) IS NOT NULL"""
+
+COMPUTE_SPEED_ESTIMATION_SQL = f"""{_EDGES_OK}
+SELECT g_trim AS geometry, length, weight_time, length / (weight_time + 0.000001) AS estimated_speed
+FROM edges_ok WHERE length IS NOT NULL AND weight_time IS NOT NULL"""
+
+AVERAGE_SPEED_BY_ROAD_TYPE_SQL = """
+SELECT highway, avg(TRY_CAST(trim(maxspeed) AS DOUBLE)) AS avg_maxspeed, count(highway) AS segment_count
+FROM road_edges GROUP BY highway"""
+
+AVERAGE_TRAVEL_TIME_SQL = "SELECT avg(weight_time) AS avg_travel_time FROM road_edges"
+
+FASTEST_ROAD_SEGMENTS_SQL = """
+SELECT osmid, highway, maxspeed, weight_time FROM road_edges
+ORDER BY TRY_CAST(trim(maxspeed) AS DOUBLE) DESC NULLS LAST, osmid COLLATE "binary",
+         weight_time ASC NULLS LAST, highway ASC NULLS LAST
+LIMIT 10"""
+
+DETECT_SUBNETWORKS_BY_ATTRIBUTE_SQL = """
+SELECT highway, count(*) AS segment_count FROM road_edges WHERE highway IS NOT NULL GROUP BY highway"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import geometry as G
+from tarmac.functions import sql_fragments as _sql
 from tarmac.sources.tables import NODE_COLUMNS, number, parsed_nodes
 
 
@@ -135,3 +136,52 @@ def buffer_and_filter_points(nodes: DataFrame, radius: float = 0.01, sides: int
 
     ring = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(sides)), vertex), ", ")
     return rows.select("node_id", "x", "y", F.concat(F.lit("POLYGON (("), ring, F.lit("))")).alias("buffer_wkt"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what the
+# jobs above return, used by the tests as an independent check.
+_NODES_OK = f"WITH {_sql.NODES_CTE}"
+_COUNTED = f"""{_NODES_OK},
+counted AS (SELECT *, TRY_CAST(trim(street_count) AS DOUBLE) AS sc FROM nodes_ok
+            WHERE TRY_CAST(trim(street_count) AS DOUBLE) IS NOT NULL)"""
+
+COMPUTE_ACCESSIBILITY_SCORE_SQL = f"""{_COUNTED},
+centre AS (SELECT avg(x) AS cx, avg(y) AS cy FROM counted),
+scored AS (SELECT c.*, sqrt((px - cx) * (px - cx) + (py - cy) * (py - cy)) AS d FROM counted c, centre)
+SELECT x, y, sc AS street_count, g_trim AS geometry, d AS distance_to_center,
+       sc / (d + 0.000001) AS accessibility_score FROM scored"""
+
+COMPUTE_INTERSECTION_SCORE_SQL = f"""{_COUNTED},
+centre AS (SELECT avg(x) AS cx, avg(y) AS cy FROM counted),
+scored AS (SELECT c.*, sqrt((px - cx) * (px - cx) + (py - cy) * (py - cy)) AS d FROM counted c, centre)
+SELECT x, y, sc AS street_count, g_trim AS geometry, d AS distance_to_center,
+       0.6 * sc + 0.4 / (d + 0.000001) AS intersection_score FROM scored"""
+
+COMPUTE_DEAD_END_NODES_SQL = f"""{_COUNTED}
+SELECT x, y, sc AS street_count, g_trim AS geometry FROM counted WHERE sc = 1"""
+
+FIND_NEAREST_NODE_SQL = f"""{_NODES_OK}
+SELECT node_id, y, x, street_count, highway, junction, ref, g_trim AS geometry,
+       sqrt((px - 33.5) * (px - 33.5) + (py - 39.0) * (py - 39.0)) AS distance
+FROM nodes_ok ORDER BY distance, node_id LIMIT 1"""
+
+DETECT_MAJOR_INTERSECTIONS_SQL = f"""{_COUNTED}
+SELECT node_id, y, x, sc AS street_count, highway, junction, ref, g_trim AS geometry FROM counted WHERE sc >= 4"""
+
+COMPUTE_INTERSECTION_DENSITY_SQL = f"""{_NODES_OK}
+SELECT CAST(trunc(x / 0.01) AS INTEGER) AS cell_x, CAST(trunc(y / 0.01) AS INTEGER) AS cell_y,
+       count(*) AS intersection_count FROM nodes_ok GROUP BY ALL"""
+
+ESTIMATE_URBAN_RADIUS_SQL = f"""{_COUNTED},
+centre AS (SELECT CASE WHEN sum(sc) = 0 THEN NULL ELSE sum(x * sc) / sum(sc) END AS cx,
+                  CASE WHEN sum(sc) = 0 THEN NULL ELSE sum(y * sc) / sum(sc) END AS cy FROM counted)
+SELECT max(sqrt((px - cx) * (px - cx) + (py - cy) * (py - cy))) AS urban_radius, count(*) AS total_nodes
+FROM counted, centre"""
+
+INTERSECTION_DISTRIBUTION_BY_RADIUS_SQL = f"""{_NODES_OK}
+SELECT CAST(floor(sqrt((px - 33.5) * (px - 33.5) + (py - 39.0) * (py - 39.0)) / 0.01) AS BIGINT) AS radius_bin,
+       count(*) AS node_count FROM nodes_ok GROUP BY ALL"""
+
+RANGE_QUERY_POLYGON_SQL = f"""{_NODES_OK}
+SELECT node_id, y, x, street_count, highway, junction, ref, g_trim AS geometry FROM nodes_ok
+WHERE px BETWEEN 33.4 AND 33.6 AND py BETWEEN 38.9 AND 39.1"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions import sql_fragments as _sql
 from tarmac.operators import spatial_join as SJ
 from tarmac.operators.edges import speed_expression
 from tarmac.sources.tables import EDGE_COLUMNS, NODE_COLUMNS, number, parsed_edges, parsed_nodes
@@ -168,3 +169,57 @@ def detect_entry_exit_nodes(
     points = rows.filter(~strictly_inside).select(*NODE_COLUMNS, "px", "py")
     on_road = SJ.points_on_lines(points, edge_lines(edges).select("segs", "xmin", "ymin", "xmax", "ymax"))
     return on_road.select(*NODE_COLUMNS).dropDuplicates(["node_id"])
+
+
+# Reference SQL (DuckDB, tables as views under their own names): brute force
+# over every segment with a box filter, never the grid, as an independent check.
+def _pairs_sql(radius: float) -> str:
+    return f"WITH {_sql.NODES_CTE}, {_sql.EDGES_CTE}, {_sql.SEGMENTS_CTE}, {_sql.node_edge_pairs_cte(radius)}"
+
+
+_EDGE_COLS_SQL = (
+    "e.u, e.v, e.key, e.osmid, e.highway, e.name, e.ref, e.oneway, e.reversed, e.lanes, e.maxspeed, e.width, "
+    "e.bridge, e.tunnel, e.junction, e.access, e.service, e.length, e.weight_time, e.g_trim AS geometry"
+)
+
+FIND_EDGES_NEAR_NODES_SQL = f"""{_pairs_sql(0.001)}
+SELECT {_EDGE_COLS_SQL}, n.x, n.y
+FROM pairs p JOIN nodes_rn n USING (nrow) JOIN edges_rn e USING (erow) WHERE p.dist < 0.001"""
+
+ESTIMATE_NODE_ROAD_CENTRALITY_SQL = f"""{_pairs_sql(0.0005)}
+SELECT n.x, n.y, count(*) AS connected_roads, sum(e.length) AS total_road_length
+FROM pairs p JOIN nodes_rn n USING (nrow) JOIN edges_rn e USING (erow) WHERE p.dist <= 0.0005
+GROUP BY n.x, n.y"""
+
+LOCAL_AVERAGE_SPEED_PER_NODE_SQL = f"""{_pairs_sql(0.0005)}
+SELECT n.x, n.y, avg(e.length / (e.weight_time + 0.000001)) AS avg_speed
+FROM pairs p JOIN nodes_rn n USING (nrow) JOIN edges_rn e USING (erow) WHERE p.dist <= 0.0005
+GROUP BY n.x, n.y"""
+
+CLASSIFY_INTERSECTION_TYPES_SQL = f"""{_pairs_sql(0.0005)}
+SELECT n.x, n.y, TRY_CAST(trim(n.street_count) AS DOUBLE) AS street_count, count(*) AS touching_roads
+FROM pairs p JOIN nodes_rn n USING (nrow) WHERE p.dist <= 0.0005
+  AND TRY_CAST(trim(n.street_count) AS DOUBLE) >= 3
+GROUP BY ALL HAVING count(*) >= 3"""
+
+COMPUTE_ROAD_CLASS_ACCESSIBILITY_SQL = f"""{_pairs_sql(0.001)}
+SELECT n.x, n.y, e.highway, count(*) AS nearby_roads
+FROM pairs p JOIN nodes_rn n USING (nrow) JOIN edges_rn e USING (erow) WHERE p.dist < 0.001
+GROUP BY ALL"""
+
+_ENDS_SQL = f"""WITH {_sql.NODES_CTE}, {_sql.EDGES_CTE},
+ends AS (SELECT *, pts[1] AS s, pts[len(pts)] AS t FROM edges_ok),
+end_pairs AS (
+    SELECT e.*, n.x AS node_x, n.y AS node_y, TRY_CAST(trim(n.street_count) AS DOUBLE) AS nsc,
+           least(sqrt((n.px - e.s.x) ** 2 + (n.py - e.s.y) ** 2), sqrt((n.px - e.t.x) ** 2 + (n.py - e.t.y) ** 2)) AS d
+    FROM nodes_ok n JOIN ends e
+      ON n.px BETWEEN least(e.s.x, e.t.x) - 0.0006 AND greatest(e.s.x, e.t.x) + 0.0006
+     AND n.py BETWEEN least(e.s.y, e.t.y) - 0.0006 AND greatest(e.s.y, e.t.y) + 0.0006
+)"""
+
+ANCHOR_EDGES_TO_NODES_SQL = f"""{_ENDS_SQL}
+SELECT {_EDGE_COLS_SQL}, e.node_x, e.node_y FROM end_pairs e WHERE e.d < 0.0005"""
+
+ASSIGN_TRAFFIC_PROXY_TO_EDGES_SQL = f"""{_ENDS_SQL}
+SELECT g_trim AS geometry, length, avg(nsc) AS avg_connected_street_count
+FROM end_pairs WHERE d <= 0.0005 GROUP BY g_trim, length"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import wkt as W
+from tarmac.functions import sql_fragments as _sql
 
 
 def count_intersections(nodes: DataFrame, column: str = "highway") -> DataFrame:
@@ -57,3 +58,22 @@ def summarize_geometry(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         verts,
     )
     return node_profile.unionByName(edge_profile)
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what the
+# jobs above return, used by the tests as an independent check.
+COUNT_INTERSECTIONS_SQL = "SELECT count(*) AS distinct_values FROM (SELECT DISTINCT highway FROM road_nodes)"
+
+HIGH_DEGREE_NODES_SQL = "SELECT highway, count(*) AS count FROM road_nodes GROUP BY highway HAVING count(*) >= 4"
+
+CALCULATE_EDGE_DENSITY_SQL = """
+SELECT coalesce(CAST(e.n AS DOUBLE) / nullif(d.n, 0), 0.0) AS edge_density
+FROM (SELECT count(*) AS n FROM road_edges) e,
+     (SELECT count(*) AS n FROM (SELECT DISTINCT highway FROM road_nodes)) d"""
+
+SUMMARIZE_GEOMETRY_SQL = f"""WITH {_sql.NODES_CTE}, {_sql.EDGES_CTE}
+SELECT 'nodes' AS label, count(*) AS count, min(px) AS min_x, min(py) AS min_y, max(px) AS max_x,
+       max(py) AS max_y FROM nodes_ok
+UNION ALL
+SELECT 'edges', count(*), min(list_min(list_transform(pts, lambda p: p.x))), min(list_min(list_transform(pts, lambda p: p.y))),
+       max(list_max(list_transform(pts, lambda p: p.x))), max(list_max(list_transform(pts, lambda p: p.y))) FROM edges_ok"""

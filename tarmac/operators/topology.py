@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions import sql_fragments as _sql
 from tarmac.operators import spatial_join as SJ
 from tarmac.operators.proximity import node_edge_pairs
 from tarmac.sources.tables import parsed_edges
@@ -119,3 +120,18 @@ def detect_cycles(edges: DataFrame, tolerance: float = 0.0005, limit: int = 100)
     top = weighted.orderBy("edge1", "edge2", "edge3").limit(limit)
     expanded = top.select("edge1", "edge2", "edge3", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
     return expanded.select("edge1", "edge2", "edge3").orderBy("edge1", "edge2", "edge3").limit(limit)
+
+
+# Reference SQL (DuckDB, tables as views under their own names): brute force
+# over every segment with a box filter, never the grid, as an independent check.
+ESTIMATE_BETWEENNESS_PROXY_SQL = f"""WITH {_sql.NODES_CTE}, {_sql.EDGES_CTE}, {_sql.SEGMENTS_CTE},
+{_sql.node_edge_pairs_cte(0.001)}
+SELECT n.x, n.y, count(*) AS intersecting_paths
+FROM pairs p JOIN nodes_rn n USING (nrow) WHERE p.dist <= 0.001 GROUP BY n.x, n.y"""
+
+CLASSIFY_JUNCTION_SHAPES_SQL = f"""WITH {_sql.NODES_CTE}, {_sql.EDGES_CTE}, {_sql.SEGMENTS_CTE},
+{_sql.node_edge_pairs_cte(0.0005)}
+SELECT n.x, n.y, count(*) AS touching_roads,
+       CASE count(*) WHEN 1 THEN 'dead-end' WHEN 2 THEN 'T/Y' WHEN 3 THEN '3-way' WHEN 4 THEN '4-way'
+                     ELSE 'complex' END AS junction_type
+FROM pairs p JOIN nodes_rn n USING (nrow) WHERE p.dist <= 0.0005 GROUP BY n.x, n.y"""
