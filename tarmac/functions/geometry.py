@@ -1,286 +1,333 @@
-"""Planar geometry as Spark column expressions.
+"""Planar geometry as Spark SQL expressions.
 
 Every distance is planar, in the units of the coordinates (degrees for the road
-tables); no projection is applied. Functions take and return ``Column`` objects
-so they compose into larger expressions and into the lambdas of ``transform``
-and ``aggregate``; nothing here is a Python UDF.
-
-Segments are structs ``{ax, ay, bx, by}``. Before a distance is measured each
-segment's endpoints are put in a fixed order, so a line and its reversed twin
-give bit-for-bit equal distances.
+tables); no projection is applied. Each helper composes Spark SQL expression
+text from the SQL text of its inputs (column names, struct fields or lambda
+variables) and the public wrappers turn the result into one ``Column`` with a
+single ``F.expr`` call. Building deep expressions through the DataFrame
+function API costs one driver round trip per node; composing text costs none.
+Nothing here is a Python UDF: everything runs inside the JVM.
+
+Segments are structs ``{ax, ay, bx, by, dx, dy, l2}`` with endpoints in a fixed
+(lexicographic) order, so a line and its reversed twin give bit-for-bit equal
+distances, and with the direction and squared length computed once.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEGMENT_TYPE = "struct<ax: double, ay: double, bx: double, by: double>"
-_INF = float("inf")
+SEGMENT_TYPE = "struct<ax: double, ay: double, bx: double, by: double, dx: double, dy: double, l2: double>"
+INF = "CAST('Infinity' AS DOUBLE)"
 
+_names = itertools.count()
 
-def inf() -> Column:
-    return F.lit(_INF)
 
+def fresh(prefix: str) -> str:
+    """A lambda variable name unique within any expression built in this process."""
+    return f"{prefix}_{next(_names)}"
 
-def point_distance(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
-    """Distance between two points."""
-    dx = ax - bx
-    dy = ay - by
-    return F.sqrt(dx * dx + dy * dy)
 
+# ---- SQL text builders -----------------------------------------------------------------
 
-def segments(verts: Column) -> Column:
-    """Array of the consecutive segments of a vertex array."""
-    n = F.size(verts)
-    return F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.struct(
-            verts[i - 1]["x"].alias("ax"),
-            verts[i - 1]["y"].alias("ay"),
-            verts[i]["x"].alias("bx"),
-            verts[i]["y"].alias("by"),
-        ),
+
+def point_distance_sql(ax: str, ay: str, bx: str, by: str) -> str:
+    return f"sqrt(({ax} - {bx}) * ({ax} - {bx}) + ({ay} - {by}) * ({ay} - {by}))"
+
+
+def make_segment_sql(ax: str, ay: str, bx: str, by: str) -> str:
+    """Segment struct with ordered endpoints, direction and squared length."""
+    swap = f"({ax} > {bx} OR ({ax} = {bx} AND {ay} > {by}))"
+    sax = f"IF({swap}, {bx}, {ax})"
+    say = f"IF({swap}, {by}, {ay})"
+    sbx = f"IF({swap}, {ax}, {bx})"
+    sby = f"IF({swap}, {ay}, {by})"
+    return (
+        f"named_struct('ax', {sax}, 'ay', {say}, 'bx', {sbx}, 'by', {sby}, "
+        f"'dx', ({sbx}) - ({sax}), 'dy', ({sby}) - ({say}), "
+        f"'l2', (({sbx}) - ({sax})) * (({sbx}) - ({sax})) + (({sby}) - ({say})) * (({sby}) - ({say})))"
     )
 
 
-def ring_segments(rings: Column) -> Column:
-    """All segments of all rings of a polygon, flattened."""
-    return F.flatten(F.transform(rings, segments))
+def segments_sql(verts: str) -> str:
+    """Array of the consecutive segments of a vertex array."""
+    i = fresh("i")
+    seg = make_segment_sql(f"{verts}[{i} - 1].x", f"{verts}[{i} - 1].y", f"{verts}[{i}].x", f"{verts}[{i}].y")
+    return f"transform(sequence(1, size({verts}) - 1), {i} -> {seg})"
 
 
-def _ordered(s: Column) -> tuple[Column, Column, Column, Column]:
-    """Endpoints of a segment in a fixed (lexicographic) order."""
-    swap = (s["ax"] > s["bx"]) | ((s["ax"] == s["bx"]) & (s["ay"] > s["by"]))
-    ax = F.when(swap, s["bx"]).otherwise(s["ax"])
-    ay = F.when(swap, s["by"]).otherwise(s["ay"])
-    bx = F.when(swap, s["ax"]).otherwise(s["bx"])
-    by = F.when(swap, s["ay"]).otherwise(s["by"])
-    return ax, ay, bx, by
+def ring_segments_sql(rings: str) -> str:
+    r = fresh("r")
+    return f"flatten(transform({rings}, {r} -> {segments_sql(r)}))"
 
 
-def point_segment_distance(px: Column, py: Column, s: Column) -> Column:
-    """Distance from a point to the nearest point of a segment (a zero-length
-    segment is a point)."""
-    ax, ay, bx, by = _ordered(s)
-    dx = bx - ax
-    dy = by - ay
-    len2 = dx * dx + dy * dy
-    t = F.when(
-        len2 == 0, F.lit(0.0)
-    ).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - ax) * dx + (py - ay) * dy) / len2)))
-    qx = ax + t * dx
-    qy = ay + t * dy
-    return point_distance(px, py, qx, qy)
+def point_segment_distance_sql(px: str, py: str, s: str) -> str:
+    t = (
+        f"IF({s}.l2 = 0, 0D, greatest(0D, least(1D, "
+        f"(({px} - {s}.ax) * {s}.dx + ({py} - {s}.ay) * {s}.dy) / {s}.l2)))"
+    )
+    ex = f"({px} - {s}.ax - ({t}) * {s}.dx)"
+    ey = f"({py} - {s}.ay - ({t}) * {s}.dy)"
+    return f"sqrt({ex} * {ex} + {ey} * {ey})"
 
 
-def point_line_distance(px: Column, py: Column, segs: Column) -> Column:
-    """Least distance from a point to any segment of a line."""
-    return F.aggregate(segs, inf(), lambda acc, s: F.least(acc, point_segment_distance(px, py, s)))
+def point_line_distance_sql(px: str, py: str, segs: str) -> str:
+    acc, s = fresh("acc"), fresh("s")
+    return f"aggregate({segs}, {INF}, ({acc}, {s}) -> least({acc}, {point_segment_distance_sql(px, py, s)}))"
 
 
-def _orient(ax: Column, ay: Column, bx: Column, by: Column, cx: Column, cy: Column) -> Column:
-    """Sign of the cross product (b - a) x (c - a): 1 left, -1 right, 0 collinear."""
-    return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
+def _orient(ax: str, ay: str, bx: str, by: str, cx: str, cy: str) -> str:
+    return f"signum(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
 
 
-def _within_box(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: Column) -> Column:
+def _within_box(ax: str, ay: str, bx: str, by: str, px: str, py: str) -> str:
     return (
-        (px >= F.least(ax, bx))
-        & (px <= F.greatest(ax, bx))
-        & (py >= F.least(ay, by))
-        & (py <= F.greatest(ay, by))
+        f"({px} >= least({ax}, {bx}) AND {px} <= greatest({ax}, {bx}) "
+        f"AND {py} >= least({ay}, {by}) AND {py} <= greatest({ay}, {by}))"
     )
 
 
-def point_on_segment(px: Column, py: Column, s: Column) -> Column:
-    """True when the point lies on the closed segment: exactly collinear, between the ends."""
-    ax, ay, bx, by = s["ax"], s["ay"], s["bx"], s["by"]
-    return (_orient(ax, ay, bx, by, px, py) == 0) & _within_box(ax, ay, bx, by, px, py)
+def point_on_segment_sql(px: str, py: str, s: str) -> str:
+    """The point lies on the closed segment: exactly collinear and between the ends."""
+    a = (f"{s}.ax", f"{s}.ay", f"{s}.bx", f"{s}.by")
+    return f"({_orient(*a, px, py)} = 0 AND {_within_box(*a, px, py)})"
 
 
-def segments_intersect(s: Column, t: Column) -> Column:
-    """True when two closed segments share at least one point."""
-    ax, ay, bx, by = s["ax"], s["ay"], s["bx"], s["by"]
-    cx, cy, dx, dy = t["ax"], t["ay"], t["bx"], t["by"]
-    o1 = _orient(ax, ay, bx, by, cx, cy)
-    o2 = _orient(ax, ay, bx, by, dx, dy)
-    o3 = _orient(cx, cy, dx, dy, ax, ay)
-    o4 = _orient(cx, cy, dx, dy, bx, by)
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    touch = (
-        ((o1 == 0) & _within_box(ax, ay, bx, by, cx, cy))
-        | ((o2 == 0) & _within_box(ax, ay, bx, by, dx, dy))
-        | ((o3 == 0) & _within_box(cx, cy, dx, dy, ax, ay))
-        | ((o4 == 0) & _within_box(cx, cy, dx, dy, bx, by))
+def _orients(s: str, t: str) -> tuple[str, str, str, str]:
+    a = (f"{s}.ax", f"{s}.ay", f"{s}.bx", f"{s}.by")
+    c = (f"{t}.ax", f"{t}.ay", f"{t}.bx", f"{t}.by")
+    return (
+        _orient(*a, c[0], c[1]),
+        _orient(*a, c[2], c[3]),
+        _orient(*c, a[0], a[1]),
+        _orient(*c, a[2], a[3]),
     )
-    return proper | touch
-
-
-def segments_cross_properly(s: Column, t: Column) -> Column:
-    """True when two segments cross at a single point interior to both."""
-    ax, ay, bx, by = s["ax"], s["ay"], s["bx"], s["by"]
-    cx, cy, dx, dy = t["ax"], t["ay"], t["bx"], t["by"]
-    o1 = _orient(ax, ay, bx, by, cx, cy)
-    o2 = _orient(ax, ay, bx, by, dx, dy)
-    o3 = _orient(cx, cy, dx, dy, ax, ay)
-    o4 = _orient(cx, cy, dx, dy, bx, by)
-    return (o1 * o2 < 0) & (o3 * o4 < 0)
-
-
-def segment_segment_distance(s: Column, t: Column) -> Column:
-    """Least distance between two segments: 0 when they meet, else the least of
-    the four endpoint-to-segment distances."""
-    d = F.least(
-        point_segment_distance(s["ax"], s["ay"], t),
-        point_segment_distance(s["bx"], s["by"], t),
-        point_segment_distance(t["ax"], t["ay"], s),
-        point_segment_distance(t["bx"], t["by"], s),
+
+
+def segments_intersect_sql(s: str, t: str) -> str:
+    """Two closed segments share at least one point."""
+    o1, o2, o3, o4 = _orients(s, t)
+    proper = f"({o1} * {o2} < 0 AND {o3} * {o4} < 0)"
+    touch = (
+        f"({point_on_segment_sql(f'{t}.ax', f'{t}.ay', s)} OR {point_on_segment_sql(f'{t}.bx', f'{t}.by', s)} "
+        f"OR {point_on_segment_sql(f'{s}.ax', f'{s}.ay', t)} OR {point_on_segment_sql(f'{s}.bx', f'{s}.by', t)})"
     )
-    return F.when(segments_intersect(s, t), F.lit(0.0)).otherwise(d)
+    return f"({proper} OR {touch})"
+
 
+def segments_cross_properly_sql(s: str, t: str) -> str:
+    """Two segments cross at a single point interior to both."""
+    o1, o2, o3, o4 = _orients(s, t)
+    return f"({o1} * {o2} < 0 AND {o3} * {o4} < 0)"
 
-def line_line_distance(segs_a: Column, segs_b: Column) -> Column:
-    """Least distance between two lines given as segment arrays."""
-    return F.aggregate(
-        segs_a,
-        inf(),
-        lambda acc, s: F.least(
-            acc, F.aggregate(segs_b, inf(), lambda acc2, t: F.least(acc2, segment_segment_distance(s, t)))
-        ),
+
+def segment_segment_distance_sql(s: str, t: str) -> str:
+    d = (
+        f"least({point_segment_distance_sql(f'{s}.ax', f'{s}.ay', t)}, "
+        f"{point_segment_distance_sql(f'{s}.bx', f'{s}.by', t)}, "
+        f"{point_segment_distance_sql(f'{t}.ax', f'{t}.ay', s)}, "
+        f"{point_segment_distance_sql(f'{t}.bx', f'{t}.by', s)})"
     )
+    return f"IF({segments_intersect_sql(s, t)}, 0D, {d})"
 
 
-def lines_intersect(segs_a: Column, segs_b: Column) -> Column:
-    """True when two lines share at least one point."""
-    return F.exists(segs_a, lambda s: F.exists(segs_b, lambda t: segments_intersect(s, t)))
+def line_line_distance_sql(segs_a: str, segs_b: str) -> str:
+    acc, s, acc2, t = fresh("acc"), fresh("s"), fresh("acc"), fresh("t")
+    inner = f"aggregate({segs_b}, {INF}, ({acc2}, {t}) -> least({acc2}, {segment_segment_distance_sql(s, t)}))"
+    return f"aggregate({segs_a}, {INF}, ({acc}, {s}) -> least({acc}, {inner}))"
 
 
-def point_on_line(px: Column, py: Column, segs: Column) -> Column:
-    return F.exists(segs, lambda s: point_on_segment(px, py, s))
+def lines_intersect_sql(segs_a: str, segs_b: str) -> str:
+    s, t = fresh("s"), fresh("t")
+    return f"exists({segs_a}, {s} -> exists({segs_b}, {t} -> {segments_intersect_sql(s, t)}))"
 
 
-def _crosses_ray(px: Column, py: Column, s: Column) -> Column:
-    """Does the segment cross the horizontal ray from the point towards +x?
+def point_on_line_sql(px: str, py: str, segs: str) -> str:
+    s = fresh("s")
+    return f"exists({segs}, {s} -> {point_on_segment_sql(px, py, s)})"
 
-    Half-open in y so a vertex on the ray is counted once.
-    """
-    ax, ay, bx, by = s["ax"], s["ay"], s["bx"], s["by"]
-    straddles = (ay > py) != (by > py)
-    x_at = ax + (py - ay) * (bx - ax) / (by - ay)
-    return straddles & (px < x_at)
 
+def _crosses_ray(px: str, py: str, s: str) -> str:
+    """The segment crosses the horizontal ray from the point towards +x (half-open in y)."""
+    return f"(({s}.ay > {py}) != ({s}.by > {py}) AND {px} < {s}.ax + ({py} - {s}.ay) * {s}.dx / {s}.dy)"
 
-def point_in_polygon_parts(px: Column, py: Column, ring_segs: Column) -> tuple[Column, Column]:
-    """(on_border, strictly_inside) for a point and a polygon's ring segments.
 
-    The border test is exact (collinear and between the ends); the inside test
-    is ray-crossing parity over shell and holes together, so a point in a hole
-    is outside.
-    """
-    on_border = F.exists(ring_segs, lambda s: point_on_segment(px, py, s))
-    crossings = F.aggregate(
-        ring_segs, F.lit(0), lambda acc, s: acc + F.when(_crosses_ray(px, py, s), 1).otherwise(0)
-    )
-    inside = ~on_border & ((crossings % 2) == 1)
-    return on_border, inside
+def on_border_sql(px: str, py: str, ring_segs: str) -> str:
+    s = fresh("s")
+    return f"exists({ring_segs}, {s} -> {point_on_segment_sql(px, py, s)})"
 
 
-def polygon_covers_point(px: Column, py: Column, ring_segs: Column) -> Column:
-    """Closed polygon contains the point: border included, holes excluded except their border."""
-    on_border, inside = point_in_polygon_parts(px, py, ring_segs)
-    return on_border | inside
+def odd_crossings_sql(px: str, py: str, ring_segs: str) -> str:
+    acc, s = fresh("acc"), fresh("s")
+    count = f"aggregate({ring_segs}, 0, ({acc}, {s}) -> {acc} + IF({_crosses_ray(px, py, s)}, 1, 0))"
+    return f"({count} % 2 = 1)"
 
 
-def point_polygon_distance(px: Column, py: Column, ring_segs: Column) -> Column:
-    """0 when the polygon covers the point, else the distance to its nearest ring."""
-    return F.when(polygon_covers_point(px, py, ring_segs), F.lit(0.0)).otherwise(
-        point_line_distance(px, py, ring_segs)
-    )
+def strictly_inside_sql(px: str, py: str, ring_segs: str) -> str:
+    """Strictly inside the polygon's area: on no ring, odd ray crossings over shell and holes."""
+    return f"(NOT {on_border_sql(px, py, ring_segs)} AND {odd_crossings_sql(px, py, ring_segs)})"
 
 
-def _cut_params(s: Column, ring_segs: Column) -> Column:
-    """Sorted distinct parameters t in [0, 1] where a segment meets any ring segment,
-    plus its two ends. Collinear overlaps contribute the overlap's ends."""
-    ax, ay, bx, by = s["ax"], s["ay"], s["bx"], s["by"]
-    dx = bx - ax
-    dy = by - ay
-    len2 = dx * dx + dy * dy
-
-    def proj(px: Column, py: Column) -> Column:
-        return F.when(len2 == 0, F.lit(0.0)).otherwise(((px - ax) * dx + (py - ay) * dy) / len2)
-
-    def cuts(t: Column) -> Column:
-        cx, cy, ex, ey = t["ax"], t["ay"], t["bx"], t["by"]
-        fx = ex - cx
-        fy = ey - cy
-        denom = dx * fy - dy * fx
-        # Crossing point of the two carrier lines, as a parameter along s.
-        u = ((cx - ax) * fy - (cy - ay) * fx) / denom
-        crossing = F.when(
-            (denom != 0) & segments_intersect(s, t), F.array(F.greatest(F.lit(0.0), F.least(F.lit(1.0), u)))
-        )
-        # Ring vertices lying on s (covers touching and collinear overlap ends).
-        on_c = F.when(point_on_segment(cx, cy, s), F.array(proj(cx, cy)))
-        on_e = F.when(point_on_segment(ex, ey, s), F.array(proj(ex, ey)))
-        empty = F.array().cast("array<double>")
-        return F.concat(F.coalesce(crossing, empty), F.coalesce(on_c, empty), F.coalesce(on_e, empty))
-
-    params = F.concat(F.array(F.lit(0.0), F.lit(1.0)), F.flatten(F.transform(ring_segs, cuts)))
-    return F.array_sort(F.array_distinct(params))
-
-
-def piece_midpoints(s: Column, ring_segs: Column) -> Column:
-    """Midpoints of the pieces a segment is cut into by a polygon's rings."""
-    params = _cut_params(s, ring_segs)
-    ax, ay, bx, by = s["ax"], s["ay"], s["bx"], s["by"]
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(params) - 1, F.lit(1))),
-        lambda i: F.struct(
-            (ax + (params[i - 1] + params[F.least(i, F.size(params) - 1)]) / 2 * (bx - ax)).alias("x"),
-            (ay + (params[i - 1] + params[F.least(i, F.size(params) - 1)]) / 2 * (by - ay)).alias("y"),
-        ),
-    )
+def covers_point_sql(px: str, py: str, ring_segs: str) -> str:
+    """The closed polygon contains the point: border included, holes excluded except their border."""
+    return f"({on_border_sql(px, py, ring_segs)} OR {odd_crossings_sql(px, py, ring_segs)})"
+
 
+def point_polygon_distance_sql(px: str, py: str, ring_segs: str) -> str:
+    return f"IF({covers_point_sql(px, py, ring_segs)}, 0D, {point_line_distance_sql(px, py, ring_segs)})"
 
-def polygon_covers_line(verts: Column, segs: Column, ring_segs: Column) -> Column:
-    """The closed polygon covers every point of the line.
 
-    Every vertex must be covered, and each segment is cut where it meets a ring;
-    the midpoint of every piece must be covered too. That rejects a line that
-    leaves through a concave notch or crosses a hole while keeping one that runs
-    along the border.
+def piece_midpoints_sql(s: str, ring_segs: str) -> str:
+    """Midpoints of the pieces segment ``s`` is cut into where it meets any ring.
+
+    Cut parameters along ``s`` are its two ends, each crossing with a ring
+    segment and each ring vertex lying on ``s`` (which covers touching and the
+    ends of collinear overlaps).
     """
-    vertices_in = F.forall(verts, lambda v: polygon_covers_point(v["x"], v["y"], ring_segs))
-    pieces_in = F.forall(
-        segs,
-        lambda s: F.forall(piece_midpoints(s, ring_segs), lambda m: polygon_covers_point(m["x"], m["y"], ring_segs)),
+    t = fresh("t")
+
+    def proj(x: str, y: str) -> str:
+        return f"IF({s}.l2 = 0, 0D, (({x} - {s}.ax) * {s}.dx + ({y} - {s}.ay) * {s}.dy) / {s}.l2)"
+
+    denom = f"({s}.dx * {t}.dy - {s}.dy * {t}.dx)"
+    u = f"((({t}.ax - {s}.ax) * {t}.dy - ({t}.ay - {s}.ay) * {t}.dx) / {denom})"
+    none = "CAST(array() AS array<double>)"
+    crossing = f"IF({denom} != 0 AND {segments_intersect_sql(s, t)}, array(greatest(0D, least(1D, {u}))), {none})"
+    on_a = f"IF({point_on_segment_sql(f'{t}.ax', f'{t}.ay', s)}, array({proj(f'{t}.ax', f'{t}.ay')}), {none})"
+    on_b = f"IF({point_on_segment_sql(f'{t}.bx', f'{t}.by', s)}, array({proj(f'{t}.bx', f'{t}.by')}), {none})"
+    cuts = f"flatten(transform({ring_segs}, {t} -> concat({crossing}, {on_a}, {on_b})))"
+    params = f"array_sort(array_distinct(concat(array(0D, 1D), {cuts})))"
+    p, k = fresh("p"), fresh("k")
+    mid = f"({p}[{k} - 1] + {p}[least({k}, size({p}) - 1)]) / 2"
+    mids = (
+        f"transform(sequence(1, greatest(size({p}) - 1, 1)), {k} -> named_struct("
+        f"'x', {s}.ax + {mid} * {s}.dx, 'y', {s}.ay + {mid} * {s}.dy))"
+    )
+    # The sorted parameters are bound once through a one-element transform.
+    return f"flatten(transform(array({params}), {p} -> {mids}))"
+
+
+def covers_line_sql(verts: str, segs: str, ring_segs: str) -> str:
+    """The closed polygon covers every point of the line (vertices and every piece)."""
+    v, s, m = fresh("v"), fresh("s"), fresh("m")
+    vertices_in = f"forall({verts}, {v} -> {covers_point_sql(f'{v}.x', f'{v}.y', ring_segs)})"
+    pieces_in = (
+        f"forall({segs}, {s} -> forall({piece_midpoints_sql(s, ring_segs)}, "
+        f"{m} -> {covers_point_sql(f'{m}.x', f'{m}.y', ring_segs)}))"
     )
-    return vertices_in & pieces_in
+    return f"({vertices_in} AND {pieces_in})"
+
 
+def line_meets_rings_sql(segs: str, ring_segs: str) -> str:
+    s, t = fresh("s"), fresh("t")
+    return f"exists({segs}, {s} -> exists({ring_segs}, {t} -> {segments_intersect_sql(s, t)}))"
 
-def line_intersects_polygon(verts: Column, segs: Column, ring_segs: Column) -> Column:
-    """The line shares a point with the closed polygon: a covered vertex, or a
-    segment meeting a ring."""
-    vertex_in = F.exists(verts, lambda v: polygon_covers_point(v["x"], v["y"], ring_segs))
-    meets_ring = F.exists(segs, lambda s: F.exists(ring_segs, lambda t: segments_intersect(s, t)))
-    return vertex_in | meets_ring
 
+def line_intersects_polygon_sql(verts: str, segs: str, ring_segs: str) -> str:
+    """The line shares a point with the closed polygon: a covered vertex or a segment meeting a ring."""
+    v = fresh("v")
+    vertex_in = f"exists({verts}, {v} -> {covers_point_sql(f'{v}.x', f'{v}.y', ring_segs)})"
+    return f"({vertex_in} OR {line_meets_rings_sql(segs, ring_segs)})"
 
-def line_enters_polygon_interior(verts: Column, segs: Column, ring_segs: Column) -> Column:
+
+def line_enters_interior_sql(verts: str, segs: str, ring_segs: str) -> str:
     """Some point of the line lies strictly inside the polygon's area."""
-    vertex_inside = F.exists(verts, lambda v: point_in_polygon_parts(v["x"], v["y"], ring_segs)[1])
-    piece_inside = F.exists(
-        segs,
-        lambda s: F.exists(
-            piece_midpoints(s, ring_segs), lambda m: point_in_polygon_parts(m["x"], m["y"], ring_segs)[1]
-        ),
+    v, s, m = fresh("v"), fresh("s"), fresh("m")
+    vertex_inside = f"exists({verts}, {v} -> {strictly_inside_sql(f'{v}.x', f'{v}.y', ring_segs)})"
+    piece_inside = (
+        f"exists({segs}, {s} -> exists({piece_midpoints_sql(s, ring_segs)}, "
+        f"{m} -> {strictly_inside_sql(f'{m}.x', f'{m}.y', ring_segs)}))"
     )
-    return vertex_inside | piece_inside
+    return f"({vertex_inside} OR {piece_inside})"
 
 
-def line_length(segs: Column) -> Column:
-    """Planar length of a line."""
-    return F.aggregate(
-        segs, F.lit(0.0), lambda acc, s: acc + point_distance(s["ax"], s["ay"], s["bx"], s["by"])
+def boundary_pieces_sql(segs: str, ring_segs: str) -> str:
+    """For each piece of one boundary cut by another polygon's rings: on its border, strictly inside."""
+    s, m = fresh("s"), fresh("m")
+    state = (
+        f"named_struct('b', {on_border_sql(f'{m}.x', f'{m}.y', ring_segs)}, "
+        f"'i', {odd_crossings_sql(f'{m}.x', f'{m}.y', ring_segs)})"
     )
+    return f"flatten(transform({segs}, {s} -> transform({piece_midpoints_sql(s, ring_segs)}, {m} -> {state})))"
+
+
+def line_length_sql(segs: str) -> str:
+    acc, s = fresh("acc"), fresh("s")
+    return f"aggregate({segs}, 0D, ({acc}, {s}) -> {acc} + sqrt({s}.l2))"
+
+
+# ---- Column wrappers ---------------------------------------------------------------------
+
+
+def point_distance(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+    """Distance between two points (plain column arithmetic, inside whole-stage codegen)."""
+    dx = ax - bx
+    dy = ay - by
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def segments(verts: str) -> Column:
+    return F.expr(segments_sql(verts))
+
+
+def ring_segments(rings: str) -> Column:
+    return F.expr(ring_segments_sql(rings))
+
+
+def point_line_distance(px: str, py: str, segs: str) -> Column:
+    return F.expr(point_line_distance_sql(px, py, segs))
+
+
+def line_line_distance(segs_a: str, segs_b: str) -> Column:
+    return F.expr(line_line_distance_sql(segs_a, segs_b))
+
+
+def lines_intersect(segs_a: str, segs_b: str) -> Column:
+    return F.expr(lines_intersect_sql(segs_a, segs_b))
+
+
+def point_on_line(px: str, py: str, segs: str) -> Column:
+    return F.expr(point_on_line_sql(px, py, segs))
+
+
+def polygon_covers_point(px: str, py: str, ring_segs: str) -> Column:
+    return F.expr(covers_point_sql(px, py, ring_segs))
+
+
+def point_polygon_distance(px: str, py: str, ring_segs: str) -> Column:
+    return F.expr(point_polygon_distance_sql(px, py, ring_segs))
+
+
+def polygon_covers_line(verts: str, segs: str, ring_segs: str) -> Column:
+    return F.expr(covers_line_sql(verts, segs, ring_segs))
+
+
+def line_intersects_polygon(verts: str, segs: str, ring_segs: str) -> Column:
+    return F.expr(line_intersects_polygon_sql(verts, segs, ring_segs))
+
+
+def line_meets_rings(segs: str, ring_segs: str) -> Column:
+    return F.expr(line_meets_rings_sql(segs, ring_segs))
+
+
+def line_enters_polygon_interior(verts: str, segs: str, ring_segs: str) -> Column:
+    return F.expr(line_enters_interior_sql(verts, segs, ring_segs))
+
+
+def boundary_pieces(segs: str, ring_segs: str) -> Column:
+    return F.expr(boundary_pieces_sql(segs, ring_segs))
+
+
+def segments_intersect(s: str, t: str) -> Column:
+    return F.expr(segments_intersect_sql(s, t))
+
+
+def segments_cross_properly(s: str, t: str) -> Column:
+    return F.expr(segments_cross_properly_sql(s, t))
+
+
+def line_length(segs: str) -> Column:
+    return F.expr(line_length_sql(segs))

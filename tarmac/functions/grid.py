@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarmac.functions.geometry import fresh
+
 # Guard added to every grown box so rounding in the cell arithmetic cannot lose
 # a pair whose distance equals the join radius.
 GUARD = 1e-9
@@ -42,41 +44,57 @@ def point_cell(x: Column, y: Column, cell_size: float) -> Column:
     return pack(cell_index(x, cell_size), cell_index(y, cell_size))
 
 
-def box_cells(
-    xmin: Column, ymin: Column, xmax: Column, ymax: Column, cell_size: float, grow: float = 0.0
-) -> Column:
-    """Every cell overlapped by a box grown by ``grow`` on each side."""
+def _index_sql(v: str, cell_size: float) -> str:
+    return f"CAST(floor(({v}) / {cell_size!r}D) AS BIGINT)"
+
+
+def _pack_sql(ix: str, iy: str) -> str:
+    return f"(({ix}) + {_OFFSET}L) * {_SHIFT}L + (({iy}) + {_OFFSET}L)"
+
+
+def box_cells_sql(xmin: str, ymin: str, xmax: str, ymax: str, cell_size: float, grow: float = 0.0) -> str:
+    """Every cell overlapped by a box grown by ``grow`` on each side (SQL text)."""
     g = grow + GUARD if grow > 0 else GUARD
-    x0 = cell_index(xmin - F.lit(g), cell_size)
-    x1 = cell_index(xmax + F.lit(g), cell_size)
-    y0 = cell_index(ymin - F.lit(g), cell_size)
-    y1 = cell_index(ymax + F.lit(g), cell_size)
-    return F.flatten(
-        F.transform(F.sequence(x0, x1), lambda i: F.transform(F.sequence(y0, y1), lambda j: pack(i, j)))
-    )
-
-
-def segment_cells(s: Column, cell_size: float, grow: float) -> Column:
-    """Cells within ``grow`` of one segment, found piece by piece."""
-    ax, ay, bx, by = s["ax"], s["ay"], s["bx"], s["by"]
-    length = F.sqrt((bx - ax) * (bx - ax) + (by - ay) * (by - ay))
-    pieces = F.greatest(F.lit(1), F.ceil(length / F.lit(cell_size)).cast("int"))
-
-    def piece(k: Column) -> Column:
-        t0 = k / pieces
-        t1 = (k + 1) / pieces
-        x0 = ax + t0 * (bx - ax)
-        x1 = ax + t1 * (bx - ax)
-        y0 = ay + t0 * (by - ay)
-        y1 = ay + t1 * (by - ay)
-        return box_cells(F.least(x0, x1), F.least(y0, y1), F.greatest(x0, x1), F.greatest(y0, y1), cell_size, grow)
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), pieces - 1), piece))
-
-
-def line_cells(segs: Column, cell_size: float, grow: float) -> Column:
-    """Distinct cells within ``grow`` of any segment of a line."""
-    return F.array_distinct(F.flatten(F.transform(segs, lambda s: segment_cells(s, cell_size, grow))))
+    x0 = _index_sql(f"{xmin} - {g!r}D", cell_size)
+    x1 = _index_sql(f"{xmax} + {g!r}D", cell_size)
+    y0 = _index_sql(f"{ymin} - {g!r}D", cell_size)
+    y1 = _index_sql(f"{ymax} + {g!r}D", cell_size)
+    i, j = fresh("ci"), fresh("cj")
+    return f"flatten(transform(sequence({x0}, {x1}), {i} -> transform(sequence({y0}, {y1}), {j} -> {_pack_sql(i, j)})))"
+
+
+def segment_cells_sql(s: str, cell_size: float, grow: float) -> str:
+    """Cells within ``grow`` of one segment, found piece by piece (SQL text)."""
+    n, k = fresh("n"), fresh("k")
+    pieces = f"greatest(1, CAST(ceil(sqrt({s}.l2) / {cell_size!r}D) AS INT))"
+    x0 = f"({s}.ax + {k} / {n} * {s}.dx)"
+    x1 = f"({s}.ax + ({k} + 1) / {n} * {s}.dx)"
+    y0 = f"({s}.ay + {k} / {n} * {s}.dy)"
+    y1 = f"({s}.ay + ({k} + 1) / {n} * {s}.dy)"
+    cells = box_cells_sql(f"least({x0}, {x1})", f"least({y0}, {y1})", f"greatest({x0}, {x1})", f"greatest({y0}, {y1})", cell_size, grow)
+    per_piece = f"flatten(transform(sequence(0, {n} - 1), {k} -> {cells}))"
+    # The piece count is bound once through a one-element transform.
+    return f"flatten(transform(array({pieces}), {n} -> {per_piece}))"
+
+
+def line_cells_sql(segs: str, cell_size: float, grow: float) -> str:
+    s = fresh("s")
+    return f"array_distinct(flatten(transform({segs}, {s} -> {segment_cells_sql(s, cell_size, grow)})))"
+
+
+def box_cells(xmin: str, ymin: str, xmax: str, ymax: str, cell_size: float, grow: float = 0.0) -> Column:
+    """Every cell overlapped by a box (given by column names) grown by ``grow``."""
+    return F.expr(box_cells_sql(xmin, ymin, xmax, ymax, cell_size, grow))
+
+
+def segment_cells(seg: str, cell_size: float, grow: float) -> Column:
+    """Cells within ``grow`` of the segment in column ``seg``."""
+    return F.expr(segment_cells_sql(seg, cell_size, grow))
+
+
+def line_cells(segs: str, cell_size: float, grow: float) -> Column:
+    """Distinct cells within ``grow`` of any segment of the line in column ``segs``."""
+    return F.expr(line_cells_sql(segs, cell_size, grow))
 
 
 def cell_x(key: Column) -> Column:

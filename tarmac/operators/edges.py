@@ -267,3 +267,67 @@ LIMIT 10"""
 
 DETECT_SUBNETWORKS_BY_ATTRIBUTE_SQL = """
 SELECT highway, count(*) AS segment_count FROM road_edges WHERE highway IS NOT NULL GROUP BY highway"""
+
+
+def _clip_pieces_sql(min_x: float, min_y: float, max_x: float, max_y: float) -> str:
+    """Pieces of the line in ``verts`` inside a closed box, as arrays of vertices.
+
+    Each segment is clipped with the Liang-Barsky parameters; a piece continues
+    while consecutive clipped segments join at a vertex inside the box.
+    """
+    ax, ay, bx, by = "verts[i - 1].x", "verts[i - 1].y", "verts[i].x", "verts[i].y"
+    dx, dy = f"({bx} - {ax})", f"({by} - {ay})"
+    sides = [
+        (f"-{dx}", f"({ax} - {min_x!r}D)"),
+        (f"{dx}", f"({max_x!r}D - {ax})"),
+        (f"-{dy}", f"({ay} - {min_y!r}D)"),
+        (f"{dy}", f"({max_y!r}D - {ay})"),
+    ]
+    t0 = "greatest(0D, " + ", ".join(f"IF({p} < 0, {q} / ({p}), 0D)" for p, q in sides) + ")"
+    t1 = "least(1D, " + ", ".join(f"IF({p} > 0, {q} / ({p}), 1D)" for p, q in sides) + ")"
+    outside = " OR ".join(f"({p} = 0 AND {q} < 0)" for p, q in sides)
+    clip = (
+        f"named_struct('keep', NOT ({outside}) AND {t0} <= {t1}, 't0', {t0}, 't1', {t1}, "
+        f"'p0', IF({t0} = 0, verts[i - 1], named_struct('x', {ax} + {t0} * {dx}, 'y', {ay} + {t0} * {dy})), "
+        f"'p1', IF({t1} = 1, verts[i], named_struct('x', {ax} + {t1} * {dx}, 'y', {ay} + {t1} * {dy})))"
+    )
+    clips = f"transform(sequence(1, size(verts) - 1), i -> {clip})"
+    empty = "CAST(array() AS array<array<struct<x: double, y: double>>>)"
+    step = (
+        "IF(NOT c.keep, named_struct('pieces', acc.pieces, 'open', false), "
+        "IF(acc.open AND c.t0 = 0, "
+        "named_struct('pieces', concat(slice(acc.pieces, 1, size(acc.pieces) - 1), "
+        "array(concat(element_at(acc.pieces, -1), array(c.p1)))), 'open', c.t1 = 1), "
+        "named_struct('pieces', concat(acc.pieces, array(array(c.p0, c.p1))), 'open', c.t1 = 1)))"
+    )
+    pieces = f"aggregate({clips}, named_struct('pieces', {empty}, 'open', false), (acc, c) -> {step}, acc -> acc.pieces)"
+    length = (
+        "aggregate(sequence(1, size(pc) - 1), 0D, (acc, j) -> acc + "
+        "sqrt((pc[j].x - pc[j - 1].x) * (pc[j].x - pc[j - 1].x) + (pc[j].y - pc[j - 1].y) * (pc[j].y - pc[j - 1].y)))"
+    )
+    return f"filter(transform({pieces}, pc -> named_struct('verts', pc, 'len', {length})), p -> p.len > 0)"
+
+
+def clip_edges_cut_to_bbox(
+    edges: DataFrame, min_x: float = 33.4, min_y: float = 38.9, max_x: float = 33.6, max_y: float = 39.1
+) -> DataFrame:
+    """Cut each usable line at a closed box and keep the pieces inside, numbered from the line's start.
+
+    A piece runs from its entry point through the original vertices inside to
+    its exit point; pieces of zero length (single touch points) are dropped.
+    Lines whose box misses the clip box are skipped before any clipping.
+    """
+    rows = _usable(edges).filter(
+        (F.col("xmax") >= min_x) & (F.col("xmin") <= max_x) & (F.col("ymax") >= min_y) & (F.col("ymin") <= max_y)
+    )
+    pieces = rows.select("u", "v", "key", F.posexplode(F.expr(_clip_pieces_sql(min_x, min_y, max_x, max_y))).alias("i", "p"))
+    vertex_text = F.transform("p.verts", lambda v: F.concat_ws(" ", v["x"].cast("string"), v["y"].cast("string")))
+    return pieces.select(
+        "u",
+        "v",
+        "key",
+        (F.col("i") + 1).cast("int").alias("piece"),
+        F.size("p.verts").cast("int").alias("vertex_count"),
+        F.col("p.len").alias("piece_length"),
+        F.concat(F.lit("LINESTRING ("), F.array_join(vertex_text, ", "), F.lit(")")).alias("wkt"),
+    )

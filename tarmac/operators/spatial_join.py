@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import geometry as G
 from tarmac.functions import grid
+from tarmac.functions.frames import explode_cells, with_columns_once
 
 DEFAULT_MIN_CELL = 0.002
 
@@ -47,14 +48,16 @@ def _box_near(px: Column, py: Column, radius: float, xmin: str, ymin: str, xmax:
 def point_cell_join(points: DataFrame, point_cell: Column, others: DataFrame, other_cells: Column) -> DataFrame:
     """Join points (one cell each) with rows spanning a distinct list of cells."""
     left = points.withColumn("_cell", point_cell)
-    right = others.withColumn("_cell", F.explode(F.array_distinct(other_cells)))
+    right = others.withColumn("_cell", explode_cells(F.array_distinct(other_cells)))
     return left.join(right, "_cell").drop("_cell")
 
 
 def multi_cell_join(left: DataFrame, left_cells: Column, right: DataFrame, right_cells: Column) -> DataFrame:
     """Join rows that both span several cells; each pair is kept in its smallest shared cell."""
-    lft = left.withColumn("_lcells", F.array_distinct(left_cells)).withColumn("_cell", F.explode("_lcells"))
-    rgt = right.withColumn("_rcells", F.array_distinct(right_cells)).withColumn("_cell", F.explode("_rcells"))
+    lft = with_columns_once(left, {"_lcells": F.array_distinct(left_cells)}).withColumn("_cell", explode_cells("_lcells"))
+    rgt = with_columns_once(right, {"_rcells": F.array_distinct(right_cells)}).withColumn(
+        "_cell", explode_cells("_rcells")
+    )
     joined = lft.join(rgt, "_cell")
     first_shared = F.array_min(F.array_intersect(F.col("_lcells"), F.col("_rcells")))
     return joined.filter(F.col("_cell") == first_shared).drop("_cell", "_lcells", "_rcells")
@@ -84,10 +87,10 @@ def points_near_lines(
         points,
         grid.point_cell(F.col(px), F.col(py), c),
         lines,
-        grid.line_cells(F.col(segs), c, radius),
+        grid.line_cells(segs, c, radius),
     )
     pairs = pairs.filter(_box_near(F.col(px), F.col(py), radius, *box))
-    pairs = pairs.withColumn(dist_col, G.point_line_distance(F.col(px), F.col(py), F.col(segs)))
+    pairs = with_columns_once(pairs, {dist_col: G.point_line_distance(px, py, segs)})
     return pairs.filter(_within(F.col(dist_col), radius, strict))
 
 
@@ -107,10 +110,10 @@ def points_on_lines(
     collinear in the given coordinates.
     """
     pairs = point_cell_join(
-        points, grid.point_cell(F.col(px), F.col(py), cell_size), lines, grid.line_cells(F.col(segs), cell_size, 0.0)
+        points, grid.point_cell(F.col(px), F.col(py), cell_size), lines, grid.line_cells(segs, cell_size, 0.0)
     )
     pairs = pairs.filter(_box_near(F.col(px), F.col(py), 0.0, *box))
-    return pairs.filter(G.point_on_line(F.col(px), F.col(py), F.col(segs)))
+    return pairs.filter(G.point_on_line(px, py, segs))
 
 
 def points_near_points(
@@ -137,16 +140,16 @@ def points_near_points(
     lx, ly = (F.col(left_xy[0]), F.col(left_xy[1]))
     cells = F.array_distinct(
         F.flatten(
-            F.array(*[grid.box_cells(F.col(x), F.col(y), F.col(x), F.col(y), c, radius) for x, y in right_points])
+            F.array(*[grid.box_cells(x, y, x, y, c, radius) for x, y in right_points])
         )
     )
     lft = left.withColumn("_cell", grid.point_cell(lx, ly, c))
-    rgt = right.withColumn("_cell", F.explode(cells))
+    rgt = right.withColumn("_cell", explode_cells(cells))
     pairs = lft.join(rgt, ["_cell", *(keys or [])]).drop("_cell")
     dist = F.least(*[G.point_distance(lx, ly, F.col(x), F.col(y)) for x, y in right_points]) if len(
         right_points
     ) > 1 else G.point_distance(lx, ly, F.col(right_points[0][0]), F.col(right_points[0][1]))
-    pairs = pairs.withColumn(dist_col, dist)
+    pairs = with_columns_once(pairs, {dist_col: dist})
     return pairs.filter(_within(F.col(dist_col), radius, strict))
 
 
@@ -170,9 +173,9 @@ def lines_near_lines(
     c = cell_size or default_cell_size(radius)
     pairs = multi_cell_join(
         left,
-        grid.line_cells(F.col(left_segs), c, radius),
+        grid.line_cells(left_segs, c, radius),
         right,
-        grid.line_cells(F.col(right_segs), c, 0.0),
+        grid.line_cells(right_segs, c, 0.0),
     )
     r = F.lit(radius + grid.GUARD)
     lx0, ly0, lx1, ly1 = (F.col(n) for n in left_box)
@@ -180,11 +183,11 @@ def lines_near_lines(
     boxes_meet = (lx0 - r <= rx1) & (rx0 <= lx1 + r) & (ly0 - r <= ry1) & (ry0 <= ly1 + r)
     pairs = pairs.filter(boxes_meet)
     if radius == 0:
-        pairs = pairs.filter(G.lines_intersect(F.col(left_segs), F.col(right_segs))).withColumn(
+        pairs = pairs.filter(G.lines_intersect(left_segs, right_segs)).withColumn(
             dist_col, F.lit(0.0)
         )
         return pairs
-    pairs = pairs.withColumn(dist_col, G.line_line_distance(F.col(left_segs), F.col(right_segs)))
+    pairs = with_columns_once(pairs, {dist_col: G.line_line_distance(left_segs, right_segs)})
     return pairs.filter(F.col(dist_col) <= F.lit(radius))
 
 
@@ -208,7 +211,7 @@ def points_in_zones_candidates(
         points,
         grid.point_cell(F.col(px), F.col(py), c),
         zones,
-        grid.box_cells(F.col("z_xmin"), F.col("z_ymin"), F.col("z_xmax"), F.col("z_ymax"), c, grow),
+        grid.box_cells("z_xmin", "z_ymin", "z_xmax", "z_ymax", c, grow),
     )
     g = F.lit(grow + grid.GUARD)
     return pairs.filter(
@@ -227,11 +230,11 @@ def lines_zones_candidates(lines: DataFrame, zones: DataFrame, *, cell_size: flo
     zone's cell rectangle, which both sides can compute on their own.
     """
     c = cell_size or polygon_cell_size()
-    lcells = grid.line_cells(F.col("segs"), c, 0.0)
-    lft = lines.withColumn("_lcells", lcells).withColumn("_cell", F.explode("_lcells"))
+    lcells = grid.line_cells("segs", c, 0.0)
+    lft = with_columns_once(lines, {"_lcells": lcells}).withColumn("_cell", explode_cells("_lcells"))
     rgt = zones.withColumn(
         "_cell",
-        F.explode(grid.box_cells(F.col("z_xmin"), F.col("z_ymin"), F.col("z_xmax"), F.col("z_ymax"), c)),
+        explode_cells(grid.box_cells("z_xmin", "z_ymin", "z_xmax", "z_ymax", c)),
     )
     pairs = lft.join(rgt, "_cell")
     g = grid.GUARD
@@ -260,9 +263,9 @@ def zones_zones_candidates(a: DataFrame, b: DataFrame, *, cell_size: float | Non
     c = cell_size or polygon_cell_size()
     pairs = multi_cell_join(
         a,
-        grid.box_cells(F.col("a_xmin"), F.col("a_ymin"), F.col("a_xmax"), F.col("a_ymax"), c),
+        grid.box_cells("a_xmin", "a_ymin", "a_xmax", "a_ymax", c),
         b,
-        grid.box_cells(F.col("b_xmin"), F.col("b_ymin"), F.col("b_xmax"), F.col("b_ymax"), c),
+        grid.box_cells("b_xmin", "b_ymin", "b_xmax", "b_ymax", c),
     )
     g = F.lit(grid.GUARD)
     return pairs.filter(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import geometry as G
 from tarmac.functions import grid
+from tarmac.functions.frames import with_columns_once
 from tarmac.operators import spatial_join as SJ
 from tarmac.sources.tables import NODE_COLUMNS, gps_probes, number, parsed_edges, parsed_nodes
 
@@ -30,12 +31,8 @@ def simple_zone_ids(parsed: DataFrame, cell_size: float = 0.01) -> DataFrame:
     compares all its segment pairs. Adjacent segments of one ring share an
     endpoint by construction and are not counted as crossing.
     """
-    segs = parsed.select(
-        "zone_id",
-        F.posexplode(F.transform("rings", lambda r, i: F.struct(i.alias("ring"), G.segments(r).alias("s")))).alias(
-            "_ri", "ring_segs"
-        ),
-    ).select(
+    per_ring = F.expr(f"transform(rings, (r, i) -> named_struct('ring', i, 's', {G.segments_sql('r')}))")
+    segs = parsed.select("zone_id", F.posexplode(per_ring).alias("_ri", "ring_segs")).select(
         "zone_id",
         F.col("ring_segs.ring").alias("ring"),
         F.size("ring_segs.s").alias("ring_len"),
@@ -47,7 +44,7 @@ def simple_zone_ids(parsed: DataFrame, cell_size: float = 0.01) -> DataFrame:
     )
 
     def cells(seg: str):
-        return grid.segment_cells(F.col(seg), cell_size, 0.0)
+        return grid.segment_cells(seg, cell_size, 0.0)
 
     lft = left.withColumn("_lc", F.array_distinct(cells("seg"))).withColumn("_cell", F.explode("_lc"))
     rgt = right.withColumn("_rc", F.array_distinct(cells("o_seg"))).withColumn("_cell", F.explode("_rc"))
@@ -59,8 +56,8 @@ def simple_zone_ids(parsed: DataFrame, cell_size: float = 0.01) -> DataFrame:
     adjacent = same_ring & (
         (F.col("o_idx") == F.col("idx") + 1) | ((F.col("idx") == 0) & (F.col("o_idx") == F.col("ring_len") - 1))
     )
-    bad_same = same_ring & ~adjacent & G.segments_intersect(F.col("seg"), F.col("o_seg"))
-    bad_other = ~same_ring & G.segments_cross_properly(F.col("seg"), F.col("o_seg"))
+    bad_same = same_ring & ~adjacent & G.segments_intersect("seg", "o_seg")
+    bad_other = ~same_ring & G.segments_cross_properly("seg", "o_seg")
     bad = pairs.filter(later & (bad_same | bad_other)).select("zone_id").distinct()
     return parsed.select("zone_id").join(bad, "zone_id", "left_anti")
 
@@ -82,7 +79,7 @@ def zone_side(zones: DataFrame) -> DataFrame:
 def points_covered_by_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """(point row, zone) pairs where the zone covers the point (points carry px, py)."""
     cands = SJ.points_in_zones_candidates(points, zone_side(zones))
-    return cands.filter(G.polygon_covers_point(F.col("px"), F.col("py"), F.col("z_rsegs")))
+    return cands.filter(G.polygon_covers_point("px", "py", "z_rsegs"))
 
 
 def point_in_polygon_join(nodes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -95,7 +92,7 @@ def point_distance_join(nodes: DataFrame, zones: DataFrame, distance: float = 0.
     """Each zone paired with every node row within ``distance`` of it (0 inside)."""
     points = parsed_nodes(nodes).select("node_id", "x", "y", "px", "py")
     cands = SJ.points_in_zones_candidates(points, zone_side(zones), grow=distance)
-    dist = G.point_polygon_distance(F.col("px"), F.col("py"), F.col("z_rsegs"))
+    dist = G.point_polygon_distance("px", "py", "z_rsegs")
     return cands.filter(dist <= F.lit(distance)).select("zone_id", "node_id", "x", "y")
 
 
@@ -127,30 +124,29 @@ def line_intersects_polygon_join(edges: DataFrame, zones: DataFrame) -> DataFram
         & (F.col("ymin") >= F.col("z_ymin"))
         & (F.col("ymax") <= F.col("z_ymax"))
     )
-    covered = cands.filter(G.polygon_covers_line(F.col("verts"), F.col("segs"), F.col("z_rsegs")))
+    covered = cands.filter(G.polygon_covers_line("verts", "segs", "z_rsegs"))
     return covered.select("zone_id", "u", "v", "key", "geometry")
 
 
 def linestring_touches_polygon(edges: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone paired with every road row that shares at least one point with it."""
     cands = _edge_zone_candidates(edges, zones)
-    hits = cands.filter(G.line_intersects_polygon(F.col("verts"), F.col("segs"), F.col("z_rsegs")))
+    hits = cands.filter(G.line_intersects_polygon("verts", "segs", "z_rsegs"))
     return hits.select("zone_id", "u", "v", "key", "geometry")
 
 
 def lines_touching_zone_boundary(edges: DataFrame, zones: DataFrame) -> DataFrame:
     """Road rows meeting a zone's rings without any point strictly inside its area."""
     cands = _edge_zone_candidates(edges, zones)
-    segs, verts, rings = F.col("segs"), F.col("verts"), F.col("z_rsegs")
-    meets_ring = F.exists(segs, lambda s: F.exists(rings, lambda t: G.segments_intersect(s, t)))
-    touching = cands.filter(meets_ring & ~G.line_enters_polygon_interior(verts, segs, rings))
+    meets_ring = G.line_meets_rings("segs", "z_rsegs")
+    touching = cands.filter(meets_ring & ~G.line_enters_polygon_interior("verts", "segs", "z_rsegs"))
     return touching.select("zone_id", "u", "v", "key", "geometry")
 
 
 def zone_road_length_by_class(edges: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone and road class: rows intersecting the zone and their total (uncut) length."""
     cands = _edge_zone_candidates(edges, zones, extra=("highway", "length"))
-    hits = cands.filter(G.line_intersects_polygon(F.col("verts"), F.col("segs"), F.col("z_rsegs")))
+    hits = cands.filter(G.line_intersects_polygon("verts", "segs", "z_rsegs"))
     return hits.groupBy("zone_id", "highway").agg(
         F.count(F.lit(1)).alias("num_segments"), F.sum("length").alias("total_length")
     )
@@ -204,24 +200,21 @@ def _zone_pair_side(zones: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _pieces_inside_outside(segs: F.Column, rings: F.Column) -> tuple[F.Column, F.Column]:
+def _pieces_inside_outside(states_col: str) -> tuple[F.Column, F.Column]:
     """(some boundary piece strictly inside, some piece strictly outside) the other polygon."""
-    def parts(s):
-        return F.transform(
-            G.piece_midpoints(s, rings),
-            lambda m: F.struct(*[c.alias(n) for c, n in zip(G.point_in_polygon_parts(m["x"], m["y"], rings), ("b", "i"))]),
-        )
-
-    states = F.flatten(F.transform(segs, parts))
-    inside = F.exists(states, lambda st: st["i"])
+    states = F.col(states_col)
+    inside = F.exists(states, lambda st: st["i"] & ~st["b"])
     outside = F.exists(states, lambda st: ~st["i"] & ~st["b"])
     return inside, outside
 
 
 def _zone_pairs(zones: DataFrame) -> DataFrame:
     pairs = SJ.zones_zones_candidates(_zone_pair_side(zones, "a"), _zone_pair_side(zones, "b"))
-    a_in, a_out = _pieces_inside_outside(F.col("a_rsegs"), F.col("b_rsegs"))
-    b_in, b_out = _pieces_inside_outside(F.col("b_rsegs"), F.col("a_rsegs"))
+    pairs = with_columns_once(
+        pairs, {"a_states": G.boundary_pieces("a_rsegs", "b_rsegs"), "b_states": G.boundary_pieces("b_rsegs", "a_rsegs")}
+    )
+    a_in, a_out = _pieces_inside_outside("a_states")
+    b_in, b_out = _pieces_inside_outside("b_states")
     return pairs.select("a_zone_id", "b_zone_id", a_in.alias("a_in"), a_out.alias("a_out"), b_in.alias("b_in"), b_out.alias("b_out"))
 
 

@@ -11,9 +11,12 @@ unless a folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac import session as S
+from tarmac.operators import clustering as CL
 from tarmac.operators import edges as E
+from tarmac.operators import graph as GR
 from tarmac.operators import matching as M
 from tarmac.operators import nodes as N
 from tarmac.operators import proximity as X
@@ -23,7 +26,7 @@ from tarmac.operators import zones as Z
 from tarmac.sources import csv as C
 from tarmac.sources import layout as L
 from tarmac.sources import loaders as LD
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import parsed_traces, read_table
 
 
 def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,3 +369,41 @@ def zone_node_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_daily_fix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.zone_daily_fix_counts(_points(spark, data_dir), _zones(spark, data_dir))
+
+
+# Network graph ---------------------------------------------------------------------------
+
+
+def connected_road_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GR.connected_road_components(_edges(spark, data_dir))
+
+
+def shortest_travel_time_from_node(
+    spark: SparkSession, data_dir: str, latitude: float = 39.0, longitude: float = 33.5
+) -> DataFrame:
+    """Least travel time from the node nearest a location to every node it reaches."""
+    source = N.find_nearest_node(_nodes(spark, data_dir), latitude, longitude).select("node_id")
+    return GR.shortest_travel_time_from_node(_edges(spark, data_dir), source)
+
+
+def trace_route_travel_time(spark: SparkSession, data_dir: str, tolerance: float = 0.0005) -> DataFrame:
+    """Per GPS trace: least network travel time between the nodes nearest its two ends."""
+    traces = parsed_traces(_traces(spark, data_dir))
+    nodes = _nodes(spark, data_dir)
+    starts = M.nearest_node_to_points(
+        traces.select("trace_id", F.col("sx").alias("qx"), F.col("sy").alias("qy")), nodes, ["trace_id"], tolerance
+    ).select("trace_id", F.col("node_id").alias("from_node"))
+    ends = M.nearest_node_to_points(
+        traces.select("trace_id", F.col("ex").alias("qx"), F.col("ey").alias("qy")), nodes, ["trace_id"], tolerance
+    ).select("trace_id", F.col("node_id").alias("to_node"))
+    routes = starts.join(ends, "trace_id")
+    timed = GR.route_travel_times(_edges(spark, data_dir), routes)
+    return timed.select("trace_id", "from_node", "to_node", "travel_time")
+
+
+def speed_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.speed_profile_clustering(_edges(spark, data_dir))
+
+
+def clip_edges_cut_to_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.clip_edges_cut_to_bbox(_edges(spark, data_dir))

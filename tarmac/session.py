@@ -56,3 +56,13 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written output under the shared warehouse directory."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(warehouse.rstrip("/"), "tarmac_output", f"{name}-{uuid.uuid4().hex}")
+
+
+def cut_lineage(df):
+    """Write ``df`` to the session's shared checkpoint folder and return it with its lineage cut.
+
+    Used by iterative jobs so each round starts from stored data: a lost
+    executor then recomputes at most one round, and plans stay small.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions import geometry as G
+from tarmac.functions.frames import with_columns_once
 from tarmac.functions import wkt as W
 
 ROAD_NODES = T.StructType(
@@ -126,33 +127,40 @@ def parsed_nodes(nodes: DataFrame) -> DataFrame:
     POINT with two finite coordinates are dropped. Repeated rows stay.
     """
     px, py = W.point_xy(F.col("geometry"))
+    parsed = with_columns_once(nodes, {"px": px, "py": py, "g_trim": W.trim_ws(F.col("geometry"))})
     return (
-        nodes.withColumn("px", px)
-        .withColumn("py", py)
-        .filter(F.col("px").isNotNull())
-        .withColumn("geometry", W.trim_ws(F.col("geometry")))
+        parsed.filter(F.col("px").isNotNull())
+        .withColumn("geometry", F.col("g_trim"))
+        .drop("g_trim")
     )
 
 
+def _line_columns(verts_col: str = "verts") -> dict[str, F.Column]:
+    verts = F.col(verts_col)
+    xs = F.transform(verts, lambda v: v["x"])
+    ys = F.transform(verts, lambda v: v["y"])
+    return {
+        "segs": G.segments(verts_col),
+        "xmin": F.array_min(xs),
+        "ymin": F.array_min(ys),
+        "xmax": F.array_max(xs),
+        "ymax": F.array_max(ys),
+    }
+
+
 def parsed_edges(edges: DataFrame) -> DataFrame:
     """Edge rows with a usable line: geometry trimmed, vertices, segments and box added.
 
     Adds ``verts`` (array of x/y), ``segs`` (array of segments) and the line's
-    bounding box ``xmin, ymin, xmax, ymax``. Rows whose trimmed geometry is not
-    WKT LINESTRING with two or more finite vertices are dropped.
+    bounding box ``xmin, ymin, xmax, ymax``, each computed once per row. Rows
+    whose trimmed geometry is not WKT LINESTRING with two or more finite
+    vertices are dropped.
     """
-    verts = W.line_vertices(F.col("geometry"))
-    out = edges.withColumn("verts", verts).filter(F.col("verts").isNotNull())
-    xs = F.transform("verts", lambda v: v["x"])
-    ys = F.transform("verts", lambda v: v["y"])
-    return (
-        out.withColumn("geometry", W.trim_ws(F.col("geometry")))
-        .withColumn("segs", G.segments(F.col("verts")))
-        .withColumn("xmin", F.array_min(xs))
-        .withColumn("ymin", F.array_min(ys))
-        .withColumn("xmax", F.array_max(xs))
-        .withColumn("ymax", F.array_max(ys))
+    parsed = with_columns_once(
+        edges, {"verts": W.line_vertices(F.col("geometry")), "g_trim": W.trim_ws(F.col("geometry"))}
     )
+    usable = parsed.filter(F.col("verts").isNotNull()).withColumn("geometry", F.col("g_trim")).drop("g_trim")
+    return with_columns_once(usable, _line_columns())
 
 
 def parsed_zones(zones: DataFrame, simple_only: bool = True) -> DataFrame:
@@ -162,18 +170,22 @@ def parsed_zones(zones: DataFrame, simple_only: bool = True) -> DataFrame:
     whose rings cross themselves or each other are dropped as well; see
     ``tarmac.operators.zones.simple_zone_ids``.
     """
-    rings = W.polygon_rings(F.col("geometry"))
-    out = zones.withColumn("rings", rings).filter(F.col("rings").isNotNull())
+    parsed = with_columns_once(
+        zones, {"rings": W.polygon_rings(F.col("geometry")), "g_trim": W.trim_ws(F.col("geometry"))}
+    )
+    usable = parsed.filter(F.col("rings").isNotNull()).withColumn("geometry", F.col("g_trim")).drop("g_trim")
     shell = F.element_at(F.col("rings"), 1)
     xs = F.transform(shell, lambda v: v["x"])
     ys = F.transform(shell, lambda v: v["y"])
-    out = (
-        out.withColumn("geometry", W.trim_ws(F.col("geometry")))
-        .withColumn("rsegs", G.ring_segments(F.col("rings")))
-        .withColumn("xmin", F.array_min(xs))
-        .withColumn("ymin", F.array_min(ys))
-        .withColumn("xmax", F.array_max(xs))
-        .withColumn("ymax", F.array_max(ys))
+    out = with_columns_once(
+        usable,
+        {
+            "rsegs": G.ring_segments("rings"),
+            "xmin": F.array_min(xs),
+            "ymin": F.array_min(ys),
+            "xmax": F.array_max(xs),
+            "ymax": F.array_max(ys),
+        },
     )
     if simple_only:
         from tarmac.operators.zones import simple_zone_ids
@@ -191,12 +203,8 @@ def gps_probes(points: DataFrame) -> DataFrame:
     device that repeats many fixes cannot make one reducer hot.
     """
     px, py = W.point_xy(F.col("point_wkt"))
-    valid = (
-        points.withColumn("px", px)
-        .withColumn("py", py)
-        .filter(F.col("px").isNotNull())
-        .withColumn("point_wkt", W.trim_ws(F.col("point_wkt")))
-    )
+    parsed = with_columns_once(points, {"px": px, "py": py, "wkt_trim": W.trim_ws(F.col("point_wkt"))})
+    valid = parsed.filter(F.col("px").isNotNull()).withColumn("point_wkt", F.col("wkt_trim")).drop("wkt_trim")
     first = F.min_by(
         F.struct("vehicle_id", "trip_id", "recorded_at", "received_at"),
         F.struct("received_at", "recorded_at", "vehicle_id", "trip_id"),
@@ -218,14 +226,18 @@ def gps_probes(points: DataFrame) -> DataFrame:
 
 
 def parsed_traces(traces: DataFrame) -> DataFrame:
-    """Trace rows with a usable line: trimmed text, vertices, segments and ends."""
-    verts = W.line_vertices(F.col("line_wkt"))
-    out = traces.withColumn("verts", verts).filter(F.col("verts").isNotNull())
-    return (
-        out.withColumn("line_wkt", W.trim_ws(F.col("line_wkt")))
-        .withColumn("segs", G.segments(F.col("verts")))
-        .withColumn("sx", F.element_at("verts", 1)["x"])
-        .withColumn("sy", F.element_at("verts", 1)["y"])
-        .withColumn("ex", F.element_at("verts", -1)["x"])
-        .withColumn("ey", F.element_at("verts", -1)["y"])
+    """Trace rows with a usable line: trimmed text, vertices, segments, box and ends."""
+    parsed = with_columns_once(
+        traces, {"verts": W.line_vertices(F.col("line_wkt")), "wkt_trim": W.trim_ws(F.col("line_wkt"))}
+    )
+    usable = parsed.filter(F.col("verts").isNotNull()).withColumn("line_wkt", F.col("wkt_trim")).drop("wkt_trim")
+    cols = _line_columns()
+    cols.update(
+        {
+            "sx": F.element_at("verts", 1)["x"],
+            "sy": F.element_at("verts", 1)["y"],
+            "ex": F.element_at("verts", -1)["x"],
+            "ey": F.element_at("verts", -1)["y"],
+        }
     )
+    return with_columns_once(usable, cols)
