@@ -76,10 +76,15 @@ def zone_side(zones: DataFrame) -> DataFrame:
     )
 
 
+def points_covered_by_zone_side(points: DataFrame, zones_prepared: DataFrame) -> DataFrame:
+    """(point row, zone) pairs where the zone covers the point, for zones prepared by ``zone_side``."""
+    cands = SJ.points_in_zones_candidates(points, zones_prepared)
+    return cands.filter(G.polygon_covers_point("px", "py", "z_rsegs"))
+
+
 def points_covered_by_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """(point row, zone) pairs where the zone covers the point (points carry px, py)."""
-    cands = SJ.points_in_zones_candidates(points, zone_side(zones))
-    return cands.filter(G.polygon_covers_point("px", "py", "z_rsegs"))
+    return points_covered_by_zone_side(points, zone_side(zones))
 
 
 def point_in_polygon_join(nodes: DataFrame, zones: DataFrame) -> DataFrame:

@@ -407,3 +407,45 @@ def speed_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_edges_cut_to_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.clip_edges_cut_to_bbox(_edges(spark, data_dir))
+
+
+# Streams ----------------------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    import os
+
+    table = S.output_dir(spark, name)
+    checkpoint = os.path.join(S.checkpoint_dir(spark), "streams", os.path.basename(table))
+    return table, checkpoint
+
+
+def stream_ingest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean GPS fixes once the stream has taken every row (bad rows go to a quarantine table)."""
+    from tarmac.sources.tables import table_path
+    from tarmac.streaming import gps
+
+    clean, checkpoint = _stream_paths(spark, "gps_clean")
+    gps.ingest_points(spark, table_path(data_dir, "gps_points"), clean, clean + "_quarantine", checkpoint)
+    return gps.read_table(spark, clean, gps.CLEAN_COLUMNS)
+
+
+def stream_match_points_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of fix-to-road matches once the stream has taken every row."""
+    from tarmac.sources.tables import table_path
+    from tarmac.streaming import gps
+
+    table, checkpoint = _stream_paths(spark, "gps_matches")
+    gps.match_points_stream(spark, table_path(data_dir, "gps_points"), _edges(spark, data_dir), table, checkpoint)
+    return gps.read_table(spark, table, [*gps.KEY, "vehicle_id", "recorded_at", "u", "v", "key", "dist"])
+
+
+def stream_zone_fix_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixes and distinct vehicles per zone and UTC hour once the stream has taken every row."""
+    from tarmac.sources.tables import table_path
+    from tarmac.streaming import gps
+
+    table, checkpoint = _stream_paths(spark, "zone_hour_contributions")
+    gps.zone_hour_contributions_stream(spark, table_path(data_dir, "gps_points"), _zones(spark, data_dir), table, checkpoint)
+    contributions = gps.read_table(spark, table, [*gps.KEY, "zone_id", "vehicle_id", "window_start"])
+    return gps.zone_hour_counts(contributions)
