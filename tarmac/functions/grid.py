@@ -44,16 +44,23 @@ def point_cell(x: Column, y: Column, cell_size: float) -> Column:
     return pack(cell_index(x, cell_size), cell_index(y, cell_size))
 
 
-def _index_sql(v: str, cell_size: float) -> str:
-    return f"CAST(floor(({v}) / {cell_size!r}D) AS BIGINT)"
+def _size_sql(cell_size: float | str) -> str:
+    return f"{cell_size!r}D" if isinstance(cell_size, float) else f"({cell_size})"
+
+
+def _index_sql(v: str, cell_size: float | str) -> str:
+    return f"CAST(floor(({v}) / {_size_sql(cell_size)}) AS BIGINT)"
 
 
 def _pack_sql(ix: str, iy: str) -> str:
     return f"(({ix}) + {_OFFSET}L) * {_SHIFT}L + (({iy}) + {_OFFSET}L)"
 
 
-def box_cells_sql(xmin: str, ymin: str, xmax: str, ymax: str, cell_size: float, grow: float = 0.0) -> str:
-    """Every cell overlapped by a box grown by ``grow`` on each side (SQL text)."""
+def box_cells_sql(xmin: str, ymin: str, xmax: str, ymax: str, cell_size: float | str, grow: float = 0.0) -> str:
+    """Every cell overlapped by a box grown by ``grow`` on each side (SQL text).
+
+    ``cell_size`` is a number, or SQL text for a per-row size.
+    """
     g = grow + GUARD if grow > 0 else GUARD
     x0 = _index_sql(f"{xmin} - {g!r}D", cell_size)
     x1 = _index_sql(f"{xmax} + {g!r}D", cell_size)
@@ -82,7 +89,7 @@ def line_cells_sql(segs: str, cell_size: float, grow: float) -> str:
     return f"array_distinct(flatten(transform({segs}, {s} -> {segment_cells_sql(s, cell_size, grow)})))"
 
 
-def box_cells(xmin: str, ymin: str, xmax: str, ymax: str, cell_size: float, grow: float = 0.0) -> Column:
+def box_cells(xmin: str, ymin: str, xmax: str, ymax: str, cell_size: float | str, grow: float = 0.0) -> Column:
     """Every cell overlapped by a box (given by column names) grown by ``grow``."""
     return F.expr(box_cells_sql(xmin, ymin, xmax, ymax, cell_size, grow))
 
@@ -103,3 +110,23 @@ def cell_x(key: Column) -> Column:
 
 def cell_y(key: Column) -> Column:
     return F.pmod(key, F.lit(_SHIFT)).cast("bigint") - F.lit(_OFFSET)
+
+
+# Zones come in very different sizes, so joins against them use a hierarchy of
+# grids: level L has cells ZONE_BASE_CELL * 2**L wide, and each zone sits at the
+# lowest level where its (grown) box spans at most two cells each way.
+ZONE_BASE_CELL = 0.01
+
+
+def level_cell_size(level: int) -> float:
+    return ZONE_BASE_CELL * (2.0**level)
+
+
+def zone_level_sql(xmin: str, ymin: str, xmax: str, ymax: str, grow: float = 0.0) -> str:
+    """The grid level of a box: the least L whose cell is at least as wide as the box."""
+    extent = f"greatest({xmax} - {xmin}, {ymax} - {ymin}) + {2 * grow + 2 * GUARD!r}D"
+    return f"CAST(greatest(0, ceil(log2(({extent}) / {ZONE_BASE_CELL!r}D))) AS INT)"
+
+
+def level_size_sql(level: str) -> str:
+    return f"({ZONE_BASE_CELL!r}D * pow(2D, {level}))"

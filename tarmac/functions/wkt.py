@@ -40,8 +40,6 @@ COLLECTION_RE = r"(?is)^GEOMETRYCOLLECTION\s*\(.*\)$"
 # A 3-D or measured point/line/polygon: well-formed WKT, but not a 2-D kind we support.
 DIMENSIONED_RE = r"(?is)^(POINT|LINESTRING|POLYGON)\s+(Z|M|ZM)\s*\(.*\)$"
 
-_INF = float("inf")
-
 VERTEX_TYPE = "struct<x: double, y: double>"
 GEOM_TYPE = (
     "struct<kind: string, rings: array<array<struct<x: double, y: double>>>, "
@@ -49,128 +47,146 @@ GEOM_TYPE = (
 )
 
 
-def trim_ws(text: Column) -> Column:
-    """Strip white space (spaces, tabs, line breaks) from both ends.
+def _lit(pattern: str) -> str:
+    """A Spark SQL string literal holding ``pattern`` (backslashes and quotes escaped)."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    Spark's ``trim`` removes only spaces; WKT exports also carry tabs and
-    newlines, which count as white space here.
-    """
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+def _let(value_sql: str, name: str, body_sql: str) -> str:
+    """SQL for ``body_sql`` with ``name`` bound to ``value_sql``, which is evaluated once."""
+    return f"element_at(transform(array({value_sql}), {name} -> {body_sql}), 1)"
 
 
-def _finite(v: Column) -> Column:
-    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(_INF))
+def _trim_sql(col: str) -> str:
+    return f"regexp_replace({col}, {_lit(r'^\s+|\s+$')}, '')"
 
 
-def _num(text: Column) -> Column:
-    return text.try_cast("double")
+def _finite_sql(v: str) -> str:
+    return f"({v} IS NOT NULL AND NOT isnan({v}) AND abs({v}) < CAST('Infinity' AS DOUBLE))"
 
 
-def _vertex(piece: Column) -> Column:
-    """A struct(x, y) from one "x y" piece; fields are NULL if it is not a vertex."""
-    return F.struct(
-        _num(F.regexp_extract(piece, VERTEX, 1)).alias("x"),
-        _num(F.regexp_extract(piece, VERTEX, 2)).alias("y"),
+def _vertices_sql(body: str, var: str) -> str:
+    """Array of {x, y} from "x y, x y, ..." text; NULL fields where a piece is not a vertex."""
+    vertex = _lit(VERTEX)
+    return (
+        f"transform(split({body}, ','), {var} -> named_struct("
+        f"'x', try_cast(regexp_extract({var}, {vertex}, 1) AS DOUBLE), "
+        f"'y', try_cast(regexp_extract({var}, {vertex}, 2) AS DOUBLE)))"
     )
 
 
-def _vertex_ok(v: Column) -> Column:
-    return _finite(v["x"]) & _finite(v["y"])
+def _all_finite_sql(verts: str, var: str) -> str:
+    return f"forall({verts}, {var} -> {_finite_sql(f'{var}.x')} AND {_finite_sql(f'{var}.y')})"
 
 
-def _ring_vertices(body: Column) -> Column:
-    """Array of vertex structs from "x y, x y, ..." text (no parentheses)."""
-    return F.transform(F.split(body, ","), _vertex)
+def _point_sql(t: str) -> str:
+    pat = _lit(POINT_RE)
+    xy = (
+        f"named_struct('x', try_cast(regexp_extract({t}, {pat}, 1) AS DOUBLE), "
+        f"'y', try_cast(regexp_extract({t}, {pat}, 2) AS DOUBLE))"
+    )
+    finite = f"{_finite_sql('q_.x')} AND {_finite_sql('q_.y')}"
+    return f"IF({t} RLIKE {pat}, {_let(xy, 'q_', f'IF({finite}, q_, NULL)')}, NULL)"
 
 
-def _all_vertices_ok(verts: Column) -> Column:
-    return F.forall(verts, _vertex_ok)
+def _line_sql(t: str) -> str:
+    pat = _lit(LINE_RE)
+    verts = _vertices_sql(f"regexp_extract({t}, {pat}, 1)", "p_")
+    checked = _let(verts, "vs_", f"IF(size(vs_) >= 2 AND {_all_finite_sql('vs_', 'v_')}, vs_, NULL)")
+    return f"IF({t} RLIKE {pat}, {checked}, NULL)"
 
 
-def _envelope(rings: Column) -> list[Column]:
-    """xmin, ymin, xmax, ymax over the first ring (a polygon's shell bounds it)."""
-    shell = F.element_at(rings, 1)
-    xs = F.transform(shell, lambda v: v["x"])
-    ys = F.transform(shell, lambda v: v["y"])
-    return [
-        F.array_min(xs).alias("xmin"),
-        F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"),
-        F.array_max(ys).alias("ymax"),
-    ]
+def _polygon_sql(t: str) -> str:
+    pat = _lit(POLYGON_RE)
+    ring_texts = f"split(regexp_extract({t}, {pat}, 1), {_lit(r'\)\s*,\s*\(')})"
+    rings = f"transform({ring_texts}, rt_ -> {_vertices_sql('rt_', 'p_')})"
+    ring_ok = (
+        "forall(rs_, r_ -> size(r_) >= 4 AND "
+        f"{_all_finite_sql('r_', 'v_')} AND "
+        "try_element_at(r_, 1).x = try_element_at(r_, -1).x AND try_element_at(r_, 1).y = try_element_at(r_, -1).y)"
+    )
+    checked = _let(rings, "rs_", f"IF({ring_ok}, rs_, NULL)")
+    return f"IF({t} RLIKE {pat}, {checked}, NULL)"
 
 
-def _geom(kind: str, ok: Column, rings: Column) -> Column:
-    value = F.struct(F.lit(kind).alias("kind"), rings.alias("rings"), *_envelope(rings))
-    return F.when(ok, value).otherwise(F.lit(None).cast(GEOM_TYPE))
+def _on_trimmed_sql(col: str, body) -> str:
+    """SQL for ``body(t)`` with ``t`` bound once to the white-space-trimmed text of column ``col``."""
+    return _let(_trim_sql(col), "t_", body("t_"))
 
 
-def point_xy(text: Column) -> tuple[Column, Column]:
-    """(x, y) of trimmed WKT POINT text with two finite coordinates, else (NULL, NULL)."""
-    t = trim_ws(text)
-    x = _num(F.regexp_extract(t, POINT_RE, 1))
-    y = _num(F.regexp_extract(t, POINT_RE, 2))
-    ok = t.rlike(POINT_RE) & _finite(x) & _finite(y)
-    return (F.when(ok, x), F.when(ok, y))
+def _on_trimmed(col: str, body) -> Column:
+    return F.expr(_on_trimmed_sql(col, body))
 
 
-def parse_point(text: Column) -> Column:
-    """geom of a usable WKT POINT (trimmed, two finite coordinates), else NULL."""
-    x, y = point_xy(text)
-    ok = x.isNotNull()
-    rings = F.array(F.array(F.struct(x.alias("x"), y.alias("y"))))
-    return _geom("point", ok, rings)
+def trim_ws(text: Column) -> Column:
+    """Strip white space (spaces, tabs, line breaks) from both ends.
 
+    Spark's ``trim`` removes only spaces; WKT exports also carry tabs and
+    newlines, which count as white space here.
+    """
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
 
-def line_vertices(text: Column) -> Column:
-    """Vertex array of a usable WKT LINESTRING (two or more finite vertices), else NULL."""
-    t = trim_ws(text)
-    body = F.regexp_extract(t, LINE_RE, 1)
-    verts = _ring_vertices(body)
-    ok = t.rlike(LINE_RE) & (F.size(verts) >= 2) & _all_vertices_ok(verts)
-    return F.when(ok, verts)
 
+def point_struct(col: str) -> Column:
+    """struct(x, y) of a usable WKT POINT in column ``col`` (trimmed, two finite coordinates), else NULL."""
+    return _on_trimmed(col, _point_sql)
 
-def parse_line(text: Column) -> Column:
-    """geom of a usable WKT LINESTRING, else NULL."""
-    verts = line_vertices(text)
-    return _geom("linestring", verts.isNotNull(), F.array(verts))
 
+def point_xy(col: str) -> tuple[Column, Column]:
+    """(x, y) of a usable WKT POINT in column ``col``, else (NULL, NULL)."""
+    xy = point_struct(col)
+    return (xy["x"], xy["y"])
 
-def polygon_rings(text: Column) -> Column:
-    """Rings of a usable WKT POLYGON, else NULL.
+
+def line_vertices(col: str) -> Column:
+    """Vertex array of a usable WKT LINESTRING in column ``col`` (two or more finite vertices), else NULL."""
+    return _on_trimmed(col, _line_sql)
+
+
+def polygon_rings(col: str) -> Column:
+    """Rings of a usable WKT POLYGON in column ``col``, else NULL.
 
     Usable means every ring has at least four finite vertices and ends where it
     starts. Self-crossing rings still parse; see ``operators.zones`` for the
     simplicity check that polygon joins apply on top of this.
     """
-    t = trim_ws(text)
-    body = F.regexp_extract(t, POLYGON_RE, 1)
-    ring_texts = F.split(body, r"\)\s*,\s*\(")
-    rings = F.transform(ring_texts, _ring_vertices)
-    ring_ok = F.forall(
-        rings,
-        lambda r: (F.size(r) >= 4)
-        & _all_vertices_ok(r)
-        & (F.element_at(r, 1)["x"] == F.element_at(r, -1)["x"])
-        & (F.element_at(r, 1)["y"] == F.element_at(r, -1)["y"]),
+    return _on_trimmed(col, _polygon_sql)
+
+
+def _geom_sql(kind: str, rings_sql: str) -> str:
+    """A ``geom`` struct from rings SQL (evaluated once), NULL when the rings are NULL."""
+    shell = "g_[0]"
+    body = (
+        f"IF(g_ IS NULL, NULL, named_struct('kind', '{kind}', 'rings', g_, "
+        f"'xmin', array_min(transform({shell}, v_ -> v_.x)), 'ymin', array_min(transform({shell}, v_ -> v_.y)), "
+        f"'xmax', array_max(transform({shell}, v_ -> v_.x)), 'ymax', array_max(transform({shell}, v_ -> v_.y))))"
     )
-    ok = t.rlike(POLYGON_RE) & ring_ok
-    return F.when(ok, rings)
+    return _let(rings_sql, "g_", body)
+
+
+def parse_point(col: str) -> Column:
+    """geom of a usable WKT POINT, else NULL."""
+    rings = _let(_on_trimmed_sql(col, _point_sql), "pt_", "IF(pt_ IS NULL, NULL, array(array(pt_)))")
+    return F.expr(_geom_sql("point", rings))
+
+
+def parse_line(col: str) -> Column:
+    """geom of a usable WKT LINESTRING, else NULL."""
+    rings = _let(_on_trimmed_sql(col, _line_sql), "ln_", "IF(ln_ IS NULL, NULL, array(ln_))")
+    return F.expr(_geom_sql("linestring", rings))
 
 
-def parse_polygon(text: Column) -> Column:
+def parse_polygon(col: str) -> Column:
     """geom of a usable WKT POLYGON, else NULL."""
-    rings = polygon_rings(text)
-    return _geom("polygon", rings.isNotNull(), rings)
+    return F.expr(_geom_sql("polygon", _on_trimmed_sql(col, _polygon_sql)))
 
 
-def parse_any(text: Column) -> Column:
+def parse_any(col: str) -> Column:
     """geom of a usable 2-D POINT, LINESTRING or POLYGON, whichever the text is."""
-    return F.coalesce(parse_point(text), parse_line(text), parse_polygon(text))
+    return F.coalesce(parse_point(col), parse_line(col), parse_polygon(col))
 
 
-def wkt_reason(text: Column, expected: str) -> Column:
+def wkt_reason(col: str, expected: str) -> Column:
     """Why a geometry value is or is not usable as ``expected`` kind.
 
     'null' for NULL; 'valid' when it parses as the expected kind; 'unsupported'
@@ -178,14 +194,15 @@ def wkt_reason(text: Column, expected: str) -> Column:
     collections; 'unparsable' for anything else (empty text, junk, unclosed
     rings, too few vertices, non-finite numbers).
     """
-    parsers = {"point": parse_point, "linestring": parse_line, "polygon": parse_polygon}
+    parsers = {"point": point_struct, "linestring": line_vertices, "polygon": polygon_rings}
     if expected not in parsers:
         raise ValueError(f"expected kind must be one of {sorted(parsers)}")
+    text = F.col(col)
     t = trim_ws(text)
     other_kind = F.lit(False)
     for kind, parse in parsers.items():
         if kind != expected:
-            other_kind = other_kind | parse(text).isNotNull()
+            other_kind = other_kind | parse(col).isNotNull()
     unsupported = (
         other_kind
         | t.rlike(EMPTY_RE)
@@ -195,7 +212,7 @@ def wkt_reason(text: Column, expected: str) -> Column:
     )
     return (
         F.when(text.isNull(), F.lit("null"))
-        .when(parsers[expected](text).isNotNull(), F.lit("valid"))
+        .when(parsers[expected](col).isNotNull(), F.lit("valid"))
         .when(unsupported, F.lit("unsupported"))
         .otherwise(F.lit("unparsable"))
     )

@@ -191,9 +191,19 @@ def lines_near_lines(
     return pairs.filter(F.col(dist_col) <= F.lit(radius))
 
 
-def polygon_cell_size(radius: float = 0.0) -> float:
-    """Grid for joins against polygons: coarser, since zones span many road cells."""
-    return max(0.01, 2.0 * radius)
+def _zone_levels(zones: DataFrame, grow: float, prefix: str = "z") -> DataFrame:
+    level = grid.zone_level_sql(f"{prefix}_xmin", f"{prefix}_ymin", f"{prefix}_xmax", f"{prefix}_ymax", grow)
+    return zones.withColumn(f"{prefix}_level", F.expr(level))
+
+
+def _levels_in_use(zones: DataFrame, column: str) -> list[int]:
+    """The distinct grid levels of a zone table: a handful of small integers, whatever its size."""
+    return sorted(r[0] for r in zones.select(column).distinct().collect())
+
+
+def _zone_cells(prefix: str, grow: float) -> Column:
+    size = grid.level_size_sql(f"{prefix}_level")
+    return grid.box_cells(f"{prefix}_xmin", f"{prefix}_ymin", f"{prefix}_xmax", f"{prefix}_ymax", size, grow)
 
 
 def points_in_zones_candidates(
@@ -201,18 +211,27 @@ def points_in_zones_candidates(
     zones: DataFrame,
     *,
     grow: float = 0.0,
-    cell_size: float | None = None,
     px: str = "px",
     py: str = "py",
 ) -> DataFrame:
-    """(point, zone) pairs whose point lies in the zone's box grown by ``grow``."""
-    c = cell_size or polygon_cell_size(grow)
-    pairs = point_cell_join(
-        points,
-        grid.point_cell(F.col(px), F.col(py), c),
-        zones,
-        grid.box_cells("z_xmin", "z_ymin", "z_xmax", "z_ymax", c, grow),
+    """(point, zone) pairs whose point lies in the zone's box grown by ``grow``; each pair once.
+
+    Each zone takes the (at most four) cells of its own grid level; each point
+    takes its one cell at every level in use, so the pair meets exactly once.
+    """
+    zones = _zone_levels(zones, grow)
+    levels = _levels_in_use(zones, "z_level")
+    keyed_zones = zones.withColumn("_cell", explode_cells(_zone_cells("z", grow)))
+    point_keys = F.array(
+        *[
+            F.struct(F.lit(lv).alias("lv"), grid.point_cell(F.col(px), F.col(py), grid.level_cell_size(lv)).alias("c"))
+            for lv in levels
+        ]
     )
+    keyed_points = points.withColumn("_k", explode_cells(point_keys)).select(
+        "*", F.col("_k.lv").alias("z_level"), F.col("_k.c").alias("_cell")
+    ).drop("_k")
+    pairs = keyed_points.join(keyed_zones, ["z_level", "_cell"]).drop("_cell", "z_level")
     g = F.lit(grow + grid.GUARD)
     return pairs.filter(
         (F.col(px) >= F.col("z_xmin") - g)
@@ -222,51 +241,87 @@ def points_in_zones_candidates(
     )
 
 
-def lines_zones_candidates(lines: DataFrame, zones: DataFrame, *, cell_size: float | None = None) -> DataFrame:
+def lines_zones_candidates(lines: DataFrame, zones: DataFrame) -> DataFrame:
     """(line, zone) pairs whose boxes meet; each pair once.
 
-    A line takes the cells along its segments; a zone takes every cell of its
-    box. A pair is kept in the first of the line's cells that falls inside the
-    zone's cell rectangle, which both sides can compute on their own.
+    A zone takes the cells of its box at its own grid level; a line takes the
+    cells along its segments at every level in use. A pair is kept in the first
+    of the line's cells at the zone's level that falls inside the zone's cell
+    rectangle, which both sides can compute on their own.
     """
-    c = cell_size or polygon_cell_size()
-    lcells = grid.line_cells("segs", c, 0.0)
-    lft = with_columns_once(lines, {"_lcells": lcells}).withColumn("_cell", explode_cells("_lcells"))
-    rgt = zones.withColumn(
-        "_cell",
-        explode_cells(grid.box_cells("z_xmin", "z_ymin", "z_xmax", "z_ymax", c)),
+    zones = _zone_levels(zones, 0.0)
+    levels = _levels_in_use(zones, "z_level")
+    keyed_zones = zones.withColumn("_cell", explode_cells(_zone_cells("z", 0.0)))
+    per_level = F.array(
+        *[
+            F.struct(F.lit(lv).alias("lv"), grid.line_cells("segs", grid.level_cell_size(lv), 0.0).alias("cells"))
+            for lv in levels
+        ]
+    )
+    lft = (
+        lines.withColumn("_k", explode_cells(per_level))
+        .select("*", F.col("_k.lv").alias("z_level"), F.col("_k.cells").alias("_lcells"))
+        .drop("_k")
     )
-    pairs = lft.join(rgt, "_cell")
-    g = grid.GUARD
-    zx0 = grid.cell_index(F.col("z_xmin") - F.lit(g), c)
-    zx1 = grid.cell_index(F.col("z_xmax") + F.lit(g), c)
-    zy0 = grid.cell_index(F.col("z_ymin") - F.lit(g), c)
-    zy1 = grid.cell_index(F.col("z_ymax") + F.lit(g), c)
+    lft = with_columns_once(lft, {"_lcells": F.col("_lcells")}).withColumn("_cell", explode_cells("_lcells"))
+    pairs = lft.join(keyed_zones, ["z_level", "_cell"])
+    size = F.expr(grid.level_size_sql("z_level"))
+    g = F.lit(grid.GUARD)
+    zx0 = F.floor((F.col("z_xmin") - g) / size)
+    zx1 = F.floor((F.col("z_xmax") + g) / size)
+    zy0 = F.floor((F.col("z_ymin") - g) / size)
+    zy1 = F.floor((F.col("z_ymax") + g) / size)
     first_in_zone = F.array_min(
         F.filter(
             F.col("_lcells"),
             lambda k: (grid.cell_x(k) >= zx0) & (grid.cell_x(k) <= zx1) & (grid.cell_y(k) >= zy0) & (grid.cell_y(k) <= zy1),
         )
     )
-    pairs = pairs.filter(F.col("_cell") == first_in_zone).drop("_cell", "_lcells")
-    gg = F.lit(g)
+    pairs = pairs.filter(F.col("_cell") == first_in_zone).drop("_cell", "_lcells", "z_level")
     return pairs.filter(
-        (F.col("xmin") <= F.col("z_xmax") + gg)
-        & (F.col("z_xmin") <= F.col("xmax") + gg)
-        & (F.col("ymin") <= F.col("z_ymax") + gg)
-        & (F.col("z_ymin") <= F.col("ymax") + gg)
+        (F.col("xmin") <= F.col("z_xmax") + g)
+        & (F.col("z_xmin") <= F.col("xmax") + g)
+        & (F.col("ymin") <= F.col("z_ymax") + g)
+        & (F.col("z_ymin") <= F.col("ymax") + g)
     )
 
 
-def zones_zones_candidates(a: DataFrame, b: DataFrame, *, cell_size: float | None = None) -> DataFrame:
-    """(zone a, zone b) pairs whose boxes meet; each ordered pair once."""
-    c = cell_size or polygon_cell_size()
-    pairs = multi_cell_join(
-        a,
-        grid.box_cells("a_xmin", "a_ymin", "a_xmax", "a_ymax", c),
-        b,
-        grid.box_cells("b_xmin", "b_ymin", "b_xmax", "b_ymax", c),
-    )
+def zones_zones_candidates(a: DataFrame, b: DataFrame) -> DataFrame:
+    """(zone a, zone b) pairs whose boxes meet; each ordered pair once.
+
+    Every zone takes the cells of its box at its own level and at each coarser
+    level in use (at most four per level); a pair meets at the coarser of the
+    two zones' levels, and is kept in the smallest cell they share there.
+    """
+    a = _zone_levels(a, 0.0, "a")
+    b = _zone_levels(b, 0.0, "b")
+    levels = sorted(set(_levels_in_use(a, "a_level")) | set(_levels_in_use(b, "b_level")))
+
+    def keyed(df: DataFrame, prefix: str) -> DataFrame:
+        own = F.col(f"{prefix}_level")
+        per_level = F.array(
+            *[
+                F.struct(
+                    F.lit(lv).alias("lv"),
+                    F.when(
+                        own <= lv,
+                        grid.box_cells(
+                            f"{prefix}_xmin", f"{prefix}_ymin", f"{prefix}_xmax", f"{prefix}_ymax", grid.level_cell_size(lv)
+                        ),
+                    ).alias("cells"),
+                )
+                for lv in levels
+            ]
+        )
+        out = df.withColumn("_k", explode_cells(per_level)).filter(F.col("_k.cells").isNotNull())
+        out = out.select("*", F.col("_k.lv").alias("_lv"), F.col(f"_k.cells").alias(f"_{prefix}cells")).drop("_k")
+        out = with_columns_once(out, {f"_{prefix}cells": F.col(f"_{prefix}cells")})
+        return out.withColumn("_cell", explode_cells(f"_{prefix}cells"))
+
+    pairs = keyed(a, "a").join(keyed(b, "b"), ["_lv", "_cell"])
+    pairs = pairs.filter(F.col("_lv") == F.greatest("a_level", "b_level"))
+    first_shared = F.array_min(F.array_intersect(F.col("_acells"), F.col("_bcells")))
+    pairs = pairs.filter(F.col("_cell") == first_shared).drop("_cell", "_lv", "_acells", "_bcells", "a_level", "b_level")
     g = F.lit(grid.GUARD)
     return pairs.filter(
         (F.col("a_xmin") <= F.col("b_xmax") + g)

@@ -47,10 +47,9 @@ def _profile(label: str, xs: F.Column, ys: F.Column, rows: DataFrame) -> DataFra
 
 def summarize_geometry(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Usable-geometry count and bounding box of all vertices, for nodes and for edges."""
-    px, py = W.point_xy(F.col("geometry"))
-    pts = nodes.select(px.alias("x"), py.alias("y")).filter(F.col("x").isNotNull())
+    pts = nodes.select(W.point_struct("geometry").alias("p")).filter(F.col("p").isNotNull()).select("p.x", "p.y")
     node_profile = _profile("nodes", F.array(F.col("x")), F.array(F.col("y")), pts)
-    verts = edges.select(W.line_vertices(F.col("geometry")).alias("verts")).filter(F.col("verts").isNotNull())
+    verts = edges.select(W.line_vertices("geometry").alias("verts")).filter(F.col("verts").isNotNull())
     edge_profile = _profile(
         "edges",
         F.transform("verts", lambda v: v["x"]),

@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import wkt as W
+from tarmac.functions.frames import with_columns_once
 from tarmac.sources.tables import EDGE_COLUMNS
 
 
 def with_start_cells(edges: DataFrame, cell_size: float = 0.01) -> DataFrame:
     """Add ``cell_x, cell_y`` = floor of the first vertex over ``cell_size``; NULL if unusable."""
-    verts = W.line_vertices(F.col("geometry"))
-    start = F.element_at(verts, 1)
-    return edges.select(
+    starts = with_columns_once(edges, {"_start": F.element_at(W.line_vertices("geometry"), 1)})
+    start = F.col("_start")
+    return starts.select(
         *EDGE_COLUMNS,
         F.floor(start["x"] / F.lit(cell_size)).cast("bigint").alias("cell_x"),
         F.floor(start["y"] / F.lit(cell_size)).cast("bigint").alias("cell_y"),

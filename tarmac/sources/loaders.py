@@ -24,7 +24,7 @@ def load_nodes(nodes: DataFrame, observation: Observation | None = None) -> Data
     ``geometry`` the trimmed text. Pass an ``Observation`` to receive the kept
     row count and the extent of the kept points once the result is computed.
     """
-    geom = W.parse_point(F.col("geometry"))
+    geom = W.parse_point("geometry")
     rows = (
         nodes.withColumn("geom", geom)
         .filter(F.col("geom").isNotNull())
@@ -80,7 +80,7 @@ def load_edges(edges: DataFrame, observation: Observation | None = None) -> Data
     ('3 m' and '4,5' give NULL). ``geometry`` keeps its raw text. Pass an
     ``Observation`` for the row count and extent of the usable lines.
     """
-    geom = W.parse_line(F.col("geometry"))
+    geom = W.parse_line("geometry")
     rows = edges.withColumn("geom", geom).select(
         *[number(F.col(c)).alias(c) if c == "width" else F.col(c) for c in LOADED_EDGE_COLUMNS],
         F.col("geom").isNotNull().alias("geometry_valid"),
@@ -104,7 +104,7 @@ def load_edges(edges: DataFrame, observation: Observation | None = None) -> Data
 
 def parse_zone_geometry(zones: DataFrame) -> DataFrame:
     """Per zone: whether its polygon parses, ring and vertex counts and shell box."""
-    rings = W.polygon_rings(F.col("geometry"))
+    rings = W.polygon_rings("geometry")
     parsed = zones.select("zone_id", rings.alias("rings"))
     ok = F.col("rings").isNotNull()
     shell = F.element_at(F.col("rings"), 1)
@@ -122,10 +122,10 @@ def parse_zone_geometry(zones: DataFrame) -> DataFrame:
     )
 
 
-def any_kind_reason(text: F.Column) -> F.Column:
+def any_kind_reason(col: str) -> F.Column:
     """'valid' when the text is a usable 2-D POINT, LINESTRING or POLYGON, else why not."""
-    base = W.wkt_reason(text, "point")
-    return F.when(base == "unsupported", F.when(W.parse_any(text).isNotNull(), "valid").otherwise("unsupported")).otherwise(
+    base = W.wkt_reason(col, "point")
+    return F.when(base == "unsupported", F.when(W.parse_any(col).isNotNull(), "valid").otherwise("unsupported")).otherwise(
         base
     )
 
@@ -143,7 +143,7 @@ def validate_wkt(table: DataFrame, geometry_col: str = "geometry") -> Validation
     Only syntax counts, not the kind a table expects nor topology. Valid rows
     keep every column unchanged; rejected rows gain ``reason``.
     """
-    reason = any_kind_reason(F.col(geometry_col))
+    reason = any_kind_reason(geometry_col)
     tagged = table.withColumn("_reason", reason)
     valid = tagged.filter(F.col("_reason") == "valid").drop("_reason")
     rejected = tagged.filter(F.col("_reason") != "valid").withColumnRenamed("_reason", "reason")
@@ -164,7 +164,7 @@ def wkt_reason_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         column, kind = WKT_TABLES[name]
-        reasons = df.select(F.lit(name).alias("table_name"), W.wkt_reason(F.col(column), kind).alias("reason"))
+        reasons = df.select(F.lit(name).alias("table_name"), W.wkt_reason(column, kind).alias("reason"))
         parts.append(reasons.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("count")))
     out = parts[0]
     for part in parts[1:]:

@@ -111,8 +111,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the road-network data set with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of the road-network data set with its declared schema.
+
+    Parsing WKT is the costly step of most jobs and runs right after the scan.
+    A table stored in fewer splits than the cluster has cores (one large row
+    group, say) is spread round-robin over the default parallelism first, so
+    the parsing uses every core; a large table already scans in many splits
+    and is left as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def number(text_col) -> F.Column:
@@ -126,12 +137,13 @@ def parsed_nodes(nodes: DataFrame) -> DataFrame:
     Every road_nodes column is kept; rows whose trimmed geometry is not WKT
     POINT with two finite coordinates are dropped. Repeated rows stay.
     """
-    px, py = W.point_xy(F.col("geometry"))
-    parsed = with_columns_once(nodes, {"px": px, "py": py, "g_trim": W.trim_ws(F.col("geometry"))})
+    parsed = with_columns_once(nodes, {"_pt": W.point_struct("geometry"), "g_trim": W.trim_ws(F.col("geometry"))})
     return (
-        parsed.filter(F.col("px").isNotNull())
+        parsed.filter(F.col("_pt").isNotNull())
+        .withColumn("px", F.col("_pt.x"))
+        .withColumn("py", F.col("_pt.y"))
         .withColumn("geometry", F.col("g_trim"))
-        .drop("g_trim")
+        .drop("g_trim", "_pt")
     )
 
 
@@ -157,7 +169,7 @@ def parsed_edges(edges: DataFrame) -> DataFrame:
     vertices are dropped.
     """
     parsed = with_columns_once(
-        edges, {"verts": W.line_vertices(F.col("geometry")), "g_trim": W.trim_ws(F.col("geometry"))}
+        edges, {"verts": W.line_vertices("geometry"), "g_trim": W.trim_ws(F.col("geometry"))}
     )
     usable = parsed.filter(F.col("verts").isNotNull()).withColumn("geometry", F.col("g_trim")).drop("g_trim")
     return with_columns_once(usable, _line_columns())
@@ -171,7 +183,7 @@ def parsed_zones(zones: DataFrame, simple_only: bool = True) -> DataFrame:
     ``tarmac.operators.zones.simple_zone_ids``.
     """
     parsed = with_columns_once(
-        zones, {"rings": W.polygon_rings(F.col("geometry")), "g_trim": W.trim_ws(F.col("geometry"))}
+        zones, {"rings": W.polygon_rings("geometry"), "g_trim": W.trim_ws(F.col("geometry"))}
     )
     usable = parsed.filter(F.col("rings").isNotNull()).withColumn("geometry", F.col("g_trim")).drop("g_trim")
     shell = F.element_at(F.col("rings"), 1)
@@ -202,9 +214,14 @@ def gps_probes(points: DataFrame) -> DataFrame:
     ``received_at``). Copies of one fix are pre-aggregated map-side, so a
     device that repeats many fixes cannot make one reducer hot.
     """
-    px, py = W.point_xy(F.col("point_wkt"))
-    parsed = with_columns_once(points, {"px": px, "py": py, "wkt_trim": W.trim_ws(F.col("point_wkt"))})
-    valid = parsed.filter(F.col("px").isNotNull()).withColumn("point_wkt", F.col("wkt_trim")).drop("wkt_trim")
+    parsed = with_columns_once(points, {"_pt": W.point_struct("point_wkt"), "wkt_trim": W.trim_ws(F.col("point_wkt"))})
+    valid = (
+        parsed.filter(F.col("_pt").isNotNull())
+        .withColumn("px", F.col("_pt.x"))
+        .withColumn("py", F.col("_pt.y"))
+        .withColumn("point_wkt", F.col("wkt_trim"))
+        .drop("wkt_trim", "_pt")
+    )
     first = F.min_by(
         F.struct("vehicle_id", "trip_id", "recorded_at", "received_at"),
         F.struct("received_at", "recorded_at", "vehicle_id", "trip_id"),
@@ -228,7 +245,7 @@ def gps_probes(points: DataFrame) -> DataFrame:
 def parsed_traces(traces: DataFrame) -> DataFrame:
     """Trace rows with a usable line: trimmed text, vertices, segments, box and ends."""
     parsed = with_columns_once(
-        traces, {"verts": W.line_vertices(F.col("line_wkt")), "wkt_trim": W.trim_ws(F.col("line_wkt"))}
+        traces, {"verts": W.line_vertices("line_wkt"), "wkt_trim": W.trim_ws(F.col("line_wkt"))}
     )
     usable = parsed.filter(F.col("verts").isNotNull()).withColumn("line_wkt", F.col("wkt_trim")).drop("wkt_trim")
     cols = _line_columns()

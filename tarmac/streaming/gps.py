@@ -88,10 +88,15 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def _split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid fixes with x, y and trimmed text, invalid rows unchanged)."""
-    px, py = W.point_xy(F.col("point_wkt"))
-    parsed = with_columns_once(batch, {"x": px, "y": py, "wkt_trim": W.trim_ws(F.col("point_wkt"))})
-    invalid = parsed.filter(F.col("x").isNull()).select(*[f.name for f in GPS_POINTS.fields])
-    valid = parsed.filter(F.col("x").isNotNull()).withColumn("point_wkt", F.col("wkt_trim")).drop("wkt_trim")
+    parsed = with_columns_once(batch, {"_pt": W.point_struct("point_wkt"), "wkt_trim": W.trim_ws(F.col("point_wkt"))})
+    invalid = parsed.filter(F.col("_pt").isNull()).select(*[f.name for f in GPS_POINTS.fields])
+    valid = (
+        parsed.filter(F.col("_pt").isNotNull())
+        .withColumn("x", F.col("_pt.x"))
+        .withColumn("y", F.col("_pt.y"))
+        .withColumn("point_wkt", F.col("wkt_trim"))
+        .drop("wkt_trim", "_pt")
+    )
     return valid, invalid
 
 
