@@ -223,3 +223,27 @@ SELECT {_EDGE_COLS_SQL}, e.node_x, e.node_y FROM end_pairs e WHERE e.d < 0.0005"
 ASSIGN_TRAFFIC_PROXY_TO_EDGES_SQL = f"""{_ENDS_SQL}
 SELECT g_trim AS geometry, length, avg(nsc) AS avg_connected_street_count
 FROM end_pairs WHERE d <= 0.0005 GROUP BY g_trim, length"""
+
+_ON_SEGMENT_SQL = (
+    "sign((s.s1.x - s.s0.x) * (n.py - s.s0.y) - (s.s1.y - s.s0.y) * (n.px - s.s0.x)) = 0 "
+    "AND n.px BETWEEN least(s.s0.x, s.s1.x) AND greatest(s.s0.x, s.s1.x) "
+    "AND n.py BETWEEN least(s.s0.y, s.s1.y) AND greatest(s.s0.y, s.s1.y)"
+)
+
+_ON_LINE_PAIRS_SQL = f"""WITH {_sql.NODES_CTE}, {_sql.EDGES_CTE}, {_sql.SEGMENTS_CTE},
+nodes_rn AS (SELECT *, row_number() OVER () AS nrow FROM nodes_ok),
+on_line AS (
+    SELECT n.nrow, s.erow FROM nodes_rn n JOIN edges_rn e
+      ON n.px BETWEEN e.exmin AND e.exmax AND n.py BETWEEN e.eymin AND e.eymax
+    JOIN segs s ON s.erow = e.erow
+    WHERE {_ON_SEGMENT_SQL}
+    GROUP BY n.nrow, s.erow
+)"""
+
+POINT_CROSSES_LINESTRING_SQL = f"""{_ON_LINE_PAIRS_SQL}
+SELECT n.node_id, n.x, n.y, e.u, e.v, e.key FROM on_line JOIN nodes_rn n USING (nrow) JOIN edges_rn e USING (erow)"""
+
+DETECT_ENTRY_EXIT_NODES_SQL = f"""{_ON_LINE_PAIRS_SQL}
+SELECT DISTINCT n.node_id, n.y, n.x, n.street_count, n.highway, n.junction, n.ref, n.g_trim AS geometry
+FROM on_line JOIN nodes_rn n USING (nrow)
+WHERE NOT (n.px > 33.4 AND n.px < 33.6 AND n.py > 38.9 AND n.py < 39.1)"""
