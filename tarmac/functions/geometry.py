@@ -53,10 +53,17 @@ def make_segment_sql(ax: str, ay: str, bx: str, by: str) -> str:
 
 
 def segments_sql(verts: str) -> str:
-    """Array of the consecutive segments of a vertex array."""
-    i = fresh("i")
-    seg = make_segment_sql(f"{verts}[{i} - 1].x", f"{verts}[{i} - 1].y", f"{verts}[{i}].x", f"{verts}[{i}].y")
-    return f"transform(sequence(1, size({verts}) - 1), {i} -> {seg})"
+    """Array of the consecutive segments of a vertex array, each built with its endpoints ordered once."""
+    i, o = fresh("i"), fresh("o")
+    a, b = f"{verts}[{i} - 1]", f"{verts}[{i}]"
+    swap = f"({a}.x > {b}.x OR ({a}.x = {b}.x AND {a}.y > {b}.y))"
+    ordered = f"IF({swap}, named_struct('p', {b}, 'q', {a}), named_struct('p', {a}, 'q', {b}))"
+    seg = (
+        f"named_struct('ax', {o}.p.x, 'ay', {o}.p.y, 'bx', {o}.q.x, 'by', {o}.q.y, "
+        f"'dx', {o}.q.x - {o}.p.x, 'dy', {o}.q.y - {o}.p.y, "
+        f"'l2', ({o}.q.x - {o}.p.x) * ({o}.q.x - {o}.p.x) + ({o}.q.y - {o}.p.y) * ({o}.q.y - {o}.p.y))"
+    )
+    return f"transform(sequence(1, size({verts}) - 1), {i} -> element_at(transform(array({ordered}), {o} -> {seg}), 1))"
 
 
 def ring_segments_sql(rings: str) -> str:

@@ -18,7 +18,8 @@ from tarmac.sources.tables import EDGE_COLUMNS, number, parsed_edges
 
 
 def _usable(edges: DataFrame) -> DataFrame:
-    return parsed_edges(edges)
+    """Usable rows with their vertices only (no segments), for jobs that need no geometry work."""
+    return parsed_edges(edges, with_segments=False)
 
 
 def summarize_roads_by_type(edges: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def clip_edges_to_bbox(
     edges: DataFrame, min_x: float = 33.4, min_y: float = 38.9, max_x: float = 33.6, max_y: float = 39.1
 ) -> DataFrame:
     """Segments lying within a closed box, not wholly on its border; nothing is cut."""
-    rows = _usable(edges)
+    rows = parsed_edges(edges)
     in_box = (
         (F.col("xmin") >= min_x) & (F.col("xmax") <= max_x) & (F.col("ymin") >= min_y) & (F.col("ymax") <= max_y)
     )
@@ -317,7 +318,7 @@ def clip_edges_cut_to_bbox(
     its exit point; pieces of zero length (single touch points) are dropped.
     Lines whose box misses the clip box are skipped before any clipping.
     """
-    rows = _usable(edges).filter(
+    rows = parsed_edges(edges).filter(
         (F.col("xmax") >= min_x) & (F.col("xmin") <= max_x) & (F.col("ymax") >= min_y) & (F.col("ymin") <= max_y)
     )
     pieces = rows.select("u", "v", "key", F.posexplode(F.expr(_clip_pieces_sql(min_x, min_y, max_x, max_y))).alias("i", "p"))

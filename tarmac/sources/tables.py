@@ -160,19 +160,20 @@ def _line_columns(verts_col: str = "verts") -> dict[str, F.Column]:
     }
 
 
-def parsed_edges(edges: DataFrame) -> DataFrame:
+def parsed_edges(edges: DataFrame, with_segments: bool = True) -> DataFrame:
     """Edge rows with a usable line: geometry trimmed, vertices, segments and box added.
 
     Adds ``verts`` (array of x/y), ``segs`` (array of segments) and the line's
     bounding box ``xmin, ymin, xmax, ymax``, each computed once per row. Rows
     whose trimmed geometry is not WKT LINESTRING with two or more finite
-    vertices are dropped.
+    vertices are dropped. Jobs that only need the vertices pass
+    ``with_segments=False`` to skip the segment arrays and box.
     """
     parsed = with_columns_once(
         edges, {"verts": W.line_vertices("geometry"), "g_trim": W.trim_ws(F.col("geometry"))}
     )
     usable = parsed.filter(F.col("verts").isNotNull()).withColumn("geometry", F.col("g_trim")).drop("g_trim")
-    return with_columns_once(usable, _line_columns())
+    return with_columns_once(usable, _line_columns()) if with_segments else usable
 
 
 def parsed_zones(zones: DataFrame, simple_only: bool = True) -> DataFrame:
