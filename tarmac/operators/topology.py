@@ -135,3 +135,31 @@ SELECT n.x, n.y, count(*) AS touching_roads,
        CASE count(*) WHEN 1 THEN 'dead-end' WHEN 2 THEN 'T/Y' WHEN 3 THEN '3-way' WHEN 4 THEN '4-way'
                      ELSE 'complex' END AS junction_type
 FROM pairs p JOIN nodes_rn n USING (nrow) WHERE p.dist <= 0.0005 GROUP BY n.x, n.y"""
+
+_SEGMENT_PAIRS = """WITH {edges}, {segs},
+seg_pairs AS (
+    SELECT a.erow AS ea, b.erow AS eb, min({dist}) AS dist
+    FROM segs a JOIN segs b ON {overlap}
+    GROUP BY a.erow, b.erow
+)"""
+
+
+def _segment_pairs_sql(grow: float) -> str:
+    return _SEGMENT_PAIRS.format(
+        edges=_sql.EDGES_CTE,
+        segs=_sql.SEGMENTS_CTE,
+        dist=_sql.segment_distance("a.s0", "a.s1", "b.s0", "b.s1"),
+        overlap=_sql.box_overlap("a.s0", "a.s1", "b.s0", "b.s1", grow),
+    )
+
+
+COMPUTE_ROAD_INTERSECTIONS_SQL = f"""{_segment_pairs_sql(0.0)}
+SELECT a.g_trim AS road_a, b.g_trim AS road_b
+FROM seg_pairs p JOIN edges_rn a ON a.erow = p.ea JOIN edges_rn b ON b.erow = p.eb
+WHERE p.dist = 0 AND a.g_trim <> b.g_trim"""
+
+CHECK_DIRECTIONAL_CONFLICTS_SQL = f"""{_segment_pairs_sql(0.0005)}
+SELECT a.g_trim AS road_a, b.g_trim AS road_b, a.oneway AS dir_a, b.oneway AS dir_b
+FROM seg_pairs p JOIN edges_rn a ON a.erow = p.ea JOIN edges_rn b ON b.erow = p.eb
+WHERE p.dist <= 0.0005 AND a.g_trim <> b.g_trim AND a.oneway IS NOT NULL AND b.oneway IS NOT NULL
+  AND a.oneway <> b.oneway"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import geometry as G
 from tarmac.functions import grid
+from tarmac.functions import sql_fragments as _sql
 from tarmac.functions.frames import with_columns_once
 from tarmac.operators import spatial_join as SJ
 from tarmac.sources.tables import NODE_COLUMNS, gps_probes, number, parsed_edges, parsed_nodes
@@ -253,3 +254,25 @@ def point_crosses_linestring(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     points = parsed_nodes(nodes).select("node_id", "x", "y", "px", "py")
     lines = parsed_edges(edges).select("u", "v", "key", "segs", "xmin", "ymin", "xmax", "ymax")
     return SJ.points_on_lines(points, lines).select("node_id", "x", "y", "u", "v", "key")
+
+
+# Reference SQL (DuckDB, tables as views under their own names): every point
+# against every ring segment of the zones whose box holds it, by ray crossing,
+# never the grid, as an independent check.
+_NODES_IN_ZONES = f"""WITH {_sql.NODES_CTE}, {_sql.zones_cte()},
+nodes_rn AS (SELECT *, row_number() OVER () AS nrow FROM nodes_ok),
+{_sql.covered_points_cte('nodes_rn', 'nrow')}"""
+
+POINT_IN_POLYGON_JOIN_SQL = f"""{_NODES_IN_ZONES}
+SELECT c.zone_id, n.node_id, n.x, n.y FROM covered c JOIN nodes_rn n USING (nrow)"""
+
+FILTER_POINTS_WITHIN_POLYGON_SQL = f"""{_NODES_IN_ZONES}
+SELECT n.node_id, n.y, n.x, n.street_count, n.highway, n.junction, n.ref, n.g_trim AS geometry
+FROM nodes_rn n WHERE n.nrow IN (SELECT nrow FROM covered)"""
+
+ZONE_NODE_PROFILE_SQL = f"""{_NODES_IN_ZONES}
+SELECT z.zone_id, count(c.nrow) AS nodes,
+       count(c.nrow) FILTER (WHERE TRY_CAST(trim(n.street_count) AS DOUBLE) = 1) AS dead_ends,
+       count(c.nrow) FILTER (WHERE TRY_CAST(trim(n.street_count) AS DOUBLE) >= 4) AS major_intersections
+FROM zones_simple z LEFT JOIN covered c USING (zone_id) LEFT JOIN nodes_rn n USING (nrow)
+GROUP BY z.zone_id"""
