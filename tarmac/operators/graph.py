@@ -106,6 +106,30 @@ def travel_arcs(edges: DataFrame) -> DataFrame:
     )
 
 
+def shortcut_arcs(arcs: DataFrame, levels: int = 2, max_fanout: int = 64) -> DataFrame:
+    """Arcs plus exact shortcuts: the cheapest composed path of up to ``2**levels`` hops.
+
+    Each level joins the arc table with itself on the middle node and keeps the
+    least cost per (u, v). A relaxation round over the result advances
+    ``2**levels`` hops at once, so a least-cost search needs that many times
+    fewer rounds, and the costs it finds are unchanged (every shortcut is a
+    real path). Middle nodes whose in-degree times out-degree exceeds
+    ``max_fanout`` are not composed through, so a hub cannot blow the table up;
+    paths through hubs are still found by the plain arcs.
+    """
+    out = arcs
+    for _ in range(levels):
+        deg_in = out.groupBy(F.col("v").alias("m")).agg(F.count(F.lit(1)).alias("din"))
+        deg_out = out.groupBy(F.col("u").alias("m")).agg(F.count(F.lit(1)).alias("dout"))
+        middles = deg_in.join(deg_out, "m").filter(F.col("din") * F.col("dout") <= max_fanout).select("m")
+        first = out.select("u", F.col("v").alias("m"), F.col("w").alias("w1")).join(middles, "m", "left_semi")
+        second = out.select(F.col("u").alias("m"), "v", F.col("w").alias("w2"))
+        composed = first.join(second, "m").filter(F.col("u") != F.col("v"))
+        composed = composed.select("u", "v", (F.col("w1") + F.col("w2")).alias("w"))
+        out = _cut(out.unionByName(composed).groupBy("u", "v").agg(F.min("w").alias("w")))
+    return out
+
+
 def least_travel_times(
     arcs: DataFrame, sources: DataFrame, targets: DataFrame | None = None, max_rounds: int = 100000
 ) -> DataFrame:
@@ -115,43 +139,50 @@ def least_travel_times(
     With ``targets`` (``src, tgt``), a source stops extending paths that are
     already longer than its best known cost to every one of its targets;
     distances to the targets stay exact, other nodes may be left out.
+
+    Each round relaxes the arcs of the nodes improved in the previous round and
+    merges the results into the best-known table, which is checkpointed once
+    per round with a flag marking the rows that changed.
     """
-    best = _cut(sources.select("src", F.col("src").alias("node"), F.lit(0.0).alias("d")).distinct())
-    frontier = best
     arcs = arcs.select(F.col("u").alias("node"), "v", "w")
+    best = _cut(
+        sources.select("src", F.col("src").alias("node"), F.lit(0.0).alias("d"), F.lit(True).alias("changed")).distinct()
+    )
     for _ in range(max_rounds):
+        frontier = best.filter("changed").select("src", "node", "d")
         reached = frontier.join(arcs, "node").groupBy("src", F.col("v").alias("node")).agg(
-            F.min(F.col("d") + F.col("w")).alias("d")
+            F.min(F.col("d") + F.col("w")).alias("nd")
         )
         if targets is not None:
             to_target = targets.join(
                 best.select("src", F.col("node").alias("tgt"), F.col("d").alias("td")), ["src", "tgt"], "left"
             )
-            bound = to_target.groupBy("src").agg(
-                F.max(F.coalesce("td", F.lit(float("inf")))).alias("bound")
+            bound = to_target.groupBy("src").agg(F.max(F.coalesce("td", F.lit(float("inf")))).alias("bound"))
+            reached = reached.join(bound, "src").filter(F.col("nd") <= F.col("bound")).drop("bound")
+        merged = best.select("src", "node", "d").join(reached, ["src", "node"], "full_outer")
+        improved = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
+        best = _cut(
+            merged.select(
+                "src",
+                "node",
+                F.when(improved, F.col("nd")).otherwise(F.col("d")).alias("d"),
+                improved.alias("changed"),
             )
-            reached = reached.join(bound, "src").filter(F.col("d") <= F.col("bound")).drop("bound")
-        improved = _cut(
-            reached.join(best.select("src", "node", F.col("d").alias("old")), ["src", "node"], "left")
-            .filter(F.col("old").isNull() | (F.col("d") < F.col("old")))
-            .select("src", "node", "d")
         )
-        if improved.isEmpty():
+        if best.filter("changed").isEmpty():
             break
-        best = _cut(best.join(improved.select("src", "node"), ["src", "node"], "left_anti").unionByName(improved))
-        frontier = improved
-    return best
+    return best.select("src", "node", "d")
 
 
 def shortest_travel_time_from_node(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Least travel time from the node in ``source`` (column ``node_id``) to every reachable node."""
-    best = least_travel_times(travel_arcs(edges), source.select(F.col("node_id").alias("src")))
+    best = least_travel_times(shortcut_arcs(travel_arcs(edges)), source.select(F.col("node_id").alias("src")))
     return best.select(F.col("node").alias("node_id"), F.col("d").alias("travel_time"))
 
 
 def route_travel_times(edges: DataFrame, routes: DataFrame) -> DataFrame:
     """For rows with ``from_node, to_node``: the least travel time between them (NULL if unreachable)."""
     pairs = routes.select(F.col("from_node").alias("src"), F.col("to_node").alias("tgt")).distinct()
-    best = least_travel_times(travel_arcs(edges), pairs.select("src").distinct(), targets=pairs)
+    best = least_travel_times(shortcut_arcs(travel_arcs(edges)), pairs.select("src").distinct(), targets=pairs)
     found = best.select(F.col("src").alias("from_node"), F.col("node").alias("to_node"), F.col("d").alias("travel_time"))
     return routes.join(found, ["from_node", "to_node"], "left")

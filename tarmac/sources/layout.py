@@ -34,12 +34,12 @@ def with_start_cells(edges: DataFrame, cell_size: float = 0.01) -> DataFrame:
 def cluster_by_location(
     spark: SparkSession, edges: DataFrame, path: str, cell_size: float = 0.01, files: int | None = None
 ) -> DataFrame:
-    """Write ``edges`` to ``path`` clustered by start cell and return the written table."""
+    """Write ``edges`` to the new folder ``path`` clustered by start cell and return the written table."""
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = (
         with_start_cells(edges, cell_size)
         .repartitionByRange(n, F.col("cell_x").asc_nulls_last(), F.col("cell_y").asc_nulls_last(), "u", "v", "key")
         .sortWithinPartitions(F.col("cell_x").asc_nulls_last(), F.col("cell_y").asc_nulls_last(), "u", "v", "key")
     )
-    laid.write.mode("overwrite").parquet(path)
+    laid.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -2,12 +2,14 @@
 
 Fixes are read with Structured Streaming (``readStream`` with the declared
 schema), in arrival order. Each micro-batch is handled by ``foreachBatch`` with
-ordinary DataFrame operations and written to its own ``batch_id=N`` folder of
-the target table with ``overwrite``:
-
-* the stream's checkpoint records which batches are committed, and a batch
-  replayed after a stop or a lost executor rewrites exactly its own folder, so
-  restarts neither lose nor double-count rows;
+ordinary DataFrame operations and written to a new folder
+``batch_id=N/run=<id>`` of the target table; nothing already written is ever
+deleted or overwritten:
+
+* the stream's checkpoint records which batches are committed; a batch
+  replayed after a stop or a lost executor writes a second run folder for the
+  same batch, and readers keep exactly one complete run per batch (the least
+  run id), so restarts neither lose nor double-count rows;
 * a fix that arrives again (even hours later, in a later batch) is recognised
   by an anti-join against the keys already written by earlier batches, so
   repeats are dropped exactly, with no time limit on how late a copy may come;
@@ -23,6 +25,7 @@ summed on read, so a late fix updates its hour as soon as its batch commits.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,16 +77,25 @@ def read_fix_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     )
 
 
+def _committed(df: DataFrame) -> DataFrame:
+    """Rows of one run per batch: the least run id among the complete runs of that batch."""
+    chosen = df.select("batch_id", "run").distinct().groupBy("batch_id").agg(F.min("run").alias("run"))
+    return df.join(chosen, ["batch_id", "run"], "left_semi")
+
+
 def _earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     try:
         df = spark.read.parquet(table)
     except AnalysisException:
         return None
-    return df.filter(F.col("batch_id") < batch_id)
+    return _committed(df.filter(F.col("batch_id") < batch_id))
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+    # A write only becomes visible when its job commits, so a run folder holding
+    # data files is always complete.
+    run = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(os.path.join(table, f"batch_id={batch_id}", f"run={run}"))
 
 
 def _split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -186,8 +198,8 @@ def zone_hour_contributions_stream(
 
 
 def read_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """The committed rows of a batch-partitioned table (without ``batch_id``)."""
-    return spark.read.parquet(table).select(*columns)
+    """The committed rows of a batch-partitioned table, one run per batch."""
+    return _committed(spark.read.parquet(table)).select(*columns)
 
 
 def zone_hour_counts(contributions: DataFrame) -> DataFrame:
