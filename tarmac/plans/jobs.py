@@ -401,6 +401,11 @@ def trace_route_travel_time(spark: SparkSession, data_dir: str, tolerance: float
     return timed.select("trace_id", "from_node", "to_node", "travel_time")
 
 
+def approx_betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled betweenness of every node over least travel-time paths."""
+    return GR.approx_betweenness_centrality(_edges(spark, data_dir))
+
+
 def speed_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.speed_profile_clustering(_edges(spark, data_dir))
 

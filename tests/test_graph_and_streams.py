@@ -201,3 +201,37 @@ def test_speed_profiles_are_stable(spark):
         assert rows[rows.cluster == c].centroid.iloc[0] == pytest.approx(m, rel=1e-9)
     nearest = rows.speed.map(lambda s: min(range(k), key=lambda i: (abs(s - centres[i]), i)))
     assert (nearest == rows.cluster).all()
+
+
+def test_sampled_betweenness_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.operators import graph as GR
+    from tarmac.sources.tables import read_table
+
+    folder = "sf0.001"
+    edges = read_table(spark, table_dir(folder), "road_edges")
+    got = {r.node_id: r.betweenness for r in GR.approx_betweenness_centrality(edges, samples=4).collect()}
+    nodes = GR.travel_arcs(edges).select(F.col("u").alias("node")).union(GR.travel_arcs(edges).select("v")).distinct()
+    sources = [r.node for r in nodes.orderBy(F.xxhash64(F.col("node"), F.lit(7)), "node").limit(4).collect()]
+    arcs = _arcs(folder)
+    all_nodes = set(arcs) | {v for row in arcs.values() for v in row}
+    hits = {n: 0 for n in all_nodes}
+    for s in sources:
+        dist = _dijkstra(arcs, s)
+        pred = {}
+        for u, row in arcs.items():
+            if u not in dist:
+                continue
+            for v, w in row.items():
+                if v != s and v in dist and abs(dist[u] + w - dist[v]) <= 1e-9 * max(1.0, dist[v]):
+                    pred[v] = min(pred.get(v, u), u)
+        for v in pred:
+            a = pred[v]
+            while a != s:
+                hits[a] += 1
+                a = pred[a]
+    scale = len(all_nodes) / 4
+    assert set(got) == all_nodes
+    for n in all_nodes:
+        assert got[n] == pytest.approx(hits[n] * scale)
