@@ -243,3 +243,124 @@ def approx_betweenness_centrality(edges: DataFrame, samples: int = 16, seed: int
         (F.coalesce("hits", F.lit(0)) * scale).alias("betweenness"),
         F.lit(k).alias("sources"),
     )
+
+
+def ancestor_paths(parents: DataFrame) -> DataFrame:
+    """(node, path) for a rooted forest given as (node, parent); ``path`` lists the node's
+    ancestors nearest first, its root last, and is empty for a root.
+
+    Built by pointer doubling: each round appends the path of the node where the
+    current path ends, so the number of rounds is logarithmic in the depth.
+    """
+    state = _cut(
+        parents.select(
+            "node",
+            F.when(F.col("parent").isNull(), F.array().cast("array<bigint>")).otherwise(F.array("parent")).alias("path"),
+            F.col("parent").alias("jump"),
+        )
+    )
+    while not state.filter(F.col("jump").isNotNull()).isEmpty():
+        ahead = state.select(F.col("node").alias("jump"), F.col("path").alias("path2"), F.col("jump").alias("jump2"))
+        state = _cut(
+            state.join(ahead, "jump", "left").select(
+                "node",
+                F.when(F.col("jump").isNull(), F.col("path")).otherwise(F.concat("path", "path2")).alias("path"),
+                F.col("jump2").alias("jump"),
+            )
+        )
+    return state.select("node", "path")
+
+
+def critical_nodes(edges: DataFrame) -> DataFrame:
+    """Node ids whose removal splits their part of the road graph, with the number of parts.
+
+    The graph is the simple undirected graph of ``u``/``v`` (direction, repeats
+    and self loops ignored). A breadth-first spanning forest is grown from each
+    component's least id; removing a node ``x`` leaves its child subtrees and the
+    rest of its component, and every non-tree edge reconnects two of those
+    pieces for each node on its tree cycle: below the cycle's top (the lowest
+    common ancestor of its ends) it joins a child subtree to the rest, at the top
+    it joins two child subtrees. The pieces around each node and the joins they
+    receive form a small graph per node; the number of its components is the
+    number of parts the node's component falls into, and a node is critical when
+    that is two or more. Every step is a join, a grouped minimum or a
+    logarithmic number of rounds.
+    """
+    links = (
+        edges.filter(F.col("u") != F.col("v"))
+        .select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b"))
+        .distinct()
+    )
+    links = _cut(links)
+    labels = component_labels(links)
+    roots = labels.filter(F.col("node") == F.col("component")).select(F.col("node").alias("src"))
+    both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        links.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+    unit = both.withColumn("w", F.lit(1.0))
+    depth = _cut(least_travel_times(shortcut_arcs(unit), roots))
+    d_of = depth.select(F.col("node").alias("u"), F.col("d").alias("du"))
+    tight = both.join(d_of, "u").join(depth.select(F.col("node").alias("v"), F.col("d").alias("dv")), "v")
+    parent = tight.filter(F.col("du") + 1 == F.col("dv")).groupBy("v").agg(F.min("u").alias("parent"))
+    all_nodes = labels.select("node")
+    parents = all_nodes.join(parent.withColumnRenamed("v", "node"), "node", "left")
+    paths = _cut(ancestor_paths(parents))
+
+    tree = parent.select(F.least("v", "parent").alias("a"), F.greatest("v", "parent").alias("b"))
+    non_tree = links.join(tree, ["a", "b"], "left_anti")
+    with_paths = (
+        non_tree.join(paths.select(F.col("node").alias("a"), F.col("path").alias("pa")), "a")
+        .join(paths.select(F.col("node").alias("b"), F.col("path").alias("pb")), "b")
+        .select(
+            F.concat(F.array("a"), "pa").alias("pa"),
+            F.concat(F.array("b"), "pb").alias("pb"),
+        )
+    )
+    # Position (1-based) of the lowest common ancestor in each end's path.
+    lca = F.element_at(F.filter("pa", lambda x: F.array_contains(F.col("pb"), x)), 1)
+    cyc = (
+        with_paths.withColumn("lca", lca)
+        .withColumn("ia", F.array_position("pa", F.col("lca")).cast("int"))
+        .withColumn("ib", F.array_position("pb", F.col("lca")).cast("int"))
+    )
+    cyc = _cut(cyc)
+
+    def side(path: str, pos: str) -> DataFrame:
+        # Nodes strictly between an end and the top: the child below joins the rest (marked by the node itself).
+        rows = cyc.filter(F.col(pos) >= 3).select(
+            F.explode(
+                F.transform(
+                    F.sequence(F.lit(2), F.col(pos) - 1),
+                    lambda j: F.struct(
+                        F.element_at(path, j).alias("x"),
+                        F.element_at(path, j - 1).alias("p"),
+                        F.element_at(path, j).alias("q"),
+                    ),
+                )
+            ).alias("r")
+        )
+        return rows.select("r.x", "r.p", "r.q")
+
+    at_top = cyc.filter((F.col("ia") >= 2) & (F.col("ib") >= 2)).select(
+        F.col("lca").alias("x"),
+        F.element_at("pa", F.col("ia") - 1).alias("p"),
+        F.element_at("pb", F.col("ib") - 1).alias("q"),
+    )
+    joins = side("pa", "ia").unionByName(side("pb", "ib")).unionByName(at_top).distinct()
+
+    # Pieces around each node: its child subtrees, and the rest of its component unless it is the root.
+    children = parent.select(F.col("parent").alias("x"), F.col("v").alias("p"))
+    rest = parent.select(F.col("v").alias("x"), F.col("v").alias("p"))
+    pieces = _cut(children.unionByName(rest).distinct())
+    pieces = _cut(pieces.withColumn("pid", F.monotonically_increasing_id()))
+    ids = pieces.select("x", "p", "pid")
+    piece_links = (
+        joins.join(ids.withColumnRenamed("pid", "a"), ["x", "p"])
+        .join(ids.select("x", F.col("p").alias("q"), F.col("pid").alias("b")), ["x", "q"])
+        .select("a", "b")
+    )
+    merged = component_labels(piece_links.unionByName(pieces.select(F.col("pid").alias("a"), F.col("pid").alias("b"))))
+    groups = pieces.join(merged.withColumnRenamed("node", "pid"), "pid").groupBy("x").agg(
+        F.countDistinct("component").alias("split_into")
+    )
+    return groups.filter(F.col("split_into") >= 2).select(F.col("x").alias("node_id"), "split_into")

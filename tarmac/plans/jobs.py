@@ -401,6 +401,11 @@ def trace_route_travel_time(spark: SparkSession, data_dir: str, tolerance: float
     return timed.select("trace_id", "from_node", "to_node", "travel_time")
 
 
+def critical_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junctions whose removal splits their part of the road graph."""
+    return GR.critical_nodes(_edges(spark, data_dir))
+
+
 def approx_betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled betweenness of every node over least travel-time paths."""
     return GR.approx_betweenness_centrality(_edges(spark, data_dir))

@@ -235,3 +235,43 @@ def test_sampled_betweenness_matches_brute_force(spark):
     assert set(got) == all_nodes
     for n in all_nodes:
         assert got[n] == pytest.approx(hits[n] * scale)
+
+
+def _parts_without(adj: dict[int, set[int]], removed: int, start_nodes) -> int:
+    seen = {removed}
+    parts = 0
+    for s in start_nodes:
+        if s in seen:
+            continue
+        parts += 1
+        stack = [s]
+        seen.add(s)
+        while stack:
+            n = stack.pop()
+            for m in adj[n]:
+                if m not in seen:
+                    seen.add(m)
+                    stack.append(m)
+    return parts
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_critical_nodes_match_removal(spark, folder):
+    edges = _pandas(folder, "road_edges")
+    adj: dict[int, set[int]] = {}
+    for u, v in zip(edges.u, edges.v):
+        u, v = int(u), int(v)
+        adj.setdefault(u, set())
+        adj.setdefault(v, set())
+        if u != v:
+            adj[u].add(v)
+            adj[v].add(u)
+    want = {}
+    for node, nbrs in adj.items():
+        if len(nbrs) < 2:
+            continue
+        parts = _parts_without(adj, node, sorted(nbrs))
+        if parts >= 2:
+            want[node] = parts
+    got = {r.node_id: r.split_into for r in jobs.critical_nodes(spark, table_dir(folder)).collect()}
+    assert got == want
