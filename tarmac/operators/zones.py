@@ -276,3 +276,46 @@ SELECT z.zone_id, count(c.nrow) AS nodes,
        count(c.nrow) FILTER (WHERE TRY_CAST(trim(n.street_count) AS DOUBLE) >= 4) AS major_intersections
 FROM zones_simple z LEFT JOIN covered c USING (zone_id) LEFT JOIN nodes_rn n USING (nrow)
 GROUP BY z.zone_id"""
+
+POINT_DISTANCE_JOIN_SQL = f"""WITH {_sql.NODES_CTE}, {_sql.zones_cte()},
+nodes_rn AS (SELECT *, row_number() OVER () AS nrow FROM nodes_ok),
+near AS (
+    SELECT q.nrow, z.zone_id,
+           bool_or({_sql.on_segment("{'x': q.px, 'y': q.py}", 's.s0', 's.s1')}) AS border,
+           sum(CASE WHEN (s.s0.y > q.py) <> (s.s1.y > q.py)
+                     AND q.px < s.s0.x + (q.py - s.s0.y) * (s.s1.x - s.s0.x) / (s.s1.y - s.s0.y) THEN 1 ELSE 0 END) AS crossings,
+           min({_sql.point_segment_distance('q.px', 'q.py', 's.s0', 's.s1')}) AS ring_dist
+    FROM nodes_rn q JOIN zones_simple z
+      ON q.px BETWEEN z.zxmin - 0.5 - 1e-9 AND z.zxmax + 0.5 + 1e-9 AND q.py BETWEEN z.zymin - 0.5 - 1e-9 AND z.zymax + 0.5 + 1e-9
+    JOIN zsegs s ON s.zone_id = z.zone_id
+    GROUP BY q.nrow, z.zone_id
+)
+SELECT near.zone_id, n.node_id, n.x, n.y FROM near JOIN nodes_rn n USING (nrow)
+WHERE border OR crossings % 2 = 1 OR ring_dist <= 0.5"""
+
+_LINES_MEETING_ZONES = f"""WITH {_sql.EDGES_CTE}, {_sql.SEGMENTS_CTE}, {_sql.zones_cte()},
+verts AS (SELECT erow, k, pts[k] AS p FROM (SELECT erow, pts, unnest(range(1, len(pts) + 1)) AS k FROM edges_rn)),
+vertex_in AS (
+    SELECT q.erow, z.zone_id, q.k,
+           bool_or({_sql.on_segment('q.p', 's.s0', 's.s1')}) AS border,
+           sum(CASE WHEN (s.s0.y > q.p.y) <> (s.s1.y > q.p.y)
+                     AND q.p.x < s.s0.x + (q.p.y - s.s0.y) * (s.s1.x - s.s0.x) / (s.s1.y - s.s0.y) THEN 1 ELSE 0 END) AS crossings
+    FROM verts q JOIN zones_simple z ON q.p.x BETWEEN z.zxmin AND z.zxmax AND q.p.y BETWEEN z.zymin AND z.zymax
+    JOIN zsegs s ON s.zone_id = z.zone_id
+    GROUP BY q.erow, z.zone_id, q.k
+),
+meets AS (
+    SELECT DISTINCT e.erow, s.zone_id FROM segs e JOIN zsegs s ON {_sql.box_overlap('e.s0', 'e.s1', 's.s0', 's.s1', 0.0)}
+    WHERE {_sql.segments_intersect('e.s0', 'e.s1', 's.s0', 's.s1')}
+),
+hits AS (
+    SELECT erow, zone_id FROM vertex_in WHERE border OR crossings % 2 = 1
+    UNION SELECT erow, zone_id FROM meets
+)"""
+
+LINESTRING_TOUCHES_POLYGON_SQL = f"""{_LINES_MEETING_ZONES}
+SELECT h.zone_id, e.u, e.v, e.key, e.g_trim AS geometry FROM hits h JOIN edges_rn e USING (erow)"""
+
+ZONE_ROAD_LENGTH_BY_CLASS_SQL = f"""{_LINES_MEETING_ZONES}
+SELECT h.zone_id, e.highway, count(*) AS num_segments, sum(e.length) AS total_length
+FROM hits h JOIN edges_rn e USING (erow) GROUP BY h.zone_id, e.highway"""
