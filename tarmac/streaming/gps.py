@@ -83,12 +83,32 @@ def _committed(df: DataFrame) -> DataFrame:
     return df.join(chosen, ["batch_id", "run"], "left_semi")
 
 
-def _earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+def _index_path(table: str) -> str:
+    return table.rstrip("/") + "_batches"
+
+
+def _record_range(spark: SparkSession, table: str, batch_id: int, valid: DataFrame) -> DataFrame:
+    """Store the batch's earliest and latest ``received_at`` in the table's small batch index."""
+    rng = valid.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
+    _write_batch(rng, _index_path(table), batch_id)
+    return rng
+
+
+def _earlier_batches(
+    spark: SparkSession, table: str, batch_id: int, since=None
+) -> DataFrame | None:
+    """Committed rows of batches before ``batch_id``; with ``since``, only batches that received
+    fixes at or after it (read through the batch index, so the others are pruned unread)."""
     try:
         df = spark.read.parquet(table)
     except AnalysisException:
         return None
-    return _committed(df.filter(F.col("batch_id") < batch_id))
+    df = df.filter(F.col("batch_id") < batch_id)
+    if since is not None:
+        index = _committed(spark.read.parquet(_index_path(table)))
+        recent = [r.batch_id for r in index.filter((F.col("batch_id") < batch_id) & (F.col("hi") >= F.lit(since))).select("batch_id").distinct().collect()]
+        df = df.filter(F.col("batch_id").isin(recent))
+    return _committed(df)
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -119,8 +139,24 @@ def _first_copies(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*KEY).agg(first.alias("f")).select(*KEY, *[F.col(f"f.{c}").alias(c) for c in rest])
 
 
-def _new_only(spark: SparkSession, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
-    earlier = _earlier_batches(spark, table, batch_id)
+def _new_only(
+    spark: SparkSession, rows: DataFrame, valid: DataFrame, table: str, batch_id: int, horizon_hours: float | None
+) -> DataFrame:
+    """Rows whose key no earlier batch has written.
+
+    With ``horizon_hours`` only batches that received fixes within that many
+    hours before this batch's earliest fix are compared, which bounds the work
+    per batch; copies arriving further apart would then be taken twice. Without
+    it (the default) every earlier batch is compared and de-duplication is exact.
+    """
+    since = None
+    if horizon_hours is not None:
+        lo = _record_range(spark, table, batch_id, valid).first()["lo"]
+        if lo is not None:
+            import datetime
+
+            since = lo - datetime.timedelta(hours=horizon_hours)
+    earlier = _earlier_batches(spark, table, batch_id, since)
     if earlier is None:
         return rows
     return rows.join(earlier.select(*KEY).distinct(), KEY, "left_anti")
@@ -133,7 +169,12 @@ def _run(query_builder, checkpoint: str) -> StreamingQuery:
 
 
 def ingest_points(
-    spark: SparkSession, source: str, clean_table: str, quarantine_table: str, checkpoint: str
+    spark: SparkSession,
+    source: str,
+    clean_table: str,
+    quarantine_table: str,
+    checkpoint: str,
+    horizon_hours: float | None = None,
 ) -> StreamingQuery:
     """Validate fixes as they arrive: quarantine bad rows, drop repeats, append clean rows.
 
@@ -144,14 +185,20 @@ def ingest_points(
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = _split_batch(batch)
         _write_batch(invalid, quarantine_table, batch_id)
-        clean = _new_only(spark, _first_copies(valid), clean_table, batch_id)
+        clean = _new_only(spark, _first_copies(valid), valid, clean_table, batch_id, horizon_hours)
         _write_batch(clean.select(*CLEAN_COLUMNS), clean_table, batch_id)
 
     return _run(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
 
 
 def match_points_stream(
-    spark: SparkSession, source: str, edges: DataFrame, match_table: str, checkpoint: str, tolerance: float = 0.0005
+    spark: SparkSession,
+    source: str,
+    edges: DataFrame,
+    match_table: str,
+    checkpoint: str,
+    tolerance: float = 0.0005,
+    horizon_hours: float | None = None,
 ) -> StreamingQuery:
     """Match fixes to road rows as they arrive, keeping a table of matches.
 
@@ -164,7 +211,7 @@ def match_points_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, _ = _split_batch(batch)
-        probes = _new_only(spark, _first_copies(valid), match_table, batch_id)
+        probes = _new_only(spark, _first_copies(valid), valid, match_table, batch_id, horizon_hours)
         probes = probes.select(*KEY, "vehicle_id", "recorded_at", F.col("x").alias("px"), F.col("y").alias("py"))
         best = M.match_probes_to_lines(probes, lines, tolerance)
         _write_batch(best.select(*KEY, "vehicle_id", "recorded_at", "u", "v", "key", "dist"), match_table, batch_id)
@@ -173,7 +220,12 @@ def match_points_stream(
 
 
 def zone_hour_contributions_stream(
-    spark: SparkSession, source: str, zones: DataFrame, contributions_table: str, checkpoint: str
+    spark: SparkSession,
+    source: str,
+    zones: DataFrame,
+    contributions_table: str,
+    checkpoint: str,
+    horizon_hours: float | None = None,
 ) -> StreamingQuery:
     """Record, as fixes arrive, each new fix's (zone, UTC hour) contribution.
 
@@ -186,7 +238,7 @@ def zone_hour_contributions_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, _ = _split_batch(batch)
-        probes = _new_only(spark, _first_copies(valid), contributions_table, batch_id)
+        probes = _new_only(spark, _first_copies(valid), valid, contributions_table, batch_id, horizon_hours)
         probes = probes.select(*KEY, "vehicle_id", "recorded_at", F.col("x").alias("px"), F.col("y").alias("py"))
         covered = Z.points_covered_by_zone_side(probes, zone_side)
         rows = covered.select(

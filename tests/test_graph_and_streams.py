@@ -275,3 +275,27 @@ def test_critical_nodes_match_removal(spark, folder):
             want[node] = parts
     got = {r.node_id: r.split_into for r in jobs.critical_nodes(spark, table_dir(folder)).collect()}
     assert got == want
+
+
+def test_stream_ingest_with_horizon_over_several_batches(spark):
+    # The fixes are split into four files by arrival order so the stream runs four batches.
+    import pyarrow.parquet as pq
+
+    raw = pq.read_table(os.path.join(table_dir("odd"), "gps_points.parquet")).sort_by("received_at")
+    scratch = tempfile.mkdtemp(prefix="ingest-parts-")
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    n = raw.num_rows
+    bounds = [0, n // 4, n // 2, 3 * n // 4, n]
+    for i in range(4):
+        path = os.path.join(source, f"part-{i}.parquet")
+        pq.write_table(raw.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    want = _expected_clean("odd")
+    for horizon in (None, 24.0):
+        out = tempfile.mkdtemp(prefix="ingest-out-")
+        clean = os.path.join(out, "clean")
+        gps.ingest_points(spark, source, clean, os.path.join(out, "q"), os.path.join(out, "ck"), horizon_hours=horizon)
+        got = gps.read_table(spark, clean, gps.CLEAN_COLUMNS).toPandas()
+        assert len(got) == len(want), horizon
+        assert spark.read.parquet(clean).select("batch_id").distinct().count() == 4
