@@ -55,11 +55,11 @@ def component_labels(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct()
     )
     for _ in range(max_rounds):
-        nxt = _cut(_small_star(_large_star(pairs)))
-        changed = nxt.exceptAll(pairs).limit(1).count() + pairs.exceptAll(nxt).limit(1).count()
-        pairs = nxt
-        if changed == 0:
+        # Pairs are kept as (larger, smaller). Once no node is both a leaf (a) and a centre (b), every
+        # component is a star around its least id and the labels are final.
+        if pairs.select("a").intersect(pairs.select(F.col("b").alias("a"))).isEmpty():
             break
+        pairs = _cut(_small_star(_large_star(pairs)))
     else:
         raise RuntimeError("connected components did not converge")
     # A converged star links every node to its component's least id.
