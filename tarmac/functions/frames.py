@@ -30,3 +30,13 @@ def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def explode_cells(cells: Column) -> Column:
     """One row per cell of a cell array, without an inferred filter recomputing the array."""
     return F.explode_outer(cells)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import geometry as G
 from tarmac.functions import grid
 from tarmac.functions import sql_fragments as _sql
-from tarmac.functions.frames import with_columns_once
+from tarmac.functions.frames import utc_day, with_columns_once
 from tarmac.operators import spatial_join as SJ
 from tarmac.sources.tables import NODE_COLUMNS, gps_probes, number, parsed_edges, parsed_nodes
 
@@ -185,7 +185,7 @@ def zone_daily_fix_counts(points: DataFrame, zones: DataFrame, relative_sd: floa
     """
     probes = gps_probes(points).select("ping_id", "vehicle_id", "recorded_at", "px", "py")
     pairs = points_covered_by_zones(probes, zones)
-    daily = pairs.groupBy("zone_id", F.to_date("recorded_at").alias("day")).agg(
+    daily = pairs.groupBy("zone_id", utc_day(F.col("recorded_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("fixes"),
         F.approx_count_distinct("vehicle_id", relative_sd).alias("approx_vehicles"),
     )

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tarmac.functions import wkt as W
-from tarmac.functions.frames import with_columns_once
+from tarmac.functions.frames import utc_hour_start, with_columns_once
 from tarmac.operators import matching as M
 from tarmac.operators import zones as Z
 from tarmac.sources.tables import GPS_POINTS
@@ -242,7 +242,7 @@ def zone_hour_contributions_stream(
         probes = probes.select(*KEY, "vehicle_id", "recorded_at", F.col("x").alias("px"), F.col("y").alias("py"))
         covered = Z.points_covered_by_zone_side(probes, zone_side)
         rows = covered.select(
-            *KEY, "zone_id", "vehicle_id", F.date_trunc("hour", "recorded_at").alias("window_start")
+            *KEY, "zone_id", "vehicle_id", utc_hour_start(F.col("recorded_at")).alias("window_start")
         )
         _write_batch(rows, contributions_table, batch_id)
 
