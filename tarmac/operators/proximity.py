@@ -247,3 +247,12 @@ DETECT_ENTRY_EXIT_NODES_SQL = f"""{_ON_LINE_PAIRS_SQL}
 SELECT DISTINCT n.node_id, n.y, n.x, n.street_count, n.highway, n.junction, n.ref, n.g_trim AS geometry
 FROM on_line JOIN nodes_rn n USING (nrow)
 WHERE NOT (n.px > 33.4 AND n.px < 33.6 AND n.py > 38.9 AND n.py < 39.1)"""
+
+ESTIMATE_NODE_TO_NODE_TRAVEL_SQL = f"""{_pairs_sql(0.0005)},
+near AS (SELECT p.erow, n.x, n.y, n.px, n.py FROM pairs p JOIN nodes_rn n USING (nrow) WHERE p.dist <= 0.0005)
+SELECT a.x AS node1_x, a.y AS node1_y, b.x AS node2_x, b.y AS node2_y,
+       min(e.length) AS shortest_distance, min(e.weight_time) AS estimated_time
+FROM near a JOIN near b ON a.erow = b.erow JOIN edges_rn e ON e.erow = a.erow
+WHERE sqrt((a.px - b.px) * (a.px - b.px) + (a.py - b.py) * (a.py - b.py)) < 0.002
+  AND a.x <> b.x AND a.y <> b.y
+GROUP BY a.x, a.y, b.x, b.y"""

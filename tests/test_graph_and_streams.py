@@ -299,3 +299,65 @@ def test_stream_ingest_with_horizon_over_several_batches(spark):
         got = gps.read_table(spark, clean, gps.CLEAN_COLUMNS).toPandas()
         assert len(got) == len(want), horizon
         assert spark.read.parquet(clean).select("batch_id").distinct().count() == 4
+
+
+def _lines(folder: str):
+    edges = _pandas(folder, "road_edges")
+    out = []
+    for text in edges.geometry:
+        if text is None:
+            continue
+        body = re.match(r"(?is)^LINESTRING\s*\((.*)\)$", text.strip())
+        if not body:
+            continue
+        pts = [p.split() for p in body.group(1).split(",")]
+        if len(pts) < 2 or any(len(p) != 2 for p in pts):
+            continue
+        try:
+            xy = [(float(a), float(b)) for a, b in pts]
+        except ValueError:
+            continue
+        if all(math.isfinite(v) for p in xy for v in p):
+            out.append((text.strip(), xy[0], xy[-1]))
+    return out
+
+
+def test_detect_cycles_matches_brute_force(spark):
+    folder = "odd"
+    lines = _lines(folder)
+    succ: dict[int, list[int]] = {}
+    for i, (ga, _, end) in enumerate(lines):
+        for j, (gb, start, _) in enumerate(lines):
+            if ga != gb and math.hypot(end[0] - start[0], end[1] - start[1]) <= 0.0005:
+                succ.setdefault(i, []).append(j)
+    triples = []
+    for a, bs in succ.items():
+        for b in bs:
+            for c in succ.get(b, []):
+                if lines[c][0] not in (lines[a][0], lines[b][0]) and a in succ.get(c, []):
+                    triples.append((lines[a][0], lines[b][0], lines[c][0]))
+    want = sorted(triples)[:100]
+    got = [tuple(r) for r in jobs.detect_cycles(spark, table_dir(folder)).collect()]
+    assert got == want
+
+
+def test_speed_profiles_are_near_optimal(spark):
+    import numpy as np
+
+    rows = jobs.speed_profile_clustering(spark, table_dir("sf0.001")).toPandas()
+    x = np.sort(rows.speed.to_numpy())
+    n, k = len(x), 5
+    s1 = np.concatenate([[0.0], np.cumsum(x)])
+    s2 = np.concatenate([[0.0], np.cumsum(x * x)])
+
+    def cost(i, j):
+        m = j - i
+        return s2[j] - s2[i] - (s1[j] - s1[i]) ** 2 / m
+
+    best = np.full((k + 1, n + 1), np.inf)
+    best[0, 0] = 0.0
+    for g in range(1, k + 1):
+        for j in range(g, n + 1):
+            best[g, j] = min(best[g - 1, i] + cost(i, j) for i in range(g - 1, j))
+    sse = float(((rows.speed - rows.centroid) ** 2).sum())
+    assert sse <= 1.05 * best[k, n] + 1e-9
