@@ -7,6 +7,8 @@ those of the usual OGC definitions of covers and intersects.
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -147,3 +149,60 @@ def test_buffer_polygon_closes(spark):
     df = spark.createDataFrame([(text,)], "g string")
     assert df.select(W.wkt_reason("g", "polygon")).first()[0] == "valid"
     assert df.select(F.size(F.element_at(W.polygon_rings("g"), 1))).first()[0] == 33
+
+
+def _clip_python(pts, box):
+    x0, y0, x1, y1 = box
+    pieces, open_ = [], False
+    for (ax, ay), (bx, by) in zip(pts, pts[1:]):
+        dx, dy = bx - ax, by - ay
+        t0, t1, out = 0.0, 1.0, False
+        for p, q in ((-dx, ax - x0), (dx, x1 - ax), (-dy, ay - y0), (dy, y1 - ay)):
+            if p == 0:
+                out = out or q < 0
+            elif p < 0:
+                t0 = max(t0, q / p)
+            else:
+                t1 = min(t1, q / p)
+        if out or t0 > t1:
+            open_ = False
+            continue
+        p0 = (ax, ay) if t0 == 0 else (ax + t0 * dx, ay + t0 * dy)
+        p1 = (bx, by) if t1 == 1 else (ax + t1 * dx, ay + t1 * dy)
+        if open_ and t0 == 0:
+            pieces[-1].append(p1)
+        else:
+            pieces.append([p0, p1])
+        open_ = t1 == 1
+    lengths = [sum(math.hypot(b[0] - a[0], b[1] - a[1]) for a, b in zip(p, p[1:])) for p in pieces]
+    return [(p, ln) for p, ln in zip(pieces, lengths) if ln > 0]
+
+
+def test_clip_cut_matches_python_on_real_lines(spark):
+    import re
+
+    from conftest import table_dir
+    from tarmac.operators.edges import clip_edges_cut_to_bbox
+    from tarmac.sources.tables import read_table
+
+    box = (33.495, 38.995, 33.505, 39.005)
+    edges = read_table(spark, table_dir("sf0.01"), "road_edges")
+    got = {(r.u, r.v, r.key, r.piece): (r.vertex_count, r.piece_length)
+           for r in clip_edges_cut_to_bbox(edges, *box).collect()}
+    want = {}
+    for r in edges.select("u", "v", "key", "geometry").dropDuplicates(["u", "v", "key"]).collect():
+        m = re.match(r"(?is)^LINESTRING\s*\((.*)\)$", (r.geometry or "").strip())
+        if not m:
+            continue
+        try:
+            pts = [tuple(float(c) for c in p.split()) for p in m.group(1).split(",")]
+        except ValueError:
+            continue
+        if len(pts) < 2 or any(len(p) != 2 for p in pts):
+            continue
+        for i, (piece, ln) in enumerate(_clip_python(pts, box), start=1):
+            want[(r.u, r.v, r.key, i)] = (len(piece), ln)
+    assert set(got) == set(want) and len(want) > 50
+    for k, (n, ln) in want.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(ln, rel=1e-12, abs=1e-15)
