@@ -20,7 +20,6 @@ import itertools
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEGMENT_TYPE = "struct<ax: double, ay: double, bx: double, by: double, dx: double, dy: double, l2: double>"
 INF = "CAST('Infinity' AS DOUBLE)"
 
 _names = itertools.count()
@@ -34,24 +33,6 @@ def fresh(prefix: str) -> str:
 # ---- SQL text builders -----------------------------------------------------------------
 
 
-def point_distance_sql(ax: str, ay: str, bx: str, by: str) -> str:
-    return f"sqrt(({ax} - {bx}) * ({ax} - {bx}) + ({ay} - {by}) * ({ay} - {by}))"
-
-
-def make_segment_sql(ax: str, ay: str, bx: str, by: str) -> str:
-    """Segment struct with ordered endpoints, direction and squared length."""
-    swap = f"({ax} > {bx} OR ({ax} = {bx} AND {ay} > {by}))"
-    sax = f"IF({swap}, {bx}, {ax})"
-    say = f"IF({swap}, {by}, {ay})"
-    sbx = f"IF({swap}, {ax}, {bx})"
-    sby = f"IF({swap}, {ay}, {by})"
-    return (
-        f"named_struct('ax', {sax}, 'ay', {say}, 'bx', {sbx}, 'by', {sby}, "
-        f"'dx', ({sbx}) - ({sax}), 'dy', ({sby}) - ({say}), "
-        f"'l2', (({sbx}) - ({sax})) * (({sbx}) - ({sax})) + (({sby}) - ({say})) * (({sby}) - ({say})))"
-    )
-
-
 def segments_sql(verts: str) -> str:
     """Array of the consecutive segments of a vertex array, each built with its endpoints ordered once."""
     i, o = fresh("i"), fresh("o")
@@ -217,6 +198,36 @@ def piece_midpoints_sql(s: str, ring_segs: str) -> str:
     return f"flatten(transform(array({params}), {p} -> {mids}))"
 
 
+def covered_length_sql(segs: str, ring_segs: str) -> str:
+    """Planar length of the part of a line inside the closed polygon (border included).
+
+    Each segment is cut at its meetings with the rings, as in ``piece_midpoints_sql``;
+    a piece counts in full when its midpoint is covered.
+    """
+    s, t, p, k = fresh("s"), fresh("t"), fresh("p"), fresh("k")
+
+    def proj(x: str, y: str) -> str:
+        return f"IF({s}.l2 = 0, 0D, (({x} - {s}.ax) * {s}.dx + ({y} - {s}.ay) * {s}.dy) / {s}.l2)"
+
+    denom = f"({s}.dx * {t}.dy - {s}.dy * {t}.dx)"
+    u = f"((({t}.ax - {s}.ax) * {t}.dy - ({t}.ay - {s}.ay) * {t}.dx) / {denom})"
+    none = "CAST(array() AS array<double>)"
+    crossing = f"IF({denom} != 0 AND {segments_intersect_sql(s, t)}, array(greatest(0D, least(1D, {u}))), {none})"
+    on_a = f"IF({point_on_segment_sql(f'{t}.ax', f'{t}.ay', s)}, array({proj(f'{t}.ax', f'{t}.ay')}), {none})"
+    on_b = f"IF({point_on_segment_sql(f'{t}.bx', f'{t}.by', s)}, array({proj(f'{t}.bx', f'{t}.by')}), {none})"
+    cuts = f"flatten(transform({ring_segs}, {t} -> concat({crossing}, {on_a}, {on_b})))"
+    params = f"array_sort(array_distinct(concat(array(0D, 1D), {cuts})))"
+    mid = f"(({p}[{k} - 1] + {p}[{k}]) / 2)"
+    mx, my = f"({s}.ax + {mid} * {s}.dx)", f"({s}.ay + {mid} * {s}.dy)"
+    piece = f"IF({covers_point_sql(mx, my, ring_segs)}, ({p}[{k}] - {p}[{k} - 1]) * sqrt({s}.l2), 0D)"
+    per_seg = (
+        f"element_at(transform(array({params}), {p} -> "
+        f"aggregate(sequence(1, size({p}) - 1), 0D, (acc_{k}, {k}) -> acc_{k} + {piece})), 1)"
+    )
+    acc = fresh("acc")
+    return f"aggregate({segs}, 0D, ({acc}, {s}) -> {acc} + {per_seg})"
+
+
 def covers_line_sql(verts: str, segs: str, ring_segs: str) -> str:
     """The closed polygon covers every point of the line (vertices and every piece)."""
     v, s, m = fresh("v"), fresh("s"), fresh("m")
@@ -261,11 +272,6 @@ def boundary_pieces_sql(segs: str, ring_segs: str) -> str:
     return f"flatten(transform({segs}, {s} -> transform({piece_midpoints_sql(s, ring_segs)}, {m} -> {state})))"
 
 
-def line_length_sql(segs: str) -> str:
-    acc, s = fresh("acc"), fresh("s")
-    return f"aggregate({segs}, 0D, ({acc}, {s}) -> {acc} + sqrt({s}.l2))"
-
-
 # ---- Column wrappers ---------------------------------------------------------------------
 
 
@@ -336,5 +342,5 @@ def segments_cross_properly(s: str, t: str) -> Column:
     return F.expr(segments_cross_properly_sql(s, t))
 
 
-def line_length(segs: str) -> Column:
-    return F.expr(line_length_sql(segs))
+def covered_length(segs: str, ring_segs: str) -> Column:
+    return F.expr(covered_length_sql(segs, ring_segs))

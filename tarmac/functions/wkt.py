@@ -40,7 +40,6 @@ COLLECTION_RE = r"(?is)^GEOMETRYCOLLECTION\s*\(.*\)$"
 # A 3-D or measured point/line/polygon: well-formed WKT, but not a 2-D kind we support.
 DIMENSIONED_RE = r"(?is)^(POINT|LINESTRING|POLYGON)\s+(Z|M|ZM)\s*\(.*\)$"
 
-VERTEX_TYPE = "struct<x: double, y: double>"
 GEOM_TYPE = (
     "struct<kind: string, rings: array<array<struct<x: double, y: double>>>, "
     "xmin: double, ymin: double, xmax: double, ymax: double>"

@@ -158,6 +158,22 @@ def zone_road_length_by_class(edges: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_road_length_clipped(edges: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone and road class: rows meeting the zone and the planar length of road inside it.
+
+    Unlike ``zone_road_length_by_class``, which counts each meeting row's whole
+    ``length``, lines are cut at the zone's border and only the parts inside
+    (border included, holes excluded) are measured, in the units of the
+    coordinates.
+    """
+    cands = _edge_zone_candidates(edges, zones, extra=("highway",))
+    measured = with_columns_once(cands, {"inside": G.covered_length("segs", "z_rsegs")})
+    hits = measured.filter(G.line_intersects_polygon("verts", "segs", "z_rsegs"))
+    return hits.groupBy("zone_id", "highway").agg(
+        F.count(F.lit(1)).alias("num_segments"), F.sum("inside").alias("inside_length")
+    )
+
+
 def zone_node_profile(nodes: DataFrame, zones: DataFrame) -> DataFrame:
     """Per simple zone (even one covering nothing): covered node rows, dead ends and major junctions."""
     points = parsed_nodes(nodes).select("px", "py", number(F.col("street_count")).alias("sc"))

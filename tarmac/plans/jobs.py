@@ -363,6 +363,11 @@ def zone_road_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.zone_road_length_by_class(_edges(spark, data_dir), _zones(spark, data_dir))
 
 
+def zone_road_length_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road length inside each zone per class, with lines cut at zone borders."""
+    return Z.zone_road_length_clipped(_edges(spark, data_dir), _zones(spark, data_dir))
+
+
 def zone_node_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.zone_node_profile(_nodes(spark, data_dir), _zones(spark, data_dir))
 

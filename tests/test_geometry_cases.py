@@ -206,3 +206,21 @@ def test_clip_cut_matches_python_on_real_lines(spark):
     for k, (n, ln) in want.items():
         assert got[k][0] == n
         assert got[k][1] == pytest.approx(ln, rel=1e-12, abs=1e-15)
+
+
+def test_clipped_zone_length(spark):
+    zones = _zones(spark, {1: B, 2: H, 3: U})
+    edges = _edges(
+        spark,
+        {
+            1: "LINESTRING (-1 2, 5 2)",  # crosses B: 4 inside; crosses H's hole: 2 inside; U: along notch floor
+            2: "LINESTRING (0 0, 0 4)",  # on the border of all three
+            3: "LINESTRING (1 3, 5 3)",  # in U leaves through the notch: 1 inside
+        },
+    )
+    from tarmac.operators import zones as Zm
+
+    got = {(r.zone_id, r.num_segments): round(r.inside_length, 12) for r in Zm.zone_road_length_clipped(edges, zones).collect()}
+    # Zone 1 (B): 4 + 4 + 3. Zone 2 (H, hole 1..3): 2 + 4 + 3, since line 3 runs along the hole's top
+    # border (which H includes) from 1 to 3 and inside H from 3 to 4. Zone 3 (U): 5 + 4 + (1..2 and 4..5) 2.
+    assert got == {(1, 3): 11.0, (2, 3): 9.0, (3, 3): 11.0}
