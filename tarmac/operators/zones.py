@@ -335,3 +335,84 @@ SELECT h.zone_id, e.u, e.v, e.key, e.g_trim AS geometry FROM hits h JOIN edges_r
 ZONE_ROAD_LENGTH_BY_CLASS_SQL = f"""{_LINES_MEETING_ZONES}
 SELECT h.zone_id, e.highway, count(*) AS num_segments, sum(e.length) AS total_length
 FROM hits h JOIN edges_rn e USING (erow) GROUP BY h.zone_id, e.highway"""
+
+
+def _piece_states_sql() -> str:
+    """CTEs ``piece_state`` (per edge row, zone and piece: on border, inside) and ``vertex_state``
+    (per edge row, zone and vertex), for edge rows whose box meets a simple zone's box."""
+    cross_t = (
+        "CASE WHEN (l.s1.x - l.s0.x) * (z.s1.y - z.s0.y) - (l.s1.y - l.s0.y) * (z.s1.x - z.s0.x) <> 0 AND "
+        f"{_sql.segments_intersect('l.s0', 'l.s1', 'z.s0', 'z.s1')} THEN greatest(0.0, least(1.0, "
+        "((z.s0.x - l.s0.x) * (z.s1.y - z.s0.y) - (z.s0.y - l.s0.y) * (z.s1.x - z.s0.x)) / "
+        "((l.s1.x - l.s0.x) * (z.s1.y - z.s0.y) - (l.s1.y - l.s0.y) * (z.s1.x - z.s0.x)))) END"
+    )
+
+    def proj(p: str) -> str:
+        l2 = "((l.s1.x - l.s0.x) * (l.s1.x - l.s0.x) + (l.s1.y - l.s0.y) * (l.s1.y - l.s0.y))"
+        return (
+            f"CASE WHEN {_sql.on_segment(p, 'l.s0', 'l.s1')} THEN "
+            f"CASE WHEN {l2} = 0 THEN 0.0 ELSE (({p}.x - l.s0.x) * (l.s1.x - l.s0.x) + ({p}.y - l.s0.y) * (l.s1.y - l.s0.y)) / {l2} END END"
+        )
+
+    def state(px: str, py: str) -> str:
+        p = f"{{'x': {px}, 'y': {py}}}"
+        crosses = (
+            f"((s.s0.y > {py}) <> (s.s1.y > {py}) AND {px} < s.s0.x + ({py} - s.s0.y) * (s.s1.x - s.s0.x) / (s.s1.y - s.s0.y))"
+        )
+        return f"bool_or({_sql.on_segment(p, 's.s0', 's.s1')}) AS border, sum(CASE WHEN {crosses} THEN 1 ELSE 0 END) % 2 = 1 AS odd"
+
+    return f"""pairs_lz AS (
+    SELECT e.erow, z.zone_id FROM edges_rn e JOIN zones_simple z
+      ON e.exmin <= z.zxmax AND z.zxmin <= e.exmax AND e.eymin <= z.zymax AND z.zymin <= e.eymax
+),
+lsegs AS (SELECT p.erow, p.zone_id, s.i, s.s0, s.s1 FROM pairs_lz p JOIN segs s USING (erow)),
+cut_raw AS (
+    SELECT l.erow, l.zone_id, l.i, unnest([{cross_t}, {proj('z.s0')}, {proj('z.s1')}]) AS t
+    FROM lsegs l JOIN zsegs z ON z.zone_id = l.zone_id
+    UNION ALL SELECT erow, zone_id, i, 0.0 FROM lsegs
+    UNION ALL SELECT erow, zone_id, i, 1.0 FROM lsegs
+),
+cuts AS (SELECT DISTINCT erow, zone_id, i, t FROM cut_raw WHERE t IS NOT NULL),
+ordered AS (SELECT *, lag(t) OVER (PARTITION BY erow, zone_id, i ORDER BY t) AS t0 FROM cuts),
+mids AS (
+    SELECT o.erow, o.zone_id, o.i, o.t,
+           l.s0.x + (o.t0 + o.t) / 2 * (l.s1.x - l.s0.x) AS mx, l.s0.y + (o.t0 + o.t) / 2 * (l.s1.y - l.s0.y) AS my
+    FROM ordered o JOIN lsegs l USING (erow, zone_id, i) WHERE o.t0 IS NOT NULL
+),
+piece_state AS (
+    SELECT m.erow, m.zone_id, m.i, m.t, {state('m.mx', 'm.my')}
+    FROM mids m JOIN zsegs s ON s.zone_id = m.zone_id GROUP BY m.erow, m.zone_id, m.i, m.t
+),
+lverts AS (
+    SELECT p.erow, p.zone_id, k, e.pts[k] AS v
+    FROM pairs_lz p JOIN (SELECT erow, pts, unnest(range(1, len(pts) + 1)) AS k FROM edges_rn) e USING (erow)
+),
+vertex_state AS (
+    SELECT q.erow, q.zone_id, q.k, {state('q.v.x', 'q.v.y')}
+    FROM lverts q JOIN zsegs s ON s.zone_id = q.zone_id GROUP BY q.erow, q.zone_id, q.k
+)"""
+
+
+_PIECES = f"WITH {_sql.EDGES_CTE}, {_sql.SEGMENTS_CTE}, {_sql.zones_cte()}, {_piece_states_sql()}"
+
+LINE_INTERSECTS_POLYGON_JOIN_SQL = f"""{_PIECES},
+covered AS (
+    SELECT erow, zone_id FROM (
+        SELECT erow, zone_id, border OR odd AS c FROM piece_state
+        UNION ALL SELECT erow, zone_id, border OR odd FROM vertex_state
+    ) GROUP BY erow, zone_id HAVING bool_and(c)
+)
+SELECT c.zone_id, e.u, e.v, e.key, e.g_trim AS geometry FROM covered c JOIN edges_rn e USING (erow)"""
+
+LINES_TOUCHING_ZONE_BOUNDARY_SQL = f"""{_PIECES},
+meets AS (
+    SELECT DISTINCT l.erow, l.zone_id FROM lsegs l JOIN zsegs z ON z.zone_id = l.zone_id
+    WHERE {_sql.segments_intersect('l.s0', 'l.s1', 'z.s0', 'z.s1')}
+),
+inside AS (
+    SELECT erow, zone_id FROM piece_state WHERE NOT border AND odd
+    UNION SELECT erow, zone_id FROM vertex_state WHERE NOT border AND odd
+)
+SELECT m.zone_id, e.u, e.v, e.key, e.g_trim AS geometry
+FROM meets m JOIN edges_rn e USING (erow)
+WHERE (m.erow, m.zone_id) NOT IN (SELECT (erow, zone_id) FROM inside)"""
