@@ -416,3 +416,65 @@ inside AS (
 SELECT m.zone_id, e.u, e.v, e.key, e.g_trim AS geometry
 FROM meets m JOIN edges_rn e USING (erow)
 WHERE (m.erow, m.zone_id) NOT IN (SELECT (erow, zone_id) FROM inside)"""
+
+
+def _zone_pair_states_sql() -> str:
+    """CTE ``zstate``: per ordered pair of simple zones (a, b) with meeting boxes, whether some piece of
+    a's boundary, cut by b's rings, lies strictly inside b (``a_in``) or strictly outside it (``a_out``)."""
+    cross_t = (
+        "CASE WHEN (l.s1.x - l.s0.x) * (z.s1.y - z.s0.y) - (l.s1.y - l.s0.y) * (z.s1.x - z.s0.x) <> 0 AND "
+        f"{_sql.segments_intersect('l.s0', 'l.s1', 'z.s0', 'z.s1')} THEN greatest(0.0, least(1.0, "
+        "((z.s0.x - l.s0.x) * (z.s1.y - z.s0.y) - (z.s0.y - l.s0.y) * (z.s1.x - z.s0.x)) / "
+        "((l.s1.x - l.s0.x) * (z.s1.y - z.s0.y) - (l.s1.y - l.s0.y) * (z.s1.x - z.s0.x)))) END"
+    )
+    l2 = "((l.s1.x - l.s0.x) * (l.s1.x - l.s0.x) + (l.s1.y - l.s0.y) * (l.s1.y - l.s0.y))"
+
+    def proj(p: str) -> str:
+        return (
+            f"CASE WHEN {_sql.on_segment(p, 'l.s0', 'l.s1')} THEN CASE WHEN {l2} = 0 THEN 0.0 ELSE "
+            f"(({p}.x - l.s0.x) * (l.s1.x - l.s0.x) + ({p}.y - l.s0.y) * (l.s1.y - l.s0.y)) / {l2} END END"
+        )
+
+    p = "{'x': m.mx, 'y': m.my}"
+    crosses = "((s.s0.y > m.my) <> (s.s1.y > m.my) AND m.mx < s.s0.x + (m.my - s.s0.y) * (s.s1.x - s.s0.x) / (s.s1.y - s.s0.y))"
+    return f"""zpairs AS (
+    SELECT a.zone_id AS za, b.zone_id AS zb FROM zones_simple a JOIN zones_simple b
+      ON a.zxmin <= b.zxmax AND b.zxmin <= a.zxmax AND a.zymin <= b.zymax AND b.zymin <= a.zymax
+),
+lsegs AS (SELECT p.za, p.zb, s.r, s.i, s.s0, s.s1 FROM zpairs p JOIN zsegs s ON s.zone_id = p.za),
+cut_raw AS (
+    SELECT l.za, l.zb, l.r, l.i, unnest([{cross_t}, {proj('z.s0')}, {proj('z.s1')}]) AS t
+    FROM lsegs l JOIN zsegs z ON z.zone_id = l.zb
+    UNION ALL SELECT za, zb, r, i, 0.0 FROM lsegs
+    UNION ALL SELECT za, zb, r, i, 1.0 FROM lsegs
+),
+cuts AS (SELECT DISTINCT za, zb, r, i, t FROM cut_raw WHERE t IS NOT NULL),
+ordered AS (SELECT *, lag(t) OVER (PARTITION BY za, zb, r, i ORDER BY t) AS t0 FROM cuts),
+mids AS (
+    SELECT o.za, o.zb, o.r, o.i, o.t,
+           l.s0.x + (o.t0 + o.t) / 2 * (l.s1.x - l.s0.x) AS mx, l.s0.y + (o.t0 + o.t) / 2 * (l.s1.y - l.s0.y) AS my
+    FROM ordered o JOIN lsegs l USING (za, zb, r, i) WHERE o.t0 IS NOT NULL
+),
+piece AS (
+    SELECT m.za, m.zb, bool_or({_sql.on_segment(p, 's.s0', 's.s1')}) AS border,
+           sum(CASE WHEN {crosses} THEN 1 ELSE 0 END) % 2 = 1 AS odd
+    FROM mids m JOIN zsegs s ON s.zone_id = m.zb GROUP BY m.za, m.zb, m.r, m.i, m.t
+),
+zstate AS (
+    SELECT za, zb, bool_or(NOT border AND odd) AS a_in, bool_or(NOT border AND NOT odd) AS a_out
+    FROM piece GROUP BY za, zb
+)"""
+
+
+_ZONE_PAIRS = f"""WITH {_sql.zones_cte()}, {_zone_pair_states_sql()},
+both_ways AS (
+    SELECT s.za, s.zb, s.a_in, s.a_out, t.a_in AS b_in, t.a_out AS b_out
+    FROM zstate s JOIN zstate t ON t.za = s.zb AND t.zb = s.za
+)"""
+
+POLYGON_OVERLAPS_JOIN_SQL = f"""{_ZONE_PAIRS}
+SELECT za AS window_zone_id, zb AS object_zone_id FROM both_ways WHERE NOT b_out AND NOT a_in"""
+
+TRUE_POLYGON_OVERLAPS_SQL = f"""{_ZONE_PAIRS}
+SELECT za AS zone_a, zb AS zone_b FROM both_ways
+WHERE za <> zb AND (a_in OR b_in) AND (a_out OR b_in) AND (b_out OR a_in)"""
