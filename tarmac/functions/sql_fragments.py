@@ -238,3 +238,33 @@ def covered_points_cte(points: str, key: str) -> str:
     GROUP BY q.{key}, z.zone_id
 ),
 covered AS (SELECT {key}, zone_id FROM point_zone WHERE border OR crossings % 2 = 1)"""
+
+
+def polygon_usable(t: str) -> str:
+    """Trimmed text ``t`` is a usable WKT POLYGON: rings of four or more finite vertices that close."""
+    ok, rings, closed = polygon_ok_and_rings(t)
+    closed_t = closed.replace("list_transform(rings,", f"list_transform({rings},")
+    return f"({ok} AND {closed_t})"
+
+
+_EMPTY = r"(?i)^(POINT|LINESTRING|POLYGON|MULTIPOINT|MULTILINESTRING|MULTIPOLYGON|GEOMETRYCOLLECTION)(\s+(Z|M|ZM))?\s+EMPTY$"
+_MULTI = r"(?is)^(MULTIPOINT|MULTILINESTRING|MULTIPOLYGON)\s*\([-+0-9.eE,()\s]*\)$"
+_COLLECTION = r"(?is)^GEOMETRYCOLLECTION\s*\(.*\)$"
+_DIMENSIONED = r"(?is)^(POINT|LINESTRING|POLYGON)\s+(Z|M|ZM)\s*\(.*\)$"
+
+
+def wkt_reason(col: str, expected: str) -> str:
+    """'null', 'valid', 'unsupported' or 'unparsable' for column ``col`` read as the ``expected`` kind."""
+    t = trim(col)
+    kinds = {"point": point_ok(t), "linestring": line_ok(t), "polygon": polygon_usable(t)}
+    others = " OR ".join(v for k, v in kinds.items() if k != expected)
+    special = " OR ".join(f"regexp_matches({t}, '{p}')" for p in (_EMPTY, _MULTI, _COLLECTION, _DIMENSIONED))
+    return (
+        f"CASE WHEN {col} IS NULL THEN 'null' WHEN {kinds[expected]} THEN 'valid' "
+        f"WHEN {others} OR {special} THEN 'unsupported' ELSE 'unparsable' END"
+    )
+
+
+def any_kind_usable(col: str) -> str:
+    t = trim(col)
+    return f"({point_ok(t)} OR {line_ok(t)} OR {polygon_usable(t)})"

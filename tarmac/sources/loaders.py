@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tarmac.functions import sql_fragments as _sql
 from tarmac.functions import wkt as W
 from tarmac.sources.tables import number
 
@@ -171,3 +172,42 @@ def wkt_reason_counts(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(part)
     return out
 
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what the
+# jobs above return, used by the tests as an independent check.
+LOAD_NODES_SQL = f"""WITH {_sql.NODES_CTE}
+SELECT node_id, x, y, TRY_CAST(trim(street_count) AS DOUBLE) AS street_count, highway, junction, ref,
+       g_trim AS geometry FROM nodes_ok"""
+
+LOAD_EDGES_SQL = f"""
+SELECT u, v, key, osmid, highway, name, ref, oneway, maxspeed, TRY_CAST(trim(width) AS DOUBLE) AS width, bridge,
+       tunnel, length, weight_time, geometry, {_sql.line_ok(_sql.trim('geometry'))} AS geometry_valid,
+       CASE WHEN {_sql.line_ok(_sql.trim('geometry'))} THEN CAST(len({_sql.line_body(_sql.trim('geometry'))}) AS INTEGER) END
+         AS vertex_count
+FROM road_edges"""
+
+_ZONE_OK, _ZONE_RINGS, _ = _sql.polygon_ok_and_rings(_sql.trim("geometry"))
+
+PARSE_ZONE_GEOMETRY_SQL = f"""WITH z AS (
+    SELECT zone_id, {_sql.polygon_usable(_sql.trim('geometry'))} AS parsed,
+           CASE WHEN {_ZONE_OK} THEN {_ZONE_RINGS} END AS rings FROM zones
+)
+SELECT zone_id, parsed,
+       CASE WHEN parsed THEN CAST(len(rings) AS INTEGER) END AS ring_count,
+       CASE WHEN parsed THEN CAST(list_sum(list_transform(rings, lambda r: len(r))) AS INTEGER) END AS vertex_count,
+       CASE WHEN parsed THEN list_min(list_transform(rings[1], lambda p: p.x)) END AS xmin,
+       CASE WHEN parsed THEN list_min(list_transform(rings[1], lambda p: p.y)) END AS ymin,
+       CASE WHEN parsed THEN list_max(list_transform(rings[1], lambda p: p.x)) END AS xmax,
+       CASE WHEN parsed THEN list_max(list_transform(rings[1], lambda p: p.y)) END AS ymax
+FROM z"""
+
+VALIDATE_WKT_GEOMETRY_SQL = f"SELECT * FROM road_nodes WHERE {_sql.any_kind_usable('geometry')}"
+
+VALIDATE_EDGE_WKT_SQL = f"SELECT * FROM road_edges WHERE {_sql.any_kind_usable('geometry')}"
+
+WKT_REASON_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, reason, count(*) AS count FROM "
+    f"(SELECT {_sql.wkt_reason(column, kind)} AS reason FROM {name}) GROUP BY reason"
+    for name, (column, kind) in WKT_TABLES.items()
+)
