@@ -259,3 +259,22 @@ def parsed_traces(traces: DataFrame) -> DataFrame:
         }
     )
     return with_columns_once(usable, cols)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export of one table (header line, RFC 4180 quoting) with its declared schema.
+
+    Every column is read as text and cast to its declared type; a value that
+    does not cast becomes NULL instead of failing the job.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "\u0001")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])

@@ -131,3 +131,14 @@ def test_daily_vehicle_estimates_are_close(spark):
     assert all(r.fixes == r.fixes_exact and r.approx_vehicles <= r.fixes for r in joined)
     close = sum(abs(r.approx_vehicles - r.vehicles) <= 0.05 * r.vehicles for r in joined)
     assert close >= 0.95 * len(joined)
+
+
+def test_csv_tables_read_back_with_declared_types(spark):
+    from tarmac.sources.tables import read_csv_table
+
+    edges = read_table(spark, table_dir("odd"), "road_edges")
+    path = _fresh("edges_csv")
+    C.write_csv(edges, path)
+    back = read_csv_table(spark, path, "road_edges")
+    assert back.schema == edges.schema
+    assert back.exceptAll(edges).count() == 0 and edges.exceptAll(back).count() == 0
