@@ -224,3 +224,32 @@ def test_clipped_zone_length(spark):
     # Zone 1 (B): 4 + 4 + 3. Zone 2 (H, hole 1..3): 2 + 4 + 3, since line 3 runs along the hole's top
     # border (which H includes) from 1 to 3 and inside H from 3 to 4. Zone 3 (U): 5 + 4 + (1..2 and 4..5) 2.
     assert got == {(1, 3): 11.0, (2, 3): 9.0, (3, 3): 11.0}
+
+
+def test_two_way_twins_tie_and_lower_ids_win(spark):
+    from tarmac.operators import matching as M
+    from tarmac.sources.tables import GPS_POINTS
+
+    # Made-up street drawn in both directions, plus a farther parallel street and a fix near both.
+    blank = {f.name: None for f in ROAD_EDGES.fields}
+    lines = [
+        (20, 10, "LINESTRING (33.5001 39.0001, 33.5003 39.0004)"),
+        (10, 20, "LINESTRING (33.5003 39.0004, 33.5001 39.0001)"),
+        (5, 6, "LINESTRING (33.5004 39.0001, 33.5006 39.0004)"),
+    ]
+    edges = spark.createDataFrame(
+        [Row(**{**blank, "u": u, "v": v, "key": 0, "oneway": "False", "osmid": "1", "reversed": "False", "geometry": g})
+         for u, v, g in lines],
+        ROAD_EDGES,
+    )
+    import datetime
+
+    t = datetime.datetime(2026, 3, 2, 8, 0, tzinfo=datetime.timezone.utc)
+    fixes = spark.createDataFrame(
+        [(1, 7, 70, t, t, "POINT (33.50021 39.00028)", None, None, None, "gps"),
+         (1, 7, 70, t, t + datetime.timedelta(hours=1), " POINT (33.50021 39.00028) ", None, None, None, "gps")],
+        GPS_POINTS,
+    )
+    got = M.find_road_from_point(fixes, edges).collect()
+    assert len(got) == 1
+    assert (got[0].u, got[0].v) == (10, 20)
