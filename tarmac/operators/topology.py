@@ -163,3 +163,18 @@ SELECT a.g_trim AS road_a, b.g_trim AS road_b, a.oneway AS dir_a, b.oneway AS di
 FROM seg_pairs p JOIN edges_rn a ON a.erow = p.ea JOIN edges_rn b ON b.erow = p.eb
 WHERE p.dist <= 0.0005 AND a.g_trim <> b.g_trim AND a.oneway IS NOT NULL AND b.oneway IS NOT NULL
   AND a.oneway <> b.oneway"""
+
+DETECT_CYCLES_SQL = f"""WITH {_sql.EDGES_CTE},
+e AS (SELECT row_number() OVER () AS id, g_trim, pts[1] AS s, pts[len(pts)] AS t FROM edges_ok),
+succ AS (
+    SELECT a.id AS a, b.id AS b FROM e a JOIN e b
+      ON b.s.x BETWEEN a.t.x - 0.0005 - 1e-9 AND a.t.x + 0.0005 + 1e-9
+     AND b.s.y BETWEEN a.t.y - 0.0005 - 1e-9 AND a.t.y + 0.0005 + 1e-9
+    WHERE sqrt((a.t.x - b.s.x) * (a.t.x - b.s.x) + (a.t.y - b.s.y) * (a.t.y - b.s.y)) <= 0.0005
+      AND a.g_trim <> b.g_trim
+)
+SELECT ea.g_trim AS edge1, eb.g_trim AS edge2, ec.g_trim AS edge3
+FROM succ ab JOIN succ bc ON bc.a = ab.b JOIN succ ca ON ca.a = bc.b AND ca.b = ab.a
+JOIN e ea ON ea.id = ab.a JOIN e eb ON eb.id = ab.b JOIN e ec ON ec.id = bc.b
+WHERE ec.g_trim <> ea.g_trim AND ec.g_trim <> eb.g_trim
+ORDER BY edge1, edge2, edge3 LIMIT 100"""
