@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions import sql_fragments as _sql
 from tarmac.functions import wkt as W
 from tarmac.functions.frames import with_columns_once
 from tarmac.sources.tables import EDGE_COLUMNS
@@ -43,3 +44,14 @@ def cluster_by_location(
     )
     laid.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables as views under their own names): every edge row with the
+# floor cells of its first vertex, NULL when its geometry is unusable.
+CLUSTER_BY_LOCATION_SQL = f"""
+SELECT *,
+       CASE WHEN {_sql.line_ok(_sql.trim('geometry'))}
+            THEN CAST(floor({_sql.line_points(_sql.trim('geometry'))}[1].x / 0.01) AS BIGINT) END AS cell_x,
+       CASE WHEN {_sql.line_ok(_sql.trim('geometry'))}
+            THEN CAST(floor({_sql.line_points(_sql.trim('geometry'))}[1].y / 0.01) AS BIGINT) END AS cell_y
+FROM road_edges"""
