@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, quality
+from tarmac.llm import jaccard, language, quality, vectors
 from tarmac.llm.text import fold
 
 
@@ -32,3 +32,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= quality.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all documents: class, number of links and component of each."""
+    return jaccard.join_similar(_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all embeddings, by cosine."""
+    return vectors.link_vectors(_table(spark, folder, "embeddings"))
