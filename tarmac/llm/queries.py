@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import jaccard, language, quality, vectors
+from tarmac.llm import jaccard, language, lines, quality, repeats, vectors
 from tarmac.llm.text import fold
 
 
@@ -42,3 +42,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all embeddings, by cosine."""
     return vectors.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that an earlier document holds too."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    out = lines.drop_repeated_lines(docs, lines.index_lines(docs))
+    return out.select("doc_id", "n_lines", F.col("n_dropped").cast("long").alias("n_dropped"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the long passages that occur more than once in the corpus."""
+    out = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
