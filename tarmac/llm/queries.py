@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import jaccard, language, lines, quality, repeats, vectors
+from tarmac.llm import coder, jaccard, language, leaks, lines, packing, quality, repeats, vectors
 from tarmac.llm.text import fold
+from tarmac.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +59,22 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the long passages that occur more than once in the corpus."""
     out = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens; the vocabulary is found through ``TOKENIZER_DIR``."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    length = (F.length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as coded token files and read back; the vocabulary is found through ``TOKENIZER_DIR``."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
+    coder.write_token_files(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return coder.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
