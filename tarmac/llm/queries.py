@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import coder, jaccard, language, leaks, lines, packing, quality, repeats, vectors
+from tarmac.llm import coder, jaccard, language, leaks, lines, packing, quality, repeats, suffix_tree, vectors
 from tarmac.llm.text import fold
 from tarmac.session import checkpoint_dir
 
@@ -78,3 +78,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
     coder.write_token_files(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
     return coder.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from four of five folds."""
+    docs = _table(spark, folder, "documents")
+    return suffix_tree.score_texts(docs.select("doc_id", "text", (fold(F.col("doc_id"), 5) == 1).alias("held_out")))
