@@ -33,7 +33,7 @@ DEPTH = 2  # grow_tree compares a context with its suffix, of at most one word
 SHARE = 1e-6
 LEAST_GAIN = 4.0
 DISCOUNT = 0.5
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 1_500_000
 END = np.uint64(0x5851F42D4C957F2D)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -172,7 +172,7 @@ def grow_tree(frequent: pa.Table, words: np.ndarray, counts: np.ndarray, total:
         times[group] = seen
         # Occurrences times divergence: what the listed words gain, less what all others lose.
         gain = np.bincount(group, n * np.log((share + passed[group] * below) / below), len(name))
-        gain += np.maximum(times - listed, 0) * np.log(passed)
+        gain = gain + np.maximum(times - listed, 0) * np.log(passed)
         keep = gain >= LEAST_GAIN
         gram = _join(context, word)
         order = np.argsort(gram)
