@@ -11,20 +11,22 @@ fall back to one document leave the filters, and their lines return.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import mix, stored
+from tarmac.llm.text import SPACE, mix, span_hashes, stored, text_bytes, text_slices
 
 SHORTEST = 10
 SHARDS = 64
 SLOTS = 4
-BLANKS = " \t\n\x0b\x0c\r"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 class CuckooFilter:
@@ -107,18 +109,35 @@ class LineIndex(NamedTuple):
     filters: DataFrame
 
 
-def line_key(line: Column) -> Column:
-    """The line without white space at its ends and with A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), CAPITALS, CAPITALS.lower())
+def line_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 128-bit name of every line's key as two columns, whether it is long enough to count, and each text's first line.
 
-
-def _digest(line: Column) -> Column:
-    """A 128-bit name of a line's key, null for keys that are too short to count."""
-    return F.when(F.char_length(line_key(line)) >= SHORTEST, F.unhex(F.md5(line_key(line).cast("binary"))))
-
-
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    The key is the line without white space at its ends and with A-Z in lower case.
+    """
+    raw, offsets = text_bytes(texts)
+    # One line end after each text makes every line, the last one too, end with one.
+    raw = np.insert(LOWER[raw], offsets[1:], 10)
+    ends = np.flatnonzero(raw == 10)
+    starts = np.append(0, ends[:-1] + 1)
+    solid = np.flatnonzero(~SPACE[raw])
+    first, stop = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    blank = first == stop
+    solid = np.append(solid, 0)
+    begin, end = np.where(blank, starts, solid[first]), np.where(blank, starts, solid[stop - 1] + 1)
+    characters = np.append(0, np.cumsum(raw & 0xC0 != 0x80))
+    names = np.column_stack([span_hashes(raw, begin, end), span_hashes(raw ^ np.uint8(0xA5), begin, end)])
+    return names, characters[end] - characters[begin] >= SHORTEST, np.searchsorted(ends, offsets + np.arange(len(offsets)))
+
+
+def _references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch):
+            names, counts, bounds = line_keys(part.column("text"))
+            owner = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(bounds))
+            at = np.flatnonzero(counts)
+            at = at[np.unique(np.column_stack([owner, names])[at], axis=0, return_index=True)[1]] if len(at) else at
+            keys = pa.Array.from_buffers(pa.binary(16), len(at), [None, pa.py_buffer(names[at].tobytes())]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([keys, part.column("doc_id").take(pa.array(owner[at]))], names=["key", "doc_id"])
 
 
 def _shard(key: Column) -> Column:
@@ -127,8 +146,8 @@ def _shard(key: Column) -> Column:
 
 def line_references(docs: DataFrame) -> DataFrame:
     """Each line key once per document that holds it."""
-    rows = docs.filter("doc_id IS NOT NULL").select("doc_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _digest))).alias("key"))
-    return rows.filter("key IS NOT NULL").select("key", "doc_id")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
+    return rows.mapInArrow(_references, "key binary, doc_id long")
 
 
 def _repeated(references: DataFrame) -> DataFrame:
@@ -213,12 +232,19 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     held = _repeated(index.references.join(suspects, "key", "left_semi")).select("key", "first_doc")
     gone = own.join(held, "key").filter("doc_id <> first_doc").groupBy("doc_id").agg(F.collect_set("key").alias("_gone"))
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    lines = _lines(F.col("text"))
-    stay = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_gone", _digest(x)), F.lit(False)))
-    rows = docs.select(*kept).join(gone, "doc_id", "left").withColumn("_stay", F.when(F.col("_gone").isNull(), lines).otherwise(stay))
-    size = F.size(lines).cast("long")
-    return rows.select(
-        *(F.array_join("_stay", "\n").alias("text") if c == "text" else F.col(c) for c in kept),
-        size.alias("n_lines"),
-        (size - F.size("_stay")).alias("n_dropped"),
-    )
+    new = docs.select(*kept).withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")})
+
+    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                names, _, bounds = line_keys(part.column("text"))
+                out, dropped = [], []
+                for text, keys, first, stop in zip(part.column("text").to_pylist(), part.column("_gone").to_pylist(), bounds[:-1], bounds[1:]):
+                    gone = set(keys or ())
+                    stay = [x for x, name in zip((text or "").split("\n"), names[first:stop]) if name.tobytes() not in gone] if gone else None
+                    out.append(text or "" if stay is None else "\n".join(stay))
+                    dropped.append(0 if stay is None else int(stop - first) - len(stay))
+                columns = [pa.array(out, pa.string()) if c == "text" else part.column(c) for c in kept]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(bounds)), pa.array(dropped, pa.int64())], names=[*kept, "n_lines", "n_dropped"])
+
+    return docs.select(*kept).join(gone, "doc_id", "left").select(*kept, "_gone").mapInArrow(rebuild, new.schema)

@@ -52,7 +52,7 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that an earlier document holds too."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     out = lines.drop_repeated_lines(docs, lines.index_lines(docs))
-    return out.select("doc_id", "n_lines", F.col("n_dropped").cast("long").alias("n_dropped"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,14 @@ them) in a row. Each Python worker remembers the words it has met.
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
+
+# Spark runs a worker per core already.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 from tokenizers import Tokenizer
 
 REMEMBERED = 1_000_000
