@@ -112,6 +112,12 @@ def segments_cross_properly_sql(s: str, t: str) -> str:
     return f"({o1} * {o2} < 0 AND {o3} * {o4} < 0)"
 
 
+def _same_line_sql(s: str, t: str) -> str:
+    """Both ends of one segment lie exactly on the line through the other."""
+    o1, o2, o3, o4 = _orients(s, t)
+    return f"(({o1} = 0 AND {o2} = 0) OR ({o3} = 0 AND {o4} = 0))"
+
+
 def segment_segment_distance_sql(s: str, t: str) -> str:
     d = (
         f"least({point_segment_distance_sql(f'{s}.ax', f'{s}.ay', t)}, "
@@ -168,12 +174,14 @@ def point_polygon_distance_sql(px: str, py: str, ring_segs: str) -> str:
     return f"IF({covers_point_sql(px, py, ring_segs)}, 0D, {point_line_distance_sql(px, py, ring_segs)})"
 
 
-def piece_midpoints_sql(s: str, ring_segs: str) -> str:
-    """Midpoints of the pieces segment ``s`` is cut into where it meets any ring.
+def pieces_sql(s: str, ring_segs: str) -> str:
+    """The pieces segment ``s`` is cut into where it meets any ring: midpoint ``x, y``, length and ``border``.
 
     Cut parameters along ``s`` are its two ends, each crossing with a ring
     segment and each ring vertex lying on ``s`` (which covers touching and the
-    ends of collinear overlaps).
+    ends of collinear overlaps). A piece runs along the border when ``s`` and a
+    ring segment beside it lie on one line. That is decided from the segments'
+    ends: the midpoint is rounded, and often falls just off a slanted border.
     """
     t = fresh("t")
 
@@ -183,49 +191,41 @@ def piece_midpoints_sql(s: str, ring_segs: str) -> str:
     denom = f"({s}.dx * {t}.dy - {s}.dy * {t}.dx)"
     u = f"((({t}.ax - {s}.ax) * {t}.dy - ({t}.ay - {s}.ay) * {t}.dx) / {denom})"
     none = "CAST(array() AS array<double>)"
-    crossing = f"IF({denom} != 0 AND {segments_intersect_sql(s, t)}, array(greatest(0D, least(1D, {u}))), {none})"
+    crossing = f"IF({segments_cross_properly_sql(s, t)}, array(greatest(0D, least(1D, {u}))), {none})"
     on_a = f"IF({point_on_segment_sql(f'{t}.ax', f'{t}.ay', s)}, array({proj(f'{t}.ax', f'{t}.ay')}), {none})"
     on_b = f"IF({point_on_segment_sql(f'{t}.bx', f'{t}.by', s)}, array({proj(f'{t}.bx', f'{t}.by')}), {none})"
     cuts = f"flatten(transform({ring_segs}, {t} -> concat({crossing}, {on_a}, {on_b})))"
     params = f"array_sort(array_distinct(concat(array(0D, 1D), {cuts})))"
-    p, k = fresh("p"), fresh("k")
-    mid = f"({p}[{k} - 1] + {p}[least({k}, size({p}) - 1)]) / 2"
+    p, k, m, r = fresh("p"), fresh("k"), fresh("m"), fresh("r")
+    mid = f"({p}[{k} - 1] + {p}[{k}]) / 2"
     mids = (
-        f"transform(sequence(1, greatest(size({p}) - 1, 1)), {k} -> named_struct("
-        f"'x', {s}.ax + {mid} * {s}.dx, 'y', {s}.ay + {mid} * {s}.dy))"
+        f"transform(sequence(1, size({p}) - 1), {k} -> named_struct("
+        f"'x', {s}.ax + {mid} * {s}.dx, 'y', {s}.ay + {mid} * {s}.dy, 'len', ({p}[{k}] - {p}[{k} - 1]) * sqrt({s}.l2)))"
     )
+    beside = f"({r}.l2 > 0 AND {_within_box(f'{r}.ax', f'{r}.ay', f'{r}.bx', f'{r}.by', f'{m}.x', f'{m}.y')} AND {_same_line_sql(s, r)})"
+    border = f"({on_border_sql(f'{m}.x', f'{m}.y', ring_segs)} OR exists({ring_segs}, {r} -> {beside}))"
+    with_border = f"named_struct('x', {m}.x, 'y', {m}.y, 'len', {m}.len, 'border', {border})"
     # The sorted parameters are bound once through a one-element transform.
-    return f"flatten(transform(array({params}), {p} -> {mids}))"
+    return f"transform(flatten(transform(array({params}), {p} -> {mids})), {m} -> {with_border})"
 
 
 def covered_length_sql(segs: str, ring_segs: str) -> str:
-    """Planar length of the part of a line inside the closed polygon (border included).
+    """Planar length of the part of a line inside the closed polygon (border included)."""
+    acc, s, sub, m = fresh("acc"), fresh("s"), fresh("acc"), fresh("m")
+    piece = f"IF({m}.border OR {odd_crossings_sql(f'{m}.x', f'{m}.y', ring_segs)}, {m}.len, 0D)"
+    per_seg = f"aggregate({pieces_sql(s, ring_segs)}, 0D, ({sub}, {m}) -> {sub} + {piece})"
+    return f"aggregate({segs}, 0D, ({acc}, {s}) -> {acc} + {per_seg})"
 
-    Each segment is cut at its meetings with the rings, as in ``piece_midpoints_sql``;
-    a piece counts in full when its midpoint is covered.
-    """
-    s, t, p, k = fresh("s"), fresh("t"), fresh("p"), fresh("k")
 
-    def proj(x: str, y: str) -> str:
-        return f"IF({s}.l2 = 0, 0D, (({x} - {s}.ax) * {s}.dx + ({y} - {s}.ay) * {s}.dy) / {s}.l2)"
-
-    denom = f"({s}.dx * {t}.dy - {s}.dy * {t}.dx)"
-    u = f"((({t}.ax - {s}.ax) * {t}.dy - ({t}.ay - {s}.ay) * {t}.dx) / {denom})"
-    none = "CAST(array() AS array<double>)"
-    crossing = f"IF({denom} != 0 AND {segments_intersect_sql(s, t)}, array(greatest(0D, least(1D, {u}))), {none})"
-    on_a = f"IF({point_on_segment_sql(f'{t}.ax', f'{t}.ay', s)}, array({proj(f'{t}.ax', f'{t}.ay')}), {none})"
-    on_b = f"IF({point_on_segment_sql(f'{t}.bx', f'{t}.by', s)}, array({proj(f'{t}.bx', f'{t}.by')}), {none})"
-    cuts = f"flatten(transform({ring_segs}, {t} -> concat({crossing}, {on_a}, {on_b})))"
-    params = f"array_sort(array_distinct(concat(array(0D, 1D), {cuts})))"
-    mid = f"(({p}[{k} - 1] + {p}[{k}]) / 2)"
-    mx, my = f"({s}.ax + {mid} * {s}.dx)", f"({s}.ay + {mid} * {s}.dy)"
-    piece = f"IF({covers_point_sql(mx, my, ring_segs)}, ({p}[{k}] - {p}[{k} - 1]) * sqrt({s}.l2), 0D)"
-    per_seg = (
-        f"element_at(transform(array({params}), {p} -> "
-        f"aggregate(sequence(1, size({p}) - 1), 0D, (acc_{k}, {k}) -> acc_{k} + {piece})), 1)"
-    )
-    acc = fresh("acc")
-    return f"aggregate({segs}, 0D, ({acc}, {s}) -> {acc} + {per_seg})"
+def interior_point_sql(ring_segs: str) -> str:
+    """A point strictly inside a polygon: between the two leftmost borders, halfway between its two lowest vertices."""
+    v, y, t, x = fresh("v"), fresh("y"), fresh("t"), fresh("x")
+    ys = f"slice(array_sort(array_distinct(flatten(transform({ring_segs}, {v} -> array({v}.ay, {v}.by))))), 1, 2)"
+    cross = f"filter({ring_segs}, {t} -> ({t}.ay > {y}) != ({t}.by > {y}))"
+    xs = f"array_sort(transform({cross}, {t} -> {t}.ax + ({y} - {t}.ay) * {t}.dx / {t}.dy))"
+    level = f"transform(array({ys}), {v} -> ({v}[0] + {v}[1]) / 2)"
+    point = f"element_at(transform(array({xs}), {x} -> named_struct('x', ({x}[0] + {x}[1]) / 2, 'y', {y})), 1)"
+    return f"element_at(transform({level}, {y} -> {point}), 1)"
 
 
 def covers_line_sql(verts: str, segs: str, ring_segs: str) -> str:
@@ -233,8 +233,8 @@ def covers_line_sql(verts: str, segs: str, ring_segs: str) -> str:
     v, s, m = fresh("v"), fresh("s"), fresh("m")
     vertices_in = f"forall({verts}, {v} -> {covers_point_sql(f'{v}.x', f'{v}.y', ring_segs)})"
     pieces_in = (
-        f"forall({segs}, {s} -> forall({piece_midpoints_sql(s, ring_segs)}, "
-        f"{m} -> {covers_point_sql(f'{m}.x', f'{m}.y', ring_segs)}))"
+        f"forall({segs}, {s} -> forall({pieces_sql(s, ring_segs)}, "
+        f"{m} -> {m}.border OR {odd_crossings_sql(f'{m}.x', f'{m}.y', ring_segs)}))"
     )
     return f"({vertices_in} AND {pieces_in})"
 
@@ -256,8 +256,8 @@ def line_enters_interior_sql(verts: str, segs: str, ring_segs: str) -> str:
     v, s, m = fresh("v"), fresh("s"), fresh("m")
     vertex_inside = f"exists({verts}, {v} -> {strictly_inside_sql(f'{v}.x', f'{v}.y', ring_segs)})"
     piece_inside = (
-        f"exists({segs}, {s} -> exists({piece_midpoints_sql(s, ring_segs)}, "
-        f"{m} -> {strictly_inside_sql(f'{m}.x', f'{m}.y', ring_segs)}))"
+        f"exists({segs}, {s} -> exists({pieces_sql(s, ring_segs)}, "
+        f"{m} -> NOT {m}.border AND {odd_crossings_sql(f'{m}.x', f'{m}.y', ring_segs)}))"
     )
     return f"({vertex_inside} OR {piece_inside})"
 
@@ -266,10 +266,10 @@ def boundary_pieces_sql(segs: str, ring_segs: str) -> str:
     """For each piece of one boundary cut by another polygon's rings: on its border, strictly inside."""
     s, m = fresh("s"), fresh("m")
     state = (
-        f"named_struct('b', {on_border_sql(f'{m}.x', f'{m}.y', ring_segs)}, "
+        f"named_struct('b', {m}.border, "
         f"'i', {odd_crossings_sql(f'{m}.x', f'{m}.y', ring_segs)})"
     )
-    return f"flatten(transform({segs}, {s} -> transform({piece_midpoints_sql(s, ring_segs)}, {m} -> {state})))"
+    return f"flatten(transform({segs}, {s} -> transform({pieces_sql(s, ring_segs)}, {m} -> {state})))"
 
 
 # ---- Column wrappers ---------------------------------------------------------------------
@@ -344,3 +344,11 @@ def segments_cross_properly(s: str, t: str) -> Column:
 
 def covered_length(segs: str, ring_segs: str) -> Column:
     return F.expr(covered_length_sql(segs, ring_segs))
+
+
+def interior_point(ring_segs: str) -> Column:
+    return F.expr(interior_point_sql(ring_segs))
+
+
+def odd_crossings(px: str, py: str, ring_segs: str) -> Column:
+    return F.expr(odd_crossings_sql(px, py, ring_segs))

@@ -288,7 +288,7 @@ def _clip_pieces_sql(min_x: float, min_y: float, max_x: float, max_y: float) ->
     t1 = "least(1D, " + ", ".join(f"IF({p} > 0, {q} / ({p}), 1D)" for p, q in sides) + ")"
     outside = " OR ".join(f"({p} = 0 AND {q} < 0)" for p, q in sides)
     clip = (
-        f"named_struct('keep', NOT ({outside}) AND {t0} <= {t1}, 't0', {t0}, 't1', {t1}, "
+        f"named_struct('keep', NOT ({outside}) AND {t0} < {t1}, 't0', {t0}, 't1', {t1}, "
         f"'p0', IF({t0} = 0, verts[i - 1], named_struct('x', {ax} + {t0} * {dx}, 'y', {ay} + {t0} * {dy})), "
         f"'p1', IF({t1} = 1, verts[i], named_struct('x', {ax} + {t1} * {dx}, 'y', {ay} + {t1} * {dy})))"
     )

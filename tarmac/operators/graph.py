@@ -188,19 +188,42 @@ def route_travel_times(edges: DataFrame, routes: DataFrame) -> DataFrame:
     return routes.join(found, ["from_node", "to_node"], "left")
 
 
+def subtree_sizes(parents: DataFrame) -> DataFrame:
+    """(src, node, size) for trees given as (src, node, parent), a NULL parent at the top; ``size`` counts the node itself.
+
+    Every round doubles the depth below a node that its count covers: it adds
+    the counts of the nodes exactly as far down as the count reaches so far.
+    """
+    state = _cut(parents.select("src", "node", F.col("parent").alias("jump"), F.lit(1).cast("long").alias("size")))
+    while not state.filter(F.col("jump").isNotNull()).isEmpty():
+        below = state.filter(F.col("jump").isNotNull()).groupBy("src", F.col("jump").alias("node")).agg(F.sum("size").alias("more"))
+        ahead = state.select("src", F.col("node").alias("jump"), F.col("jump").alias("next"))
+        state = _cut(
+            state.join(below, ["src", "node"], "left")
+            .join(ahead, ["src", "jump"], "left")
+            .select("src", "node", F.col("next").alias("jump"), (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"))
+        )
+    return state.select("src", "node", "size")
+
+
+# Seconds added per arc, so that of routes taking equally long the one with fewer arcs is shortest. It also
+# makes every step of a route cost something: streets without travel time could lead a route in circles.
+PER_ARC = 1e-6
+
+
 def approx_betweenness_centrality(edges: DataFrame, samples: int = 16, seed: int = 7) -> DataFrame:
     """Estimated betweenness of every node over least travel-time paths, from sampled sources.
 
     ``samples`` source nodes are picked by a seeded hash of their id. One
     multi-source least-cost search gives every node's cost from each source;
     each reached node then keeps one predecessor on a least-cost path (the
-    smallest id among arcs that are tight, ties within a relative 1e-9), which
-    forms one shortest-path tree per source. Each node's path to its tree root
-    is built by pointer doubling (a logarithmic number of rounds), and a node's
-    score is the number of (source, target) paths it lies strictly inside,
-    scaled by (nodes / samples) as in sampled Brandes estimation.
+    smallest id among those nearer to the source whose arc is tight), which
+    forms one shortest-path tree per source. A node lies strictly inside the
+    paths to all nodes below it in the tree, so its score is the summed size of
+    its subtrees without itself, scaled by (nodes / samples) as in sampled
+    Brandes estimation.
     """
-    arcs = travel_arcs(edges)
+    arcs = travel_arcs(edges).withColumn("w", F.col("w") + PER_ARC)
     nodes = arcs.select(F.col("u").alias("node")).unionByName(arcs.select(F.col("v").alias("node"))).distinct()
     n_nodes = nodes.count()
     sources = nodes.orderBy(F.xxhash64(F.col("node"), F.lit(seed)), "node").limit(samples).select(
@@ -210,32 +233,12 @@ def approx_betweenness_centrality(edges: DataFrame, samples: int = 16, seed: int
     tight = (
         arcs.join(dist.select("src", F.col("node").alias("u"), F.col("d").alias("du")), "u")
         .join(dist.select("src", F.col("node").alias("v"), F.col("d").alias("dv")), ["src", "v"])
-        .filter(F.col("v") != F.col("src"))
+        .filter((F.col("v") != F.col("src")) & (F.col("du") < F.col("dv")))
         .filter(F.abs(F.col("du") + F.col("w") - F.col("dv")) <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.col("dv")))
     )
     pred = tight.groupBy("src", "v").agg(F.min("u").alias("up"))
-    # path: ancestors strictly between the node and the root, nearest first; jump: where the path ends.
-    state = _cut(
-        pred.select(
-            "src",
-            F.col("v").alias("node"),
-            F.when(F.col("up") == F.col("src"), F.array().cast("array<bigint>")).otherwise(F.array("up")).alias("path"),
-            F.col("up").alias("jump"),
-        )
-    )
-    while not state.filter(F.col("jump") != F.col("src")).isEmpty():
-        ahead = state.select(
-            "src", F.col("node").alias("jump"), F.col("path").alias("path2"), F.col("jump").alias("jump2")
-        )
-        state = _cut(
-            state.join(ahead, ["src", "jump"], "left").select(
-                "src",
-                "node",
-                F.when(F.col("jump2").isNull(), F.col("path")).otherwise(F.concat("path", "path2")).alias("path"),
-                F.coalesce("jump2", "jump").alias("jump"),
-            )
-        )
-    inner = state.select(F.explode("path").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("hits"))
+    tree = pred.select("src", F.col("v").alias("node"), F.when(F.col("up") != F.col("src"), F.col("up")).alias("parent"))
+    inner = subtree_sizes(tree).groupBy("node").agg(F.sum(F.col("size") - 1).alias("hits"))
     k = max(1, min(samples, n_nodes))
     scale = F.lit(float(n_nodes) / k)
     return nodes.join(inner, "node", "left").select(

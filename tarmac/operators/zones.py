@@ -30,9 +30,11 @@ def simple_zone_ids(parsed: DataFrame, cell_size: float = 0.01) -> DataFrame:
     Ring segments are exploded and self-joined per zone on grid cells, so only
     segments that are close are compared; a zone with many vertices never
     compares all its segment pairs. Adjacent segments of one ring share an
-    endpoint by construction and are not counted as crossing.
+    endpoint by construction and are not counted as crossing; a vertex given
+    twice adds no segment. Two rings also cross when one has parts on both sides
+    of the other, which they can do at vertices alone.
     """
-    per_ring = F.expr(f"transform(rings, (r, i) -> named_struct('ring', i, 's', {G.segments_sql('r')}))")
+    per_ring = F.expr(f"transform(rings, (r, i) -> named_struct('ring', i, 's', filter({G.segments_sql('r')}, s -> s.l2 > 0)))")
     segs = parsed.select("zone_id", F.posexplode(per_ring).alias("_ri", "ring_segs")).select(
         "zone_id",
         F.col("ring_segs.ring").alias("ring"),
@@ -60,7 +62,12 @@ def simple_zone_ids(parsed: DataFrame, cell_size: float = 0.01) -> DataFrame:
     bad_same = same_ring & ~adjacent & G.segments_intersect("seg", "o_seg")
     bad_other = ~same_ring & G.segments_cross_properly("seg", "o_seg")
     bad = pairs.filter(later & (bad_same | bad_other)).select("zone_id").distinct()
-    return parsed.select("zone_id").join(bad, "zone_id", "left_anti")
+    states = G.boundary_pieces_sql("a.s", "b.s")
+    sides = f"exists(array({states}), st -> exists(st, q -> NOT q.b AND q.i) AND exists(st, q -> NOT q.b AND NOT q.i))"
+    both_sides = F.expr(f"exists(_rings, a -> exists(_rings, b -> a.ring != b.ring AND {sides}))")
+    with_holes = with_columns_once(parsed.filter("size(rings) > 1").select("zone_id", "rings"), {"_rings": per_ring})
+    crossed = with_holes.filter(both_sides).select("zone_id")
+    return parsed.select("zone_id").join(bad.unionByName(crossed), "zone_id", "left_anti")
 
 
 def zone_side(zones: DataFrame) -> DataFrame:
@@ -237,18 +244,29 @@ def _zone_pairs(zones: DataFrame) -> DataFrame:
     )
     a_in, a_out = _pieces_inside_outside("a_states")
     b_in, b_out = _pieces_inside_outside("b_states")
-    return pairs.select("a_zone_id", "b_zone_id", a_in.alias("a_in"), a_out.alias("a_out"), b_in.alias("b_in"), b_out.alias("b_out"))
+    # Where b's boundary only follows a's, b may as well fill a hole of a: a point inside b tells.
+    pairs = with_columns_once(pairs, {"p": G.interior_point("b_rsegs")})
+    return pairs.select(
+        "a_zone_id",
+        "b_zone_id",
+        a_in.alias("a_in"),
+        a_out.alias("a_out"),
+        b_in.alias("b_in"),
+        b_out.alias("b_out"),
+        G.odd_crossings("p.x", "p.y", "a_rsegs").alias("a_holds_b_point"),
+    )
 
 
 def polygon_overlaps_join(zones: DataFrame) -> DataFrame:
     """Ordered (window, object) zone pairs where the window covers the whole object.
 
     No piece of the object's boundary may leave the window, and no piece of the
-    window's boundary (a hole's ring, say) may lie strictly inside the object.
+    window's boundary (a hole's ring, say) may lie strictly inside the object,
+    and the object must not merely fill a hole of the window.
     Every zone covers itself.
     """
     pairs = _zone_pairs(zones)
-    covers = ~F.col("b_out") & ~F.col("a_in")
+    covers = ~F.col("b_out") & ~F.col("a_in") & F.col("a_holds_b_point")
     return pairs.filter(covers).select(
         F.col("a_zone_id").alias("window_zone_id"), F.col("b_zone_id").alias("object_zone_id")
     )
@@ -337,6 +355,18 @@ SELECT h.zone_id, e.highway, count(*) AS num_segments, sum(e.length) AS total_le
 FROM hits h JOIN edges_rn e USING (erow) GROUP BY h.zone_id, e.highway"""
 
 
+def _along(point: str, line: str) -> str:
+    """The piece of ``line`` around ``point`` runs along ring segment ``s``: both lie on one line, by their ends."""
+
+    def turn(a: str, b: str, c: str) -> str:
+        return f"({b}.x - {a}.x) * ({c}.y - {a}.y) - ({b}.y - {a}.y) * ({c}.x - {a}.x) = 0"
+
+    a, b = f"{line}.s0", f"{line}.s1"
+    one_line = f"(({turn('s.s0', 's.s1', a)} AND {turn('s.s0', 's.s1', b)}) OR ({turn(a, b, 's.s0')} AND {turn(a, b, 's.s1')}))"
+    beside = " AND ".join(f"{point}.{c} BETWEEN least(s.s0.{c}, s.s1.{c}) AND greatest(s.s0.{c}, s.s1.{c})" for c in "xy")
+    return f"(s.s0 <> s.s1 AND {beside} AND {one_line})"
+
+
 def _piece_states_sql() -> str:
     """CTEs ``piece_state`` (per edge row, zone and piece: on border, inside) and ``vertex_state``
     (per edge row, zone and vertex), for edge rows whose box meets a simple zone's box."""
@@ -354,12 +384,13 @@ def _piece_states_sql() -> str:
             f"CASE WHEN {l2} = 0 THEN 0.0 ELSE (({p}.x - l.s0.x) * (l.s1.x - l.s0.x) + ({p}.y - l.s0.y) * (l.s1.y - l.s0.y)) / {l2} END END"
         )
 
-    def state(px: str, py: str) -> str:
+    def state(px: str, py: str, line: str = "") -> str:
         p = f"{{'x': {px}, 'y': {py}}}"
+        along = f" OR {_along(p, line)}" if line else ""
         crosses = (
             f"((s.s0.y > {py}) <> (s.s1.y > {py}) AND {px} < s.s0.x + ({py} - s.s0.y) * (s.s1.x - s.s0.x) / (s.s1.y - s.s0.y))"
         )
-        return f"bool_or({_sql.on_segment(p, 's.s0', 's.s1')}) AS border, sum(CASE WHEN {crosses} THEN 1 ELSE 0 END) % 2 = 1 AS odd"
+        return f"bool_or({_sql.on_segment(p, 's.s0', 's.s1')}{along}) AS border, sum(CASE WHEN {crosses} THEN 1 ELSE 0 END) % 2 = 1 AS odd"
 
     return f"""pairs_lz AS (
     SELECT e.erow, z.zone_id FROM edges_rn e JOIN zones_simple z
@@ -375,12 +406,12 @@ cut_raw AS (
 cuts AS (SELECT DISTINCT erow, zone_id, i, t FROM cut_raw WHERE t IS NOT NULL),
 ordered AS (SELECT *, lag(t) OVER (PARTITION BY erow, zone_id, i ORDER BY t) AS t0 FROM cuts),
 mids AS (
-    SELECT o.erow, o.zone_id, o.i, o.t,
+    SELECT o.erow, o.zone_id, o.i, o.t, l.s0, l.s1,
            l.s0.x + (o.t0 + o.t) / 2 * (l.s1.x - l.s0.x) AS mx, l.s0.y + (o.t0 + o.t) / 2 * (l.s1.y - l.s0.y) AS my
     FROM ordered o JOIN lsegs l USING (erow, zone_id, i) WHERE o.t0 IS NOT NULL
 ),
 piece_state AS (
-    SELECT m.erow, m.zone_id, m.i, m.t, {state('m.mx', 'm.my')}
+    SELECT m.erow, m.zone_id, m.i, m.t, {state('m.mx', 'm.my', 'm')}
     FROM mids m JOIN zsegs s ON s.zone_id = m.zone_id GROUP BY m.erow, m.zone_id, m.i, m.t
 ),
 lverts AS (
@@ -451,12 +482,12 @@ cut_raw AS (
 cuts AS (SELECT DISTINCT za, zb, r, i, t FROM cut_raw WHERE t IS NOT NULL),
 ordered AS (SELECT *, lag(t) OVER (PARTITION BY za, zb, r, i ORDER BY t) AS t0 FROM cuts),
 mids AS (
-    SELECT o.za, o.zb, o.r, o.i, o.t,
+    SELECT o.za, o.zb, o.r, o.i, o.t, l.s0, l.s1,
            l.s0.x + (o.t0 + o.t) / 2 * (l.s1.x - l.s0.x) AS mx, l.s0.y + (o.t0 + o.t) / 2 * (l.s1.y - l.s0.y) AS my
     FROM ordered o JOIN lsegs l USING (za, zb, r, i) WHERE o.t0 IS NOT NULL
 ),
 piece AS (
-    SELECT m.za, m.zb, bool_or({_sql.on_segment(p, 's.s0', 's.s1')}) AS border,
+    SELECT m.za, m.zb, bool_or({_sql.on_segment(p, 's.s0', 's.s1')} OR {_along(p, 'm')}) AS border,
            sum(CASE WHEN {crosses} THEN 1 ELSE 0 END) % 2 = 1 AS odd
     FROM mids m JOIN zsegs s ON s.zone_id = m.zb GROUP BY m.za, m.zb, m.r, m.i, m.t
 ),
@@ -467,13 +498,23 @@ zstate AS (
 
 
 _ZONE_PAIRS = f"""WITH {_sql.zones_cte()}, {_zone_pair_states_sql()},
+level AS (SELECT zone_id, (ys[1] + ys[2]) / 2 AS y FROM (
+    SELECT zone_id, list_sort(list(DISTINCT s0.y)) AS ys FROM zsegs GROUP BY zone_id)),
+inner_point AS (SELECT zone_id, y, (xs[1] + xs[2]) / 2 AS x FROM (
+    SELECT l.zone_id, l.y, list_sort(list(s.s0.x + (l.y - s.s0.y) * (s.s1.x - s.s0.x) / (s.s1.y - s.s0.y))) AS xs
+    FROM level l JOIN zsegs s ON s.zone_id = l.zone_id AND (s.s0.y > l.y) <> (s.s1.y > l.y) GROUP BY l.zone_id, l.y)),
+holds AS (
+    SELECT s.zone_id AS za, p.zone_id AS zb FROM inner_point p JOIN zsegs s ON (s.s0.y > p.y) <> (s.s1.y > p.y)
+     AND p.x < s.s0.x + (p.y - s.s0.y) * (s.s1.x - s.s0.x) / (s.s1.y - s.s0.y)
+    GROUP BY s.zone_id, p.zone_id HAVING count(*) % 2 = 1),
 both_ways AS (
     SELECT s.za, s.zb, s.a_in, s.a_out, t.a_in AS b_in, t.a_out AS b_out
     FROM zstate s JOIN zstate t ON t.za = s.zb AND t.zb = s.za
 )"""
 
 POLYGON_OVERLAPS_JOIN_SQL = f"""{_ZONE_PAIRS}
-SELECT za AS window_zone_id, zb AS object_zone_id FROM both_ways WHERE NOT b_out AND NOT a_in"""
+SELECT za AS window_zone_id, zb AS object_zone_id FROM both_ways SEMI JOIN holds USING (za, zb)
+WHERE NOT b_out AND NOT a_in"""
 
 TRUE_POLYGON_OVERLAPS_SQL = f"""{_ZONE_PAIRS}
 SELECT za AS zone_a, zb AS zone_b FROM both_ways

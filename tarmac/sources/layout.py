@@ -37,9 +37,11 @@ def cluster_by_location(
 ) -> DataFrame:
     """Write ``edges`` to the new folder ``path`` clustered by start cell and return the written table."""
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A cell lies in one file; only rows without a cell are spread, by their nodes.
+    spare = F.when(F.col("cell_x").isNull(), F.xxhash64("u", "v", "key"))
     laid = (
         with_start_cells(edges, cell_size)
-        .repartitionByRange(n, F.col("cell_x").asc_nulls_last(), F.col("cell_y").asc_nulls_last(), "u", "v", "key")
+        .repartitionByRange(n, F.col("cell_x").asc_nulls_last(), F.col("cell_y").asc_nulls_last(), spare)
         .sortWithinPartitions(F.col("cell_x").asc_nulls_last(), F.col("cell_y").asc_nulls_last(), "u", "v", "key")
     )
     laid.write.mode("errorifexists").parquet(path)
