@@ -72,12 +72,12 @@ def random_walk(rows: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
     return out
 
 
-def share_bucket(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """Which rows of ``left`` and ``right``, sequences of ``size`` words, meet in a bucket of any table."""
+def share_bucket(left: np.ndarray, right: np.ndarray, which: np.ndarray, size: int) -> np.ndarray:
+    """Which rows of ``left`` meet row ``which`` of ``right`` in a bucket of any table; all are ``size`` words."""
     out = np.zeros(len(left), dtype=bool)
-    random, sizes = np.random.default_rng(size), np.full(len(left), size)
+    random = np.random.default_rng(size)
     for walk in range(WALKS):
-        same = random_walk(left, sizes, walk) == random_walk(right, sizes, walk)
+        same = random_walk(left, np.full(len(left), size), walk) == random_walk(right, np.full(len(right), size), walk)[which]
         for _ in range(TABLES):
             out |= same[:, random.choice(size, SAMPLED, replace=False)].all(axis=1)
     return out
@@ -161,8 +161,9 @@ class Items:
                 begin = np.clip(start[part], bounds[text[part]], np.maximum(bounds[text[part]], bounds[text[part] + 1] - size))
                 spots = begin[:, None] + np.arange(size)
                 windows = np.where(spots < bounds[text[part] + 1][:, None], words[np.minimum(spots, len(words) - 1)], np.uint64(1))
-                wanted = np.stack([self.items[k][1] for k in item[part]]) if len(part) else windows
-                for k in np.flatnonzero(share_bucket(windows, wanted, size)):
+                asked, which = np.unique(item[part], return_inverse=True)
+                wanted = np.stack([self.items[k][1] for k in asked])
+                for k in np.flatnonzero(share_bucket(windows, wanted, which, size)):
                     t, i, edits = int(text[part[k]]), int(item[part[k]]), int(self.edits[item[part[k]]])
                     low, high = max(int(bounds[t]), int(begin[k]) - 2 * edits), min(int(bounds[t + 1]), int(begin[k]) + int(size) + 2 * edits)
                     distance, end = best_match(self.items[i][1], words[low:high])
@@ -191,7 +192,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for piece in text_slices(batch, limit=500_000):
+                for piece in text_slices(batch):
                     ids = piece.column("doc_id").to_pylist()
                     rows = [(ids[t], *rest) for t, *rest in model.value.find(*words_of(piece.column("text")))]
                     if rows:
