@@ -1,8 +1,9 @@
 """Token ids of whole texts, looked up word by word.
 
 Both kinds of vocabulary used here split a text before white space that follows
-a word, so a text's ids are those of its words (with the white space before
-them) in a row. Each Python worker remembers the words it has met.
+a word, and between a letter or digit and the punctuation after it. A text's ids
+are therefore those of its words (with the white space before them) and
+punctuation in a row. Each Python worker remembers the words it has met.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 from tokenizers import Tokenizer
 
 REMEMBERED = 1_000_000
-WORD = re.compile("[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+# An apostrophe stays with its word, since vocabularies join it to the letters after it.
+STEM = r"[^\W_]++(?=[!-&(-/:-@\[-`{-~])|[^\t-\r ]+"
+WORD = re.compile(STEM)
+SPACED_WORD = re.compile(rf"[\t-\r ]*(?:{STEM})|[\t-\r ]+")
 # White space beyond ASCII's, which a vocabulary may join to the white space around it.
 SPACES = [*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 OTHER_SPACE = re.compile(f"[{''.join(map(chr, SPACES))}]")
@@ -32,9 +36,18 @@ class WordTokenizer:
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        plain, varied = self.model.encode_batch_fast(["a b", "\nA  B "], add_special_tokens=False)
+        self.is_folding = plain.ids == varied.ids
+
+    def _words(self, text: str) -> list[str]:
+        """Parts of ``text`` whose ids make up its own; a vocabulary blind to case and white space gets neither."""
+        if OTHER_SPACE.search(text):
+            return [text]
+        # Vocabularies lower letters one by one, so no sigma takes its form for the end of a word.
+        return WORD.findall(text.replace("Σ", "σ").lower()) if self.is_folding else SPACED_WORD.findall(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [[t] if t and OTHER_SPACE.search(t) else WORD.findall(t or "") for t in texts]
+        words = [self._words(t or "") for t in texts]
         new = list(set().union(*words).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
