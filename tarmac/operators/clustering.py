@@ -3,16 +3,17 @@
 The clustering is exact to a fixed point of Lloyd's algorithm and close to the
 optimum:
 
-1. A quantile histogram of the speeds is built in Spark (approximate quantiles
-   for the bin edges, then one grouped count/sum/sum-of-squares per bin). It
-   has a fixed number of bins whatever the table size.
+1. The speeds are summed up in bins, at first between approximate quantiles.
+   Bins that spread too far are split at their mean, and the summary is made
+   again, until the spread inside bins is a negligible part of the clustering's
+   cost. Extreme and rare speeds so get bins of their own.
 2. The optimal split of those bins into ``k`` contiguous groups is found by
    dynamic programming over the bin summaries (one-dimensional k-means is
    solved exactly by contiguous splits of the sorted values).
 3. Lloyd iterations then run over every row in Spark, each one a single
-   grouped aggregate, until no centroid moves. Every row ends in the cluster of
-   its nearest centroid (ties to the lower number) and every centroid is the
-   mean of its rows.
+   grouped aggregate, until no row changes its cluster. Every row ends in the
+   cluster of its nearest centroid (ties to the lower number) and every centroid
+   is the mean of its rows.
 """
 
 from __future__ import annotations
@@ -26,19 +27,27 @@ from tarmac.operators.edges import speed_expression
 from tarmac.session import cut_lineage
 from tarmac.sources.tables import parsed_edges
 
+# With bins that hold this part of the cost, the split found costs at most 1.05 times the least possible:
+# leaving out a part s inside bins makes the cost at most 1 / (1 - 2 * sqrt(s)) times the least.
+INSIDE_BINS = 5e-4
 
-def _best_split(count: np.ndarray, total: np.ndarray, squares: np.ndarray, k: int) -> list[float]:
-    """Centroids of the optimal split of weighted bins into ``k`` contiguous groups."""
+
+def _best_split(count: np.ndarray, mean: np.ndarray, inside: np.ndarray, k: int) -> tuple[list[float], float]:
+    """Centroids and cost of the optimal split of weighted bins into ``k`` contiguous groups.
+
+    ``inside`` is each bin's squared distance to its own ``mean``.
+    """
+    # Extended precision, so that one far speed does not blur the costs of all others.
+    count, mean = count.astype(np.longdouble), mean.astype(np.longdouble)
+    total, squares = count * mean, count * mean * mean
     n = len(count)
-    c = np.concatenate([[0.0], np.cumsum(count)])
-    s = np.concatenate([[0.0], np.cumsum(total)])
-    q = np.concatenate([[0.0], np.cumsum(squares)])
+    c, s, q = (np.concatenate([np.zeros(1, np.longdouble), np.cumsum(x)]) for x in (count, total, squares))
     i = np.arange(n + 1)[:, None]
     j = np.arange(n + 1)[None, :]
     cnt = c[j] - c[i]
     with np.errstate(divide="ignore", invalid="ignore"):
         cost = (q[j] - q[i]) - np.where(cnt > 0, (s[j] - s[i]) ** 2 / cnt, 0.0)
-    cost = np.where(j > i, cost, np.inf)
+    cost = np.where(j > i, np.maximum(cost, 0), np.inf)
     best = np.full((k + 1, n + 1), np.inf)
     arg = np.zeros((k + 1, n + 1), dtype=int)
     best[0, 0] = 0.0
@@ -54,8 +63,36 @@ def _best_split(count: np.ndarray, total: np.ndarray, squares: np.ndarray, k: in
     for a, b in zip(cuts[:-1], cuts[1:]):
         w = c[b] - c[a]
         if w > 0:
-            centres.append((s[b] - s[a]) / w)
-    return centres
+            centres.append(float((s[b] - s[a]) / w))
+    return centres, float(best[k, n]) + float(inside.sum())
+
+
+def _first_centres(rows: DataFrame, k: int, bins: int) -> list[float]:
+    """Centroids of a near-optimal split of all speeds; fewer than ``k`` only where there are fewer speeds."""
+    borders = set(rows.approxQuantile("speed", [i / bins for i in range(1, bins)], 1e-3))
+    while borders:
+        splits = [-float("inf"), *sorted(borders), float("inf")]
+        spread = F.when(F.min("speed") == F.max("speed"), 0.0).otherwise(F.var_pop("speed") * F.count("speed"))
+        found = (
+            Bucketizer(splits=splits, inputCol="speed", outputCol="bin")
+            .transform(rows)
+            .groupBy("bin")
+            .agg(F.count("speed").alias("n"), F.avg("speed").alias("mean"), spread.alias("inside"), F.max("speed").alias("top"))
+            .orderBy("bin")
+            .toPandas()
+        )
+        inside = found["inside"].to_numpy()
+        centres, cost = _best_split(found["n"].to_numpy(), found["mean"].to_numpy(), inside, min(k, len(found)))
+        allowed = INSIDE_BINS * cost if len(found) >= k else 0.0
+        if inside.sum() <= allowed:
+            return centres
+        wide = found[inside > allowed / len(found)]
+        # A bin starts at its border, so the highest speed is one that surely parts a bin whose mean rounds to its end.
+        more = set(wide["mean"]) | set(wide["top"]) if borders.issuperset(wide["mean"]) else set(wide["mean"])
+        if borders.issuperset(more):
+            return centres
+        borders |= more
+    return []
 
 
 def _assign(rows: DataFrame, centres: list[float]) -> DataFrame:
@@ -70,41 +107,28 @@ def _assign(rows: DataFrame, centres: list[float]) -> DataFrame:
     return rows.withColumn("cluster", best_idx)
 
 
-def speed_profile_clustering(
-    edges: DataFrame, k: int = 5, bins: int = 2000, max_iterations: int = 300
-) -> DataFrame:
+def speed_profile_clustering(edges: DataFrame, k: int = 5, bins: int = 500) -> DataFrame:
     """Each usable edge row with its speed, its cluster (0..k-1 by ascending centroid) and centroid."""
     rows = parsed_edges(edges).filter(F.col("length").isNotNull() & F.col("weight_time").isNotNull())
     rows = rows.select("u", "v", "key", speed_expression().alias("speed")).filter(F.col("speed").isNotNull())
-    # Every Lloyd round reads the speeds again, so they are stored once in the shared checkpoint folder.
+    return cluster_speeds(rows, k, bins)
+
+
+def cluster_speeds(rows: DataFrame, k: int = 5, bins: int = 500) -> DataFrame:
+    """``rows`` with the ``cluster`` and ``centroid`` of their ``speed``, which is never NULL."""
+    # Every round reads the speeds again, so they are stored once in the shared checkpoint folder.
     rows = cut_lineage(rows)
-    probs = [i / bins for i in range(1, bins)]
-    edges_q = rows.approxQuantile("speed", probs, 1e-4)
-    if not edges_q:
-        return rows.select("u", "v", "key", "speed", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("centroid"))
-    splits = [-float("inf"), *sorted(set(edges_q)), float("inf")]
-    hist = (
-        Bucketizer(splits=splits, inputCol="speed", outputCol="bin")
-        .transform(rows)
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("s"), F.sum(F.col("speed") * F.col("speed")).alias("q"))
-        .orderBy("bin")
-        .collect()
-    )
-    count = np.array([r["n"] for r in hist], dtype=float)
-    total = np.array([r["s"] for r in hist], dtype=float)
-    squares = np.array([r["q"] for r in hist], dtype=float)
-    centres = sorted(_best_split(count, total, squares, min(k, len(hist))))
-    for _ in range(max_iterations):
-        means = {
-            r["cluster"]: r["m"]
-            for r in _assign(rows, centres).groupBy("cluster").agg(F.avg("speed").alias("m")).collect()
-        }
-        nxt = sorted(means[i] for i in range(len(centres)) if i in means)
-        if len(nxt) == len(centres) and np.allclose(nxt, centres, rtol=1e-13, atol=0.0):
-            centres = nxt
+    centres, sizes = _first_centres(rows, k, bins), None
+    if not centres:
+        return rows.select("*", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("centroid"))
+    while True:
+        found = _assign(rows, centres).groupBy("cluster").agg(F.avg("speed").alias("m"), F.count("speed").alias("n")).orderBy("cluster").collect()
+        centres = [r["m"] for r in found]
+        # Clusters are ranges of speed, so equal sizes mean equal clusters.
+        if sizes == [r["n"] for r in found]:
             break
-        centres = nxt
-    out = _assign(rows, centres)
+        sizes = [r["n"] for r in found]
     lookup = F.array(*[F.lit(c) for c in centres])
-    return out.select("u", "v", "key", "speed", F.col("cluster").cast("int"), F.element_at(lookup, F.col("cluster") + 1).alias("centroid"))
+    return _assign(rows, centres).select(
+        *rows.columns, F.col("cluster").cast("int"), F.element_at(lookup, F.col("cluster") + 1).alias("centroid")
+    )
