@@ -43,7 +43,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).filter(F.col("a") != F.col("b")).distinct()
 
 
-def component_labels(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
     """(node, component) with the least node id of each component as its label.
 
     ``links`` holds undirected pairs ``(a, b)``; self pairs only add the node.
@@ -54,14 +54,10 @@ def component_labels(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    for _ in range(max_rounds):
-        # Pairs are kept as (larger, smaller). Once no node is both a leaf (a) and a centre (b), every
-        # component is a star around its least id and the labels are final.
-        if pairs.select("a").intersect(pairs.select(F.col("b").alias("a"))).isEmpty():
-            break
+    # Pairs are kept as (larger, smaller). Once no node is both a leaf (a) and a centre (b), every
+    # component is a star around its least id and the labels are final.
+    while not pairs.select("a").intersect(pairs.select(F.col("b").alias("a"))).isEmpty():
         pairs = _cut(_small_star(_large_star(pairs)))
-    else:
-        raise RuntimeError("connected components did not converge")
     # A converged star links every node to its component's least id.
     low = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).groupBy("node").agg(
         F.min("low").alias("low")
@@ -130,9 +126,7 @@ def shortcut_arcs(arcs: DataFrame, levels: int = 2, max_fanout: int = 64) -> Dat
     return out
 
 
-def least_travel_times(
-    arcs: DataFrame, sources: DataFrame, targets: DataFrame | None = None, max_rounds: int = 100000
-) -> DataFrame:
+def least_travel_times(arcs: DataFrame, sources: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """(src, node, d): least total cost from each source over directed arcs.
 
     ``sources`` has a ``src`` column; ``arcs`` has ``u, v, w`` with ``w >= 0``.
@@ -148,7 +142,7 @@ def least_travel_times(
     best = _cut(
         sources.select("src", F.col("src").alias("node"), F.lit(0.0).alias("d"), F.lit(True).alias("changed")).distinct()
     )
-    for _ in range(max_rounds):
+    while not best.filter("changed").isEmpty():
         frontier = best.filter("changed").select("src", "node", "d")
         reached = frontier.join(arcs, "node").groupBy("src", F.col("v").alias("node")).agg(
             F.min(F.col("d") + F.col("w")).alias("nd")
@@ -169,8 +163,6 @@ def least_travel_times(
                 improved.alias("changed"),
             )
         )
-        if best.filter("changed").isEmpty():
-            break
     return best.select("src", "node", "d")
 
 

@@ -3,13 +3,15 @@
 ``data_dir`` is a folder holding the road-network tables as Parquet
 (``road_nodes``, ``road_edges``, ``zones``, ``gps_points``, ``gps_traces``).
 Every job reads the whole tables it needs with their declared schemas and
-returns a lazy DataFrame; nothing runs until the caller acts on it. Jobs that
-write files put them in a fresh folder under the session's warehouse directory
+returns a DataFrame. Zone, graph, clustering and streaming jobs run Spark jobs
+when called; the others are lazy. Jobs that write files put them in a fresh folder under the session's warehouse directory
 unless a folder is given.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from tarmac.operators import zones as Z
 from tarmac.sources import csv as C
 from tarmac.sources import layout as L
 from tarmac.sources import loaders as LD
-from tarmac.sources.tables import parsed_traces, read_table
+from tarmac.sources.tables import parsed_traces, read_table, table_path
+from tarmac.streaming import gps
 
 
 def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +55,14 @@ def _traces(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loading, validation and output ------------------------------------------------
 
 
-def load_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed node rows with a usable point; the kept count and extent are observed."""
-    return LD.load_nodes(_nodes(spark, data_dir), Observation("load_nodes")).drop("geom")
+def load_nodes(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Typed node rows with a usable point; ``observation`` receives the kept count and extent."""
+    return LD.load_nodes(_nodes(spark, data_dir), observation).drop("geom")
 
 
-def load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed edge row with its usability flag; counts and extent are observed."""
-    return LD.load_edges(_edges(spark, data_dir), Observation("load_edges")).drop("geom")
+def load_edges(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Every typed edge row with its usability flag; ``observation`` receives the counts and extent."""
+    return LD.load_edges(_edges(spark, data_dir), observation).drop("geom")
 
 
 def parse_zone_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,7 @@ def validate_edge_wkt(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _validate_and_write(spark, _edges(spark, data_dir), "valid_edges", out_dir)
 
 
-def write_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = True) -> DataFrame:
+def write_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False) -> DataFrame:
     """Write the edge table as CSV and return what reads back from the folder."""
     target = out_dir or S.output_dir(spark, "edges_csv")
     C.write_csv(_edges(spark, data_dir), target, single_file=single_file)
@@ -427,40 +430,37 @@ def clip_edges_cut_to_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams ----------------------------------------------------------------------------------
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    import os
-
-    table = S.output_dir(spark, name)
-    checkpoint = os.path.join(S.checkpoint_dir(spark), "streams", os.path.basename(table))
-    return table, checkpoint
+def _stream_paths(spark: SparkSession, name: str, table: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """The table and checkpoint folders given by the caller, or new ones."""
+    table = table or S.output_dir(spark, name)
+    return table, checkpoint or os.path.join(S.checkpoint_dir(spark), "streams", os.path.basename(table))
 
 
-def stream_ingest_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean GPS fixes once the stream has taken every row (bad rows go to a quarantine table)."""
-    from tarmac.sources.tables import table_path
-    from tarmac.streaming import gps
+def stream_ingest_points(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Clean GPS fixes once the stream has taken every row (bad rows go to a quarantine table).
 
-    clean, checkpoint = _stream_paths(spark, "gps_clean")
+    Give the same ``table`` and ``checkpoint`` again to go on where an earlier run stopped.
+    """
+    clean, checkpoint = _stream_paths(spark, "gps_clean", table, checkpoint)
     gps.ingest_points(spark, table_path(data_dir, "gps_points"), clean, clean + "_quarantine", checkpoint)
     return gps.read_table(spark, clean, gps.CLEAN_COLUMNS)
 
 
-def stream_match_points_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of fix-to-road matches once the stream has taken every row."""
-    from tarmac.sources.tables import table_path
-    from tarmac.streaming import gps
-
-    table, checkpoint = _stream_paths(spark, "gps_matches")
+def stream_match_points_to_roads(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The table of fix-to-road matches once the stream has taken every row; restarts like ``stream_ingest_points``."""
+    table, checkpoint = _stream_paths(spark, "gps_matches", table, checkpoint)
     gps.match_points_stream(spark, table_path(data_dir, "gps_points"), _edges(spark, data_dir), table, checkpoint)
     return gps.read_table(spark, table, [*gps.KEY, "vehicle_id", "recorded_at", "u", "v", "key", "dist"])
 
 
-def stream_zone_fix_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixes and distinct vehicles per zone and UTC hour once the stream has taken every row."""
-    from tarmac.sources.tables import table_path
-    from tarmac.streaming import gps
-
-    table, checkpoint = _stream_paths(spark, "zone_hour_contributions")
+def stream_zone_fix_counts_hourly(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Fixes and distinct vehicles per zone and UTC hour once the stream has taken every row; restarts like ``stream_ingest_points``."""
+    table, checkpoint = _stream_paths(spark, "zone_hour_contributions", table, checkpoint)
     gps.zone_hour_contributions_stream(spark, table_path(data_dir, "gps_points"), _zones(spark, data_dir), table, checkpoint)
-    contributions = gps.read_table(spark, table, [*gps.KEY, "zone_id", "vehicle_id", "window_start"])
-    return gps.zone_hour_counts(contributions)
+    return gps.zone_hour_counts(gps.read_table(spark, table, [*gps.KEY, "zone_id", "vehicle_id", "window_start"]))

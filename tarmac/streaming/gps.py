@@ -10,16 +10,17 @@ deleted or overwritten:
   replayed after a stop or a lost executor writes a second run folder for the
   same batch, and readers keep exactly one complete run per batch (the least
   run id), so restarts neither lose nor double-count rows;
-* a fix that arrives again (even hours later, in a later batch) is recognised
-  by an anti-join against the keys already written by earlier batches, so
-  repeats are dropped exactly, with no time limit on how late a copy may come;
+* a fix may arrive again, even hours later or from an older file taken later.
+  Batches never look back: each stores its own copies with their arrival time,
+  and readers keep the earliest-received copy of every fix. A batch so costs
+  what it brings, however long the stream has run;
 * within a batch, copies of one fix are reduced to the earliest-received one
   with a grouped ``min_by`` (partial aggregation, so a device repeating many
   fixes does not make a reducer hot).
 
-Tables are Parquet folders partitioned by ``batch_id``; readers see the union
-of committed batches. The zone counts are kept as per-fix contributions and
-summed on read, so a late fix updates its hour as soon as its batch commits.
+Tables are Parquet folders partitioned by ``batch_id``; ``read_table`` gives
+their rows. The zone counts are kept as per-fix contributions and summed on
+read, so a late fix updates its hour as soon as its batch commits.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tarmac.functions import wkt as W
 from tarmac.functions.frames import utc_hour_start, with_columns_once
@@ -39,6 +39,7 @@ from tarmac.operators import zones as Z
 from tarmac.sources.tables import GPS_POINTS
 
 KEY = ["ping_id", "point_wkt"]
+ARRIVAL = ["received_at", "recorded_at", "vehicle_id", "trip_id"]
 CLEAN_COLUMNS = [
     "ping_id",
     "vehicle_id",
@@ -83,34 +84,6 @@ def _committed(df: DataFrame) -> DataFrame:
     return df.join(chosen, ["batch_id", "run"], "left_semi")
 
 
-def _index_path(table: str) -> str:
-    return table.rstrip("/") + "_batches"
-
-
-def _record_range(spark: SparkSession, table: str, batch_id: int, valid: DataFrame) -> DataFrame:
-    """Store the batch's earliest and latest ``received_at`` in the table's small batch index."""
-    rng = valid.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
-    _write_batch(rng, _index_path(table), batch_id)
-    return rng
-
-
-def _earlier_batches(
-    spark: SparkSession, table: str, batch_id: int, since=None
-) -> DataFrame | None:
-    """Committed rows of batches before ``batch_id``; with ``since``, only batches that received
-    fixes at or after it (read through the batch index, so the others are pruned unread)."""
-    try:
-        df = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    df = df.filter(F.col("batch_id") < batch_id)
-    if since is not None:
-        index = _committed(spark.read.parquet(_index_path(table)))
-        recent = [r.batch_id for r in index.filter((F.col("batch_id") < batch_id) & (F.col("hi") >= F.lit(since))).select("batch_id").distinct().collect()]
-        df = df.filter(F.col("batch_id").isin(recent))
-    return _committed(df)
-
-
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     # A write only becomes visible when its job commits, so a run folder holding
     # data files is always complete.
@@ -132,34 +105,18 @@ def _split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
-def _first_copies(valid: DataFrame) -> DataFrame:
-    """One row per (ping_id, trimmed text): the earliest-received copy in the batch."""
-    rest = [c for c in CLEAN_COLUMNS if c not in KEY]
-    first = F.min_by(F.struct(*rest), F.struct("received_at", "recorded_at", "vehicle_id", "trip_id"))
-    return valid.groupBy(*KEY).agg(first.alias("f")).select(*KEY, *[F.col(f"f.{c}").alias(c) for c in rest])
-
+def earliest_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``: the earliest-received copy."""
+    rest = [c for c in rows.columns if c not in keys]
+    first = F.min_by(F.struct(*rest), F.struct(*ARRIVAL))
+    return rows.groupBy(*keys).agg(first.alias("f")).select(*keys, *[F.col(f"f.{c}").alias(c) for c in rest])
 
-def _new_only(
-    spark: SparkSession, rows: DataFrame, valid: DataFrame, table: str, batch_id: int, horizon_hours: float | None
-) -> DataFrame:
-    """Rows whose key no earlier batch has written.
-
-    With ``horizon_hours`` only batches that received fixes within that many
-    hours before this batch's earliest fix are compared, which bounds the work
-    per batch; copies arriving further apart would then be taken twice. Without
-    it (the default) every earlier batch is compared and de-duplication is exact.
-    """
-    since = None
-    if horizon_hours is not None:
-        lo = _record_range(spark, table, batch_id, valid).first()["lo"]
-        if lo is not None:
-            import datetime
 
-            since = lo - datetime.timedelta(hours=horizon_hours)
-    earlier = _earlier_batches(spark, table, batch_id, since)
-    if earlier is None:
-        return rows
-    return rows.join(earlier.select(*KEY).distinct(), KEY, "left_anti")
+def _probes(batch: DataFrame) -> DataFrame:
+    """The batch's distinct valid fixes with their place (px, py) and arrival."""
+    valid, _ = _split_batch(batch)
+    fixes = earliest_copies(valid.select(*CLEAN_COLUMNS), KEY)
+    return fixes.select(*KEY, *ARRIVAL, F.col("x").alias("px"), F.col("y").alias("py"))
 
 
 def _run(query_builder, checkpoint: str) -> StreamingQuery:
@@ -174,9 +131,8 @@ def ingest_points(
     clean_table: str,
     quarantine_table: str,
     checkpoint: str,
-    horizon_hours: float | None = None,
 ) -> StreamingQuery:
-    """Validate fixes as they arrive: quarantine bad rows, drop repeats, append clean rows.
+    """Validate fixes as they arrive: quarantine bad rows, append clean rows.
 
     Runs until the source has no unprocessed files (``availableNow``); start it
     again with the same ``checkpoint`` to pick up new files where it stopped.
@@ -185,8 +141,7 @@ def ingest_points(
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = _split_batch(batch)
         _write_batch(invalid, quarantine_table, batch_id)
-        clean = _new_only(spark, _first_copies(valid), valid, clean_table, batch_id, horizon_hours)
-        _write_batch(clean.select(*CLEAN_COLUMNS), clean_table, batch_id)
+        _write_batch(earliest_copies(valid.select(*CLEAN_COLUMNS), KEY), clean_table, batch_id)
 
     return _run(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
 
@@ -198,7 +153,6 @@ def match_points_stream(
     match_table: str,
     checkpoint: str,
     tolerance: float = 0.0005,
-    horizon_hours: float | None = None,
 ) -> StreamingQuery:
     """Match fixes to road rows as they arrive, keeping a table of matches.
 
@@ -210,11 +164,8 @@ def match_points_stream(
     lines = cut_lineage(M.road_lines(edges))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, _ = _split_batch(batch)
-        probes = _new_only(spark, _first_copies(valid), valid, match_table, batch_id, horizon_hours)
-        probes = probes.select(*KEY, "vehicle_id", "recorded_at", F.col("x").alias("px"), F.col("y").alias("py"))
-        best = M.match_probes_to_lines(probes, lines, tolerance)
-        _write_batch(best.select(*KEY, "vehicle_id", "recorded_at", "u", "v", "key", "dist"), match_table, batch_id)
+        best = M.match_probes_to_lines(_probes(batch), lines, tolerance)
+        _write_batch(best.select(*KEY, *ARRIVAL, "u", "v", "key", "dist"), match_table, batch_id)
 
     return _run(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
 
@@ -225,9 +176,8 @@ def zone_hour_contributions_stream(
     zones: DataFrame,
     contributions_table: str,
     checkpoint: str,
-    horizon_hours: float | None = None,
 ) -> StreamingQuery:
-    """Record, as fixes arrive, each new fix's (zone, UTC hour) contribution.
+    """Record, as fixes arrive, each fix's (zone, UTC hour) contribution.
 
     A fix counts in the hour holding the ``recorded_at`` of its earliest
     received copy, however late it arrives; ``zone_hour_counts`` sums the table.
@@ -237,21 +187,17 @@ def zone_hour_contributions_stream(
     zone_side = cut_lineage(Z.zone_side(zones))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, _ = _split_batch(batch)
-        probes = _new_only(spark, _first_copies(valid), valid, contributions_table, batch_id, horizon_hours)
-        probes = probes.select(*KEY, "vehicle_id", "recorded_at", F.col("x").alias("px"), F.col("y").alias("py"))
-        covered = Z.points_covered_by_zone_side(probes, zone_side)
-        rows = covered.select(
-            *KEY, "zone_id", "vehicle_id", utc_hour_start(F.col("recorded_at")).alias("window_start")
-        )
+        covered = Z.points_covered_by_zone_side(_probes(batch), zone_side)
+        rows = covered.select(*KEY, "zone_id", *ARRIVAL, utc_hour_start(F.col("recorded_at")).alias("window_start"))
         _write_batch(rows, contributions_table, batch_id)
 
     return _run(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    """The committed rows of a batch-partitioned table, one run per batch."""
-    return _committed(spark.read.parquet(table)).select(*columns)
+    """The rows of a table that a stream here has written: of every fix only the earliest-received copy."""
+    rows = _committed(spark.read.parquet(table)).drop("batch_id", "run")
+    return earliest_copies(rows, [*KEY, "zone_id"] if "zone_id" in rows.columns else KEY).select(*columns)
 
 
 def zone_hour_counts(contributions: DataFrame) -> DataFrame:

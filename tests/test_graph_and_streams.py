@@ -277,28 +277,43 @@ def test_critical_nodes_match_removal(spark, folder):
     assert got == want
 
 
-def test_stream_ingest_with_horizon_over_several_batches(spark):
-    # The fixes are split into four files by arrival order so the stream runs four batches.
+def _fix_files(folder: str, order: list[int]) -> list[str]:
+    """The fixes in four files by arrival, to be taken by a stream in this order of their quarters."""
     import pyarrow.parquet as pq
 
     raw = pq.read_table(os.path.join(table_dir("odd"), "gps_points.parquet")).sort_by("received_at")
-    scratch = tempfile.mkdtemp(prefix="ingest-parts-")
-    source = os.path.join(scratch, "source")
+    bounds = [raw.num_rows * i // 4 for i in range(5)]
+    paths = []
+    for place, i in enumerate(order):
+        paths.append(os.path.join(folder, f"part-{place}.parquet"))
+        pq.write_table(raw.slice(bounds[i], bounds[i + 1] - bounds[i]), paths[-1])
+        os.utime(paths[-1], (1_000_000 + place, 1_000_000 + place))
+    return paths
+
+
+def test_streams_keep_the_earliest_copy_whatever_the_file_order_and_restart(spark):
+    scratch = tempfile.mkdtemp(prefix="streams-")
+    late, data = os.path.join(scratch, "late"), os.path.join(scratch, "data")
+    source = os.path.join(data, "gps_points.parquet")
+    os.makedirs(late)
     os.makedirs(source)
-    n = raw.num_rows
-    bounds = [0, n // 4, n // 2, 3 * n // 4, n]
-    for i in range(4):
-        path = os.path.join(source, f"part-{i}.parquet")
-        pq.write_table(raw.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    for name in ("road_edges", "zones"):
+        os.symlink(os.path.join(table_dir("odd"), f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
+    files = _fix_files(late, [2, 3, 0, 1])
+    runs = (jobs.stream_ingest_points, jobs.stream_match_points_to_roads, jobs.stream_zone_fix_counts_hourly)
+    for part in (files[:2], files[2:]):
+        for path in part:
+            os.rename(path, os.path.join(source, os.path.basename(path)))
+        got = [run(spark, data, os.path.join(scratch, f"table-{i}"), os.path.join(scratch, f"from-{i}")) for i, run in enumerate(runs)]
     want = _expected_clean("odd")
-    for horizon in (None, 24.0):
-        out = tempfile.mkdtemp(prefix="ingest-out-")
-        clean = os.path.join(out, "clean")
-        gps.ingest_points(spark, source, clean, os.path.join(out, "q"), os.path.join(out, "ck"), horizon_hours=horizon)
-        got = gps.read_table(spark, clean, gps.CLEAN_COLUMNS).toPandas()
-        assert len(got) == len(want), horizon
-        assert spark.read.parquet(clean).select("batch_id").distinct().count() == 4
+    clean = got[0].toPandas().merge(want, on=["ping_id", "point_wkt"], suffixes=("", "_want"))
+    assert len(clean) == len(want) == got[0].count()
+    assert (clean.received_at.values == clean.received_at_want.values).all()
+    whole = [run(spark, table_dir("odd")) for run in runs]
+    for a, b in zip(got, whole):
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    roads = jobs.find_road_from_point(spark, table_dir("odd")).select("ping_id", "point_wkt", "u", "v", "key")
+    assert sorted(map(str, got[1].select(roads.columns).collect())) == sorted(map(str, roads.collect()))
 
 
 def _lines(folder: str):
@@ -341,10 +356,24 @@ def test_detect_cycles_matches_brute_force(spark):
     assert got == want
 
 
-def test_speed_profiles_are_near_optimal(spark):
+@pytest.mark.parametrize("speeds", ["table", "far", "dominant", "two"])
+def test_speed_profiles_are_near_optimal(spark, speeds):
     import numpy as np
 
-    rows = jobs.speed_profile_clustering(spark, table_dir("sf0.001")).toPandas()
+    from tarmac.operators.clustering import cluster_speeds
+
+    made_up = {
+        "far": [*np.random.default_rng(1).normal(12, 4, 3000), 4e4, 9e5, 1e7],
+        "dominant": [10.0] * 5000 + [1.0, 2.0, 30.0, 31.0],
+        "two": [3.0, 3.0, 8.0],
+    }
+    if speeds == "table":
+        rows = jobs.speed_profile_clustering(spark, table_dir("sf0.001")).toPandas()
+    else:
+        rows = cluster_speeds(spark.createDataFrame([(float(x),) for x in made_up[speeds]], "speed double")).toPandas()
+    assert rows.cluster.nunique() == min(5, rows.speed.nunique())
+    if speeds == "two":
+        return
     x = np.sort(rows.speed.to_numpy())
     n, k = len(x), 5
     s1 = np.concatenate([[0.0], np.cumsum(x)])
@@ -358,6 +387,7 @@ def test_speed_profiles_are_near_optimal(spark):
     best[0, 0] = 0.0
     for g in range(1, k + 1):
         for j in range(g, n + 1):
-            best[g, j] = min(best[g - 1, i] + cost(i, j) for i in range(g - 1, j))
+            i = np.arange(g - 1, j)
+            best[g, j] = (best[g - 1, i] + cost(i, j)).min()
     sse = float(((rows.speed - rows.centroid) ** 2).sum())
     assert sse <= 1.05 * best[k, n] + 1e-9
