@@ -63,7 +63,14 @@ class _Mixer:
         while self.counts.sum() > MOST_COUNTED:
             self.counts = self.counts // 2 + 1
         self.below = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.uint64)
-        self.at = np.repeat(np.arange(len(self.counts)), self.counts)
+        self._at: np.ndarray | None = None
+
+    @property
+    def at(self) -> np.ndarray:
+        """The id at each place of order 0's range."""
+        if self._at is None:
+            self._at = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
+        return self._at
 
     def weigh(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Predicted ids of orders 2 and 1 and the shares of ``TOTAL`` they get; the rest is order 0's."""
