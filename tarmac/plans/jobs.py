@@ -24,6 +24,7 @@ from tarmac.operators import nodes as N
 from tarmac.operators import proximity as X
 from tarmac.operators import summary as SM
 from tarmac.operators import topology as T
+from tarmac.operators import trips as TR
 from tarmac.operators import zones as Z
 from tarmac.sources import csv as C
 from tarmac.sources import layout as L
@@ -323,6 +324,16 @@ def road_usage_from_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.road_usage_from_points(_points(spark, data_dir), _edges(spark, data_dir))
 
 
+def trip_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per GPS trip, the roads driven in order with their speeds and posted limits."""
+    return TR.trip_speed_profile(_points(spark, data_dir), _edges(spark, data_dir))
+
+
+def late_fix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and day, how many GPS fixes came late and by how much."""
+    return TR.late_fix_report(_points(spark, data_dir))
+
+
 # Zones ------------------------------------------------------------------------------
 
 
