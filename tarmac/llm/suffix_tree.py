@@ -2,42 +2,43 @@
 
 A state of the tree is a context of zero to ``DEPTH`` words with a distribution
 over the next word. The empty context knows every word of the training texts. A
-longer one stays only if it pays: the divergence of its distribution from that of
-its suffix, times how often it occurs, must reach ``LEAST_GAIN`` nats. Each
-distribution gives its frequent next words their discounted share and spreads the
-rest like its suffix does, so probabilities sum to one. A word is scored by the
-longest context before it that is a state.
-
-Texts are read once into blocks of word numbers. Word counts are exact and travel
-packed, by shard of the vocabulary, to the blocks that ask for them. Contexts are
-heavy hitters: an n-gram enters the tree if it makes up at least ``SHARE`` of the
-training words, summed over the blocks where it reaches that share. So there are at
-most ``1 / SHARE`` of each length, a bound under which the tree is broadcast.
+longer one gives the words that followed it at least ``LEAST_TIMES`` times their
+discounted share and spreads the rest like its suffix does, so probabilities sum
+to one. It stays only if it pays: the divergence of its distribution from that of
+its suffix, times how often it occurs, must reach ``LEAST_GAIN`` nats, both taken
+from the tree before any context is dropped. A word is scored by the longest
+context before it that is a state.
+
+Texts are read once into blocks of word numbers. No process ever holds the tree.
+Three times each block sends a number for every n-gram or context in it to the
+shard that the key's hash falls in, and gets back the sum over all blocks: first
+how often the n-gram occurs, then what the context leaves to its suffix, then what
+the context gains. A key is sent once per block, so frequent ones burden no shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.text import mix, span_hashes, stored, text_bytes, text_slices, word_spans
 
-DEPTH = 2  # grow_tree compares a context with its suffix, of at most one word
-SHARE = 1e-6
+DEPTH = 2
+LEAST_TIMES = 2
 LEAST_GAIN = 4.0
 DISCOUNT = 0.5
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
+SHARD_WORDS = 2_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_BLOCK = "block long, docs binary, held binary, sizes binary, vocabulary binary, words binary, n_train long"
+_BLOCK = "block long, docs binary, held binary, sizes binary, vocabulary binary, words binary, n_train long, n_words long"
 
 
 def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -55,9 +56,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal number, parts
         docs, held, sizes, words = (np.concatenate(x) for x in zip(*parts))
         vocabulary, index = np.unique(words, return_inverse=True)
-        row = [number, docs.tobytes(), held.tobytes(), sizes.astype(np.int64).tobytes(), vocabulary.tobytes(), index.astype(np.uint32).tobytes(), int(sizes[~held].sum())]
+        row = [number, docs.tobytes(), held.tobytes(), sizes.astype(np.int64).tobytes(), vocabulary.tobytes(), index.astype(np.uint32).tobytes(), int(sizes[~held].sum()), len(words)]
         number, parts = number + 1, []
-        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], names=["block", "docs", "held", "sizes", "vocabulary", "words", "n_train"])
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], names=["block", "docs", "held", "sizes", "vocabulary", "words", "n_train", "n_words"])
 
     for batch in batches:
         for part in text_slices(batch):
@@ -81,106 +82,125 @@ class _Block(NamedTuple):
         kinds = {"docs": np.int64, "held": bool, "sizes": np.int64, "vocabulary": np.uint64, "words": np.uint32}
         return cls(*(np.frombuffer(row[name], kind) for name, kind in kinds.items()))
 
-    def contexts(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the ``depth`` words before each word, and whether the text has that many."""
+    @property
+    def train(self) -> np.ndarray:
+        """Whether each word belongs to a training text."""
+        return np.repeat(~self.held, self.sizes)
+
+    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """By depth and word: the hash of the word with that many before it, and whether the text has them."""
         hashes, n = self.vocabulary[self.words], len(self.words)
         place = np.arange(n) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        out = np.zeros(n, dtype=np.uint64)
-        for back in range(depth, 0, -1):
-            out[back:] = mix(out[back:] * np.uint64(31) + hashes[: n - back])
-        return out, place >= depth
-
-
-def _join(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * np.uint64(31) + word)
-
-
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams that reach ``SHARE`` of a block's training words, at least twice, with their counts there."""
-    for batch in batches:
-        for row in batch.select(["docs", "held", "sizes", "vocabulary", "words"]).to_pylist():
-            block = _Block.read(row)
-            train = np.repeat(~block.held, block.sizes)
-            least = max(2, SHARE * train.sum())
-            for depth in range(1, DEPTH + 1):
-                context, inside = block.contexts(depth)
-                at = np.flatnonzero(inside & train)
-                grams = _join(context[at], block.vocabulary[block.words[at]])
-                order = np.argsort(grams, kind="stable")
-                first = np.flatnonzero(np.append(True, grams[order][1:] != grams[order][:-1])) if len(at) else order
-                times = np.diff(np.append(first, len(order)))
-                some = at[order[first[times >= least]]]
-                suffix = block.contexts(depth - 1)[0][some]
-                columns = (context[some], suffix, block.vocabulary[block.words[some]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(some), depth, np.int32)), *(pa.array(c.view(np.int64)) for c in columns), pa.array(times[times >= least])],
-                    names=["depth", "context", "suffix", "word", "n"],
-                )
-
-
-class SuffixTree(NamedTuple):
-    """Per depth: sorted n-gram hashes with their own share, and sorted state hashes with the share they pass on."""
-
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    states: list[tuple[np.ndarray, np.ndarray]]
-
-    def log_probability(self, block: _Block, base: np.ndarray) -> np.ndarray:
-        """Natural log-probability of every word of a block, given that of the empty context."""
-        p, word = np.exp(base), block.vocabulary[block.words]
-        for depth, ((grams, own), (states, rest)) in enumerate(zip(self.grams, self.states), 1):
-            if len(states):
-                context, inside = block.contexts(depth)
-                at, known = _look_up(states, context)
-                known &= inside
-                p[known] = _values((grams, own), _join(context[known], word[known]), 0.0) + rest[at[known]] * p[known]
-        return np.log(p)
-
-
-def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key lies in a sorted table, and whether it does."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
-
-
-def _values(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
-    at, found = _look_up(table[0], keys)
-    return np.where(found, table[1][at], missing) if len(table[0]) else np.full(len(keys), missing)
-
-
-def grow_tree(frequent: pa.Table, words: np.ndarray, counts: np.ndarray, total: float) -> SuffixTree:
-    """The tree from frequent n-grams and the counts of frequent words; ``total`` is the base's denominator."""
-    order = np.argsort(words)
-    base = words[order], (counts[order] + 0.5) / total
-    names = mix(words)
-    order = np.argsort(names)
-    often = names[order], counts[order].astype(float)
-    grams, states = [], []
-    for depth in range(1, DEPTH + 1):
-        rows = frequent.filter(pc.equal(frequent.column("depth"), depth))
-        context, suffix, word = (rows.column(c).to_numpy().view(np.uint64) for c in ("context", "suffix", "word"))
-        n, seen = rows.column("n").to_numpy().astype(float), _values(often, context, 0.0)
-        context, suffix, word, n, seen = (x[seen > 0] for x in (context, suffix, word, n, seen))
-        below = _values(base, word, 0.5 / total)
-        if depth == 2:
-            below = _values(grams[0], _join(suffix, word), 0.0) + _values(states[0], suffix, 1.0) * below
-        share = (n - DISCOUNT) / seen
-        name, group = np.unique(context, return_inverse=True)
-        passed = np.maximum(1 - np.bincount(group, share, len(name)), 1e-9)
-        times, listed = np.zeros(len(name)), np.bincount(group, n, len(name))
-        times[group] = seen
-        # Occurrences times divergence: what the listed words gain, less what all others lose.
-        gain = np.bincount(group, n * np.log((share + passed[group] * below) / below), len(name))
-        gain = gain + np.maximum(times - listed, 0) * np.log(passed)
-        keep = gain >= LEAST_GAIN
-        gram = _join(context, word)
-        order = np.argsort(gram)
-        mine = order[keep[group][order]]
-        grams.append((gram[mine], share[mine]))
-        states.append((name[keep], passed[keep]))
-        often = gram[order], n[order]
-    return SuffixTree(grams, states)
+        out = np.zeros((DEPTH + 1, n), dtype=np.uint64)
+        out[0] = mix(hashes)
+        for depth in range(1, DEPTH + 1):
+            out[depth, 1:] = mix(out[depth - 1, :-1] * np.uint64(31) + hashes[1:])
+        return out, place >= np.arange(DEPTH + 1)[:, None]
+
+
+class _Sums(NamedTuple):
+    """Sorted keys of a block and its own sum for each."""
+
+    keys: np.ndarray
+    sums: np.ndarray
+
+
+class _Model:
+    """What a block knows of the tree, from the sums over all blocks that it has got so far."""
+
+    def __init__(self, row: dict, n_train: int):
+        self.block, self.n_train = _Block.read(row), n_train
+        self.train = self.block.train
+        grams, inside = self.block.grams()
+        self.where = list(inside)
+        self.asked = [np.unique(g[i], return_inverse=True) for g, i in zip(grams, inside)]
+        if "times" in row:
+            self.times = np.stack(self._replies(row["times"]))
+            # The context of a word is the n-gram that ends before it. Only one that recurs can have frequent next words.
+            self.seen = np.zeros((DEPTH, len(self.train)))
+            self.seen[:, 1:] = self.times[:-1, :-1]
+            self.known = inside[1:] & (self.seen >= LEAST_TIMES)
+            self.where = list(self.known)
+            self.asked = [np.unique(g[:-1][k[1:]], return_inverse=True) for g, k in zip(grams, self.known)]
+            # The number of distinct words comes first, under a key of its own.
+            self.distinct = np.frombuffer(row["rest"][0], np.float64)[0] if "rest" in row else 0.0
+            self.rest, self.gains = (self._replies(row[name][1:]) if name in row else None for name in ("rest", "gain"))
+
+    def _replies(self, parts: list[bytes]) -> list[np.ndarray]:
+        """The sums that came back, at the words whose keys they belong to."""
+        sums, out = np.frombuffer(b"".join(parts), np.float64), []
+        for where, (keys, index) in zip(self.where, self.asked):
+            out.append(np.zeros(len(where)))
+            out[-1][where] = sums[: len(keys)][index]
+            sums = sums[len(keys) :]
+        return out
+
+    def _add(self, values: list[np.ndarray]) -> list[_Sums]:
+        return [_Sums(keys, np.bincount(index, v[where], len(keys))) for v, where, (keys, index) in zip(values, self.where, self.asked)]
+
+    def count(self) -> list[_Sums]:
+        """How often each n-gram occurs in training texts."""
+        return self._add([self.train] * (DEPTH + 1))
+
+    def leave(self) -> list[_Sums]:
+        """The number of distinct words, and the occurrences that each context leaves to its suffix."""
+        times = np.maximum(self.times, 1)
+        rest = np.where(times[1:] >= LEAST_TIMES, DISCOUNT / times[1:], 1.0) * self.train
+        return [_Sums(np.zeros(1, np.uint64), np.array([(self.train / times[0]).sum()])), *self._add(list(rest))]
+
+    def base(self) -> np.ndarray:
+        """Probability of each word by its frequency alone."""
+        return (self.times[0] + 0.5) / (self.n_train + 0.5 * (round(self.distinct) + 1))
+
+    def climb(self, states: np.ndarray) -> Iterator[np.ndarray]:
+        """Probability of each word by contexts of up to 0, 1, ... words, where only ``states`` count."""
+        p = self.base()
+        yield p
+        for depth in range(DEPTH):
+            at = np.flatnonzero(states[depth])
+            times = self.times[depth + 1, at]
+            p = p.copy()
+            p[at] = (np.where(times >= LEAST_TIMES, times - DISCOUNT, 0.0) + self.rest[depth][at] * p[at]) / self.seen[depth, at]
+            yield p
+
+    def gain(self) -> list[_Sums]:
+        """Nats that the training texts gain by each context over its suffix."""
+        logs = [np.log(p) for p in self.climb(self.known)]
+        return [_Sums(np.zeros(1, np.uint64), np.zeros(1)), *self._add([(b - a) * self.train for a, b in zip(logs, logs[1:])])]
+
+    def score(self) -> np.ndarray:
+        """Probability of each word by the tree."""
+        *_, p = self.climb(self.known & (np.stack(self.gains) >= LEAST_GAIN))
+        return p
+
+
+def _with_sums(blocks: DataFrame, name: str, ask: Callable[[dict], list[_Sums]], shards: int) -> DataFrame:
+    """``blocks`` with a column ``name``: for the keys that ``ask`` finds in a block, the sums over all blocks, by shard."""
+    borders = np.array([(s << 64) // shards for s in range(1, shards)], dtype=np.uint64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                for part, (keys, sums) in enumerate(ask(row)):
+                    cuts = np.searchsorted(keys, borders)
+                    sent = [(row["block"], part * shards + s, k.tobytes(), x.tobytes()) for s, (k, x) in enumerate(zip(np.split(keys, cuts), np.split(sums, cuts))) if len(k)]
+                    if sent:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*sent), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], names=["block", "shard", "keys", "sums"])
+
+    def add(key: tuple[pa.Scalar], asked: pa.Table) -> pa.Table:
+        # In order of blocks, so that rounding is the same in every run.
+        asked = asked.sort_by("block")
+        keys = [np.frombuffer(k, np.uint64) for k in asked.column("keys").to_pylist()]
+        _, index = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(index, np.concatenate([np.frombuffer(x, np.float64) for x in asked.column("sums").to_pylist()]))[index]
+        replies = [part.tobytes() for part in np.split(total, np.cumsum([len(k) for k in keys])[:-1])]
+        return pa.table({"block": asked.column("block"), "shard": asked.column("shard"), "sums": pa.array(replies, pa.binary())})
+
+    asked = blocks.mapInArrow(send, "block long, shard int, keys binary, sums binary")
+    sums = stored(asked.groupBy("shard").applyInArrow(add, "block long, shard int, sums binary"))
+    replies = sums.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "sums")))["sums"].alias(name))
+    return blocks.join(replies, "block")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -194,59 +214,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
     blocks = stored(rows.filter("doc_id IS NOT NULL").mapInArrow(_blocks, _BLOCK))
-    n_train = blocks.agg(F.coalesce(F.sum("n_train"), F.lit(0))).first()[0]
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    often = max(2, SHARE * n_train)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, row in zip(batch.column("block").to_pylist(), batch.drop_columns(["block", "n_train"]).to_pylist()):
-                block = _Block.read(row)
-                counts = np.bincount(block.words[np.repeat(~block.held, block.sizes)], minlength=len(block.vocabulary)).astype(np.uint32)
-                shard = (block.vocabulary % np.uint64(shards)).astype(np.int64)
-                mine = [np.flatnonzero(shard == s) for s in range(shards)]
-                columns = [[number] * shards, list(range(shards)), [block.vocabulary[m].tobytes() for m in mine], [counts[m].tobytes() for m in mine]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], names=["block", "shard", "words", "counts"])
-
-    def answer(key: tuple[pa.Scalar], asked: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w, np.uint64) for w in asked.column("words").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in asked.column("counts").to_pylist()])
-        known, index = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(index, counts, len(known)).astype(np.int64)
-        cuts = np.cumsum([len(w) for w in words])[:-1]
-        frequent = total >= often
-        # The row of block -1 tells the shard's number of distinct training words and its frequent ones.
-        numbers = [*asked.column("block").to_pylist(), -1]
-        replies = [*(part.tobytes() for part in np.split(total[index], cuts)), total[frequent].tobytes()]
-        names = [*[None] * len(words), known[frequent].tobytes()]
-        distinct = [*[0] * len(words), int((total > 0).sum())]
-        return pa.table({"block": pa.array(numbers, pa.int64()), "shard": pa.array([key[0].as_py()] * len(numbers), pa.int32()), "counts": pa.array(replies, pa.binary()), "words": pa.array(names, pa.binary()), "n": pa.array(distinct, pa.int64())})
-
-    asked = blocks.mapInArrow(ask, "block long, shard int, words binary, counts binary")
-    answers = stored(asked.groupBy("shard").applyInArrow(answer, "block long, shard int, counts binary, words binary, n long"))
-    summary = answers.filter("block = -1").toArrow()
-    distinct = sum(summary.column("n").to_pylist())
-    total = n_train + 0.5 * (distinct + 1)
-    frequent = blocks.mapInArrow(_frequent, "depth int, context long, suffix long, word long, n long")
-    frequent = frequent.groupBy("depth", "context", "suffix", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= often).toArrow()
-    words = np.frombuffer(b"".join(summary.column("words").to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(summary.column("counts").to_pylist()), np.int64)
-    tree = docs.sparkSession.sparkContext.broadcast(grow_tree(frequent, words, counts, total))
+    n_train, n_words = blocks.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_words // SHARD_WORDS)
+    blocks = blocks.drop("n_train", "n_words")
+    for name, ask in (("times", _Model.count), ("rest", _Model.leave), ("gain", _Model.gain)):
+        blocks = _with_sums(blocks, name, lambda row, ask=ask: ask(_Model(row, n_train)), shards)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                block, counts = _Block.read(row), np.zeros(len(row["vocabulary"]) // 8, dtype=np.int64)
-                shard = (block.vocabulary % np.uint64(shards)).astype(np.int64)
-                for reply in row["replies"]:
-                    counts[shard == reply["shard"]] = np.frombuffer(reply["counts"], np.int64)
-                base = np.log((counts + 0.5) / total)[block.words]
+                model = _Model(batch.slice(at, 1).to_pylist()[0], n_train)
+                block = model.block
                 first = np.cumsum(block.sizes) - block.sizes
-                sums = [np.add.reduceat(x, first) for x in ((counts > 0)[block.words].astype(np.int64), base / np.log(10), tree.value.log_probability(block, base) / np.log(10))]
+                sums = [np.add.reduceat(x, first) for x in ((model.times[0] > 0).astype(np.int64), np.log10(model.base()), np.log10(model.score()))]
                 columns = [block.docs, block.held, block.sizes, sums[0], np.full(len(first), n_train), sums[1], sums[2]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    replies = answers.filter("block >= 0").groupBy("block").agg(F.collect_list(F.struct("shard", "counts")).alias("replies"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.join(replies, "block").drop("block", "n_train").mapInArrow(score, schema)
+    return blocks.mapInArrow(score, schema)
