@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.text import mix, span_hashes, text_bytes, text_slices, word_spans
 
 SIMILARITY = 0.8
-SHORTEST = 5
-GRAM = 2, 3
+GRAM = 1, 2, 3  # for items of one word, of fewer than LONG_ITEM, and of more
 LONG_ITEM = 10
 ITEMS_AT_ONCE = 10_000
 WALKS, TABLES, SAMPLED = 6, 12, 2
@@ -38,11 +37,13 @@ WALKS, TABLES, SAMPLED = 6, 12, 2
 # Punctuation separates words like white space does.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[c for c in range(33, 127) if not chr(c).isalnum()]] = 32
+# Scripts without spaces between words: each character, with its marks, is a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*)"
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, in lower case and without punctuation, and the first word of each text."""
-    raw, offsets = text_bytes(pc.utf8_lower(texts))
+    raw, offsets = text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), UNSPACED, r" \1 "))
     raw = PLAIN[raw]
     starts, ends, bounds = word_spans(raw, offsets)
     return span_hashes(raw, starts, ends), bounds
@@ -79,7 +80,7 @@ def share_bucket(left: np.ndarray, right: np.ndarray, which: np.ndarray, size: i
     for walk in range(WALKS):
         same = random_walk(left, np.full(len(left), size), walk) == random_walk(right, np.full(len(right), size), walk)[which]
         for _ in range(TABLES):
-            out |= same[:, random.choice(size, SAMPLED, replace=False)].all(axis=1)
+            out |= same[:, random.choice(size, min(SAMPLED, size), replace=False)].all(axis=1)
     return out
 
 
@@ -107,12 +108,12 @@ class Items:
 
     def __init__(self, ids: list[int], texts: pa.Array):
         words, bounds = words_of(texts)
-        self.items = [(i, words[a:b]) for i, a, b in zip(ids, bounds[:-1], bounds[1:]) if b - a >= SHORTEST]
+        self.items = [(i, words[a:b]) for i, a, b in zip(ids, bounds[:-1], bounds[1:]) if b > a]
         self.sizes = np.array([len(w) for _, w in self.items], dtype=np.int64)
         self.edits = np.array([allowed_edits(n) for n in self.sizes], dtype=np.int64)
         self.index = []
         for gram in GRAM:
-            mine = [k for k, n in enumerate(self.sizes) if (n >= LONG_ITEM) == (gram == GRAM[1])]
+            mine = [k for k, n in enumerate(self.sizes) if gram == GRAM[int(n > 1) + int(n >= LONG_ITEM)]]
             grams = [grams_of(self.items[k][1], gram) for k in mine]
             flat = np.concatenate([*grams, np.zeros(0, np.uint64)])
             owner = np.repeat(np.array(mine, dtype=np.int64), [len(g) for g in grams])
@@ -179,8 +180,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item gives one row per document, for its closest and then
-    earliest occurrence. Items that are null or have fewer than ``SHORTEST`` words
-    are not searched, as clean texts hold such phrases too. Repeated rows of either table repeat the result.
+    earliest occurrence. Items of fewer than five words allow no edit, so only exact
+    copies of them count; items without a word are not searched. Repeated rows of
+    either table repeat the result.
     """
     schema = "doc_id long, item_id long, first_word long, end_word long, edits long"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
