@@ -23,7 +23,6 @@ from tarmac.llm.tokens import tokenizer
 
 LENGTH = 1024
 SHARD = 2000
-QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 _PIECE = "doc_id long, start long, doc_tokens long, ids binary"
 _PACKED = "doc_id long, start long, doc_tokens long, ids binary, sequence_id long, offset long"
@@ -42,11 +41,11 @@ class Bm25Index:
         self.idf = np.log1p((n - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * sizes[self.doc] / max(1.0, sizes.mean()))
         self.weight = np.repeat(self.idf, df) * tf * (K1 + 1) / (tf + norm)
-        # A text asks for its rarest terms among those that another text has too.
-        order = np.lexsort((np.repeat(np.where(df > 1, -self.idf, 1.0), df), self.doc))
-        row = np.repeat(np.arange(len(df)), df)[order]
-        first = np.searchsorted(self.doc[order], np.arange(n + 1))
-        self.queries = [row[a : min(b, a + QUERY_TERMS)] for a, b in zip(first[:-1], first[1:])]
+        # A text asks for all its terms that another text has too.
+        row = np.repeat(np.arange(len(df)), df)
+        shared = np.flatnonzero(df[row] > 1)
+        order = shared[np.argsort(self.doc[shared], kind="stable")]
+        self.queries = np.split(row[order], np.searchsorted(self.doc[order], np.arange(1, n)))
         self.size = n
 
     def scores(self, text: int) -> np.ndarray:
