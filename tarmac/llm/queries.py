@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import coder, jaccard, language, leaks, lines, packing, quality, repeats, suffix_tree, vectors
+from tarmac.llm import coder, jaccard, language, leaks, lines, packing, quality, repeats, shards, suffix_tree, vectors
 from tarmac.llm.text import fold
 from tarmac.session import checkpoint_dir
 
@@ -84,3 +84,11 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, learned from four of five folds."""
     docs = _table(spark, folder, "documents")
     return suffix_tree.score_texts(docs.select("doc_id", "text", (fold(F.col("doc_id"), 5) == 1).alias("held_out")))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to 24 shards whose numbers of rows differ by one at most."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = shards.assign_shards(docs, "doc_id", 24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
