@@ -1,30 +1,16 @@
-"""Shared fixtures: one local Spark session, table folders and DuckDB views.
-
-The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` table
-sets comes from the environment variable ``TEST_DATA_DIR``.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder. Python workers import the library from the repository root."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
 from tarmac.session import build_session
 
-TABLES = ["road_nodes", "road_edges", "zones", "gps_points", "gps_traces"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
@@ -46,49 +32,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tarmac-out-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
-
-
-def _key(row):
-    return tuple((v is None, "" if v is None else (round(v, 9) if isinstance(v, float) else v)) for v in row)
-
-
-def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9, ordered: bool = False):
-    """Compare two results as multisets of rows (or in order), floats to a relative tolerance."""
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got), rows_of(want)
-    assert len(g) == len(w), f"row counts differ: got {len(g)}, want {len(w)}"
-    if not ordered:
-        g, w = sorted(g, key=_key), sorted(w, key=_key)
-    for a, b in zip(g, w):
-        for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (a, b)
-                else:
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12), (a, b)
-            else:
-                assert x == y, (a, b)

@@ -181,7 +181,7 @@ def _clip_python(pts, box):
 def test_clip_cut_matches_python_on_real_lines(spark):
     import re
 
-    from conftest import table_dir
+    from support import table_dir
     from tarmac.operators.edges import clip_edges_cut_to_bbox
     from tarmac.sources.tables import read_table
 

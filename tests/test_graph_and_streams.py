@@ -16,7 +16,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from conftest import table_dir
+from support import table_dir
 from tarmac.functions import wkt as W
 from tarmac.plans import jobs
 from tarmac.streaming import gps

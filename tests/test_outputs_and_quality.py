@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from support import table_dir
 from tarmac.functions import wkt as W
 from tarmac.plans import jobs
 from tarmac.sources import csv as C

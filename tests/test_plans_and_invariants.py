@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from support import table_dir
 from tarmac.operators import proximity as X
 from tarmac.operators import spatial_join as SJ
 from tarmac.plans import jobs

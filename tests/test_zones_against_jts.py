@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from conftest import table_dir
+from support import table_dir
 
 from tarmac.operators import zones as Z
 
