@@ -24,6 +24,13 @@ def great_circle_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(h), F.sqrt(F.greatest(1 - h, F.lit(0.0))))
 
 
+def located_fixes(points: DataFrame) -> DataFrame:
+    """One row per ``ping_id``: its earliest-received copy with a usable point, whose place is ``px, py``."""
+    fields = ["vehicle_id", "trip_id", "recorded_at", "point_wkt", "px", "py"]
+    first = F.min_by(F.struct(*fields), F.struct("received_at", "point_wkt"))
+    return gps_probes(points).groupBy("ping_id").agg(first.alias("f")).select("ping_id", "f.*")
+
+
 def trip_speed_profile(points: DataFrame, edges: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Per trip, the roads driven in order, with the speed between fixes and the posted limit.
 
@@ -32,9 +39,7 @@ def trip_speed_profile(points: DataFrame, edges: DataFrame, tolerance: float = 0
     is the distance from each of its fixes back to the trip's fix before it,
     summed, over the summed time; NULL where no time has passed.
     """
-    probes = gps_probes(points.filter("trip_id IS NOT NULL"))
-    fields = ["vehicle_id", "trip_id", "recorded_at", "point_wkt", "px", "py"]
-    fixes = probes.groupBy("ping_id").agg(F.min_by(F.struct(*fields), F.struct("received_at", "point_wkt")).alias("f")).select("ping_id", "f.*")
+    fixes = located_fixes(points.filter("trip_id IS NOT NULL"))
     lines = parsed_edges(edges).select(
         "u", "v", "key", "highway", number(F.col("maxspeed")).alias("posted_kmh"), "segs", "xmin", "ymin", "xmax", "ymax"
     )

@@ -22,6 +22,8 @@ from tarmac.operators import graph as GR
 from tarmac.operators import matching as M
 from tarmac.operators import nodes as N
 from tarmac.operators import proximity as X
+from tarmac.operators import reachability as RE
+from tarmac.operators import routes as RT
 from tarmac.operators import summary as SM
 from tarmac.operators import topology as T
 from tarmac.operators import trips as TR
@@ -334,6 +336,11 @@ def late_fix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.late_fix_report(_points(spark, data_dir))
 
 
+def match_trips_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fix of a GPS trip, the road and direction driven, chosen so that the whole trip hangs together."""
+    return RT.match_trips_to_routes(_points(spark, data_dir), _edges(spark, data_dir))
+
+
 # Zones ------------------------------------------------------------------------------
 
 
@@ -397,6 +404,11 @@ def connected_road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return GR.connected_road_components(_edges(spark, data_dir))
 
 
+def find_one_way_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Junctions that one-way streets let drivers reach but not leave, or leave but not reach."""
+    return RE.find_one_way_traps(_edges(spark, data_dir))
+
+
 def shortest_travel_time_from_node(
     spark: SparkSession, data_dir: str, latitude: float = 39.0, longitude: float = 33.5
 ) -> DataFrame:
