@@ -26,9 +26,7 @@ def great_circle_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Co
 
 def located_fixes(points: DataFrame) -> DataFrame:
     """One row per ``ping_id``: its earliest-received copy with a usable point, whose place is ``px, py``."""
-    fields = ["vehicle_id", "trip_id", "recorded_at", "point_wkt", "px", "py"]
-    first = F.min_by(F.struct(*fields), F.struct("received_at", "point_wkt"))
-    return gps_probes(points).groupBy("ping_id").agg(first.alias("f")).select("ping_id", "f.*")
+    return gps_probes(points, ["ping_id"])
 
 
 def trip_speed_profile(points: DataFrame, edges: DataFrame, tolerance: float = 0.0005) -> DataFrame:

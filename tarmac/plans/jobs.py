@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac import session as S
 from tarmac.operators import clustering as CL
+from tarmac.operators import cube as CU
 from tarmac.operators import edges as E
 from tarmac.operators import graph as GR
 from tarmac.operators import matching as M
@@ -24,6 +25,7 @@ from tarmac.operators import nodes as N
 from tarmac.operators import proximity as X
 from tarmac.operators import reachability as RE
 from tarmac.operators import routes as RT
+from tarmac.operators import sightings as SG
 from tarmac.operators import summary as SM
 from tarmac.operators import topology as T
 from tarmac.operators import trips as TR
@@ -341,6 +343,26 @@ def match_trips_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.match_trips_to_routes(_points(spark, data_dir), _edges(spark, data_dir))
 
 
+def last_fix_before_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per GPS trace, where and when its vehicle was last seen before."""
+    return SG.last_fix_before_trace(_traces(spark, data_dir), _points(spark, data_dir))
+
+
+def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of trips of different vehicles that were at one place at about one time."""
+    return SG.vehicle_encounters(_points(spark, data_dir))
+
+
+def fix_cube(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Fixes and vehicles by day, map cell and provider in every combination.
+
+    The totals per day are added to ``table``. Give the same one again with the fixes of a new day to go on from there.
+    """
+    table = table or S.output_dir(spark, "fix_totals")
+    CU.add_days(_points(spark, data_dir), table)
+    return CU.fix_cube(spark, table)
+
+
 # Zones ------------------------------------------------------------------------------
 
 

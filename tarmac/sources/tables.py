@@ -207,13 +207,14 @@ def parsed_zones(zones: DataFrame, simple_only: bool = True) -> DataFrame:
     return out
 
 
-def gps_probes(points: DataFrame) -> DataFrame:
-    """One probe per distinct (ping_id, trimmed point_wkt) with a usable point.
+def gps_probes(points: DataFrame, keys: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
+    """One probe per distinct (ping_id, trimmed point_wkt), or per ``keys``, with a usable point.
 
     A fix can arrive more than once; the probe keeps the fields of its
-    earliest-received copy (``vehicle_id``, ``trip_id``, ``recorded_at``,
-    ``received_at``). Copies of one fix are pre-aggregated map-side, so a
-    device that repeats many fixes cannot make one reducer hot.
+    earliest-received copy: ``vehicle_id``, ``trip_id``, ``recorded_at``,
+    ``received_at``, its place ``px, py`` and the columns in ``extra``. Copies of
+    one fix are pre-aggregated map-side, so a device that repeats many fixes
+    cannot make one reducer hot.
     """
     parsed = with_columns_once(points, {"_pt": W.point_struct("point_wkt"), "wkt_trim": W.trim_ws(F.col("point_wkt"))})
     valid = (
@@ -223,24 +224,12 @@ def gps_probes(points: DataFrame) -> DataFrame:
         .withColumn("point_wkt", F.col("wkt_trim"))
         .drop("wkt_trim", "_pt")
     )
-    first = F.min_by(
-        F.struct("vehicle_id", "trip_id", "recorded_at", "received_at"),
-        F.struct("received_at", "recorded_at", "vehicle_id", "trip_id"),
-    )
-    return (
-        valid.groupBy("ping_id", "point_wkt")
-        .agg(first.alias("f"), F.first("px").alias("px"), F.first("py").alias("py"))
-        .select(
-            "ping_id",
-            "point_wkt",
-            F.col("f.vehicle_id").alias("vehicle_id"),
-            F.col("f.trip_id").alias("trip_id"),
-            F.col("f.recorded_at").alias("recorded_at"),
-            F.col("f.received_at").alias("received_at"),
-            "px",
-            "py",
-        )
-    )
+    keys = keys or ["ping_id", "point_wkt"]
+    names = ["ping_id", "point_wkt", "vehicle_id", "trip_id", "recorded_at", "received_at", "px", "py", *(extra or [])]
+    fields = [n for n in names if n not in keys]
+    order = [n for n in ("received_at", "recorded_at", "vehicle_id", "trip_id", "point_wkt") if n not in keys]
+    first = F.min_by(F.struct(*fields), F.struct(*order))
+    return valid.groupBy(*keys).agg(first.alias("f")).select(*[n if n in keys else f"f.{n}" for n in names])
 
 
 def parsed_traces(traces: DataFrame) -> DataFrame:
