@@ -51,7 +51,7 @@ def _lit(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _let(value_sql: str, name: str, body_sql: str) -> str:
+def let_sql(value_sql: str, name: str, body_sql: str) -> str:
     """SQL for ``body_sql`` with ``name`` bound to ``value_sql``, which is evaluated once."""
     return f"element_at(transform(array({value_sql}), {name} -> {body_sql}), 1)"
 
@@ -78,24 +78,24 @@ def _all_finite_sql(verts: str, var: str) -> str:
     return f"forall({verts}, {var} -> {_finite_sql(f'{var}.x')} AND {_finite_sql(f'{var}.y')})"
 
 
-def _point_sql(t: str) -> str:
+def point_sql(t: str) -> str:
     pat = _lit(POINT_RE)
     xy = (
         f"named_struct('x', try_cast(regexp_extract({t}, {pat}, 1) AS DOUBLE), "
         f"'y', try_cast(regexp_extract({t}, {pat}, 2) AS DOUBLE))"
     )
     finite = f"{_finite_sql('q_.x')} AND {_finite_sql('q_.y')}"
-    return f"IF({t} RLIKE {pat}, {_let(xy, 'q_', f'IF({finite}, q_, NULL)')}, NULL)"
+    return f"IF({t} RLIKE {pat}, {let_sql(xy, 'q_', f'IF({finite}, q_, NULL)')}, NULL)"
 
 
-def _line_sql(t: str) -> str:
+def line_sql(t: str) -> str:
     pat = _lit(LINE_RE)
     verts = _vertices_sql(f"regexp_extract({t}, {pat}, 1)", "p_")
-    checked = _let(verts, "vs_", f"IF(size(vs_) >= 2 AND {_all_finite_sql('vs_', 'v_')}, vs_, NULL)")
+    checked = let_sql(verts, "vs_", f"IF(size(vs_) >= 2 AND {_all_finite_sql('vs_', 'v_')}, vs_, NULL)")
     return f"IF({t} RLIKE {pat}, {checked}, NULL)"
 
 
-def _polygon_sql(t: str) -> str:
+def polygon_sql(t: str) -> str:
     pat = _lit(POLYGON_RE)
     ring_texts = f"split(regexp_extract({t}, {pat}, 1), {_lit(r'\)\s*,\s*\(')})"
     rings = f"transform({ring_texts}, rt_ -> {_vertices_sql('rt_', 'p_')})"
@@ -104,17 +104,17 @@ def _polygon_sql(t: str) -> str:
         f"{_all_finite_sql('r_', 'v_')} AND "
         "try_element_at(r_, 1).x = try_element_at(r_, -1).x AND try_element_at(r_, 1).y = try_element_at(r_, -1).y)"
     )
-    checked = _let(rings, "rs_", f"IF({ring_ok}, rs_, NULL)")
+    checked = let_sql(rings, "rs_", f"IF({ring_ok}, rs_, NULL)")
     return f"IF({t} RLIKE {pat}, {checked}, NULL)"
 
 
-def _on_trimmed_sql(col: str, body) -> str:
+def on_trimmed_sql(col: str, body) -> str:
     """SQL for ``body(t)`` with ``t`` bound once to the white-space-trimmed text of column ``col``."""
-    return _let(_trim_sql(col), "t_", body("t_"))
+    return let_sql(_trim_sql(col), "t_", body("t_"))
 
 
 def _on_trimmed(col: str, body) -> Column:
-    return F.expr(_on_trimmed_sql(col, body))
+    return F.expr(on_trimmed_sql(col, body))
 
 
 def trim_ws(text: Column) -> Column:
@@ -128,7 +128,7 @@ def trim_ws(text: Column) -> Column:
 
 def point_struct(col: str) -> Column:
     """struct(x, y) of a usable WKT POINT in column ``col`` (trimmed, two finite coordinates), else NULL."""
-    return _on_trimmed(col, _point_sql)
+    return _on_trimmed(col, point_sql)
 
 
 def point_xy(col: str) -> tuple[Column, Column]:
@@ -139,7 +139,7 @@ def point_xy(col: str) -> tuple[Column, Column]:
 
 def line_vertices(col: str) -> Column:
     """Vertex array of a usable WKT LINESTRING in column ``col`` (two or more finite vertices), else NULL."""
-    return _on_trimmed(col, _line_sql)
+    return _on_trimmed(col, line_sql)
 
 
 def polygon_rings(col: str) -> Column:
@@ -149,7 +149,7 @@ def polygon_rings(col: str) -> Column:
     starts. Self-crossing rings still parse; see ``operators.zones`` for the
     simplicity check that polygon joins apply on top of this.
     """
-    return _on_trimmed(col, _polygon_sql)
+    return _on_trimmed(col, polygon_sql)
 
 
 def _geom_sql(kind: str, rings_sql: str) -> str:
@@ -160,24 +160,24 @@ def _geom_sql(kind: str, rings_sql: str) -> str:
         f"'xmin', array_min(transform({shell}, v_ -> v_.x)), 'ymin', array_min(transform({shell}, v_ -> v_.y)), "
         f"'xmax', array_max(transform({shell}, v_ -> v_.x)), 'ymax', array_max(transform({shell}, v_ -> v_.y))))"
     )
-    return _let(rings_sql, "g_", body)
+    return let_sql(rings_sql, "g_", body)
 
 
 def parse_point(col: str) -> Column:
     """geom of a usable WKT POINT, else NULL."""
-    rings = _let(_on_trimmed_sql(col, _point_sql), "pt_", "IF(pt_ IS NULL, NULL, array(array(pt_)))")
+    rings = let_sql(on_trimmed_sql(col, point_sql), "pt_", "IF(pt_ IS NULL, NULL, array(array(pt_)))")
     return F.expr(_geom_sql("point", rings))
 
 
 def parse_line(col: str) -> Column:
     """geom of a usable WKT LINESTRING, else NULL."""
-    rings = _let(_on_trimmed_sql(col, _line_sql), "ln_", "IF(ln_ IS NULL, NULL, array(ln_))")
+    rings = let_sql(on_trimmed_sql(col, line_sql), "ln_", "IF(ln_ IS NULL, NULL, array(ln_))")
     return F.expr(_geom_sql("linestring", rings))
 
 
 def parse_polygon(col: str) -> Column:
     """geom of a usable WKT POLYGON, else NULL."""
-    return F.expr(_geom_sql("polygon", _on_trimmed_sql(col, _polygon_sql)))
+    return F.expr(_geom_sql("polygon", on_trimmed_sql(col, polygon_sql)))
 
 
 def parse_any(col: str) -> Column:

@@ -20,8 +20,9 @@ from tarmac.functions import geometry as G
 from tarmac.functions import grid
 from tarmac.functions import sql_fragments as _sql
 from tarmac.functions.frames import utc_day, with_columns_once
+from tarmac.functions.sql import register
 from tarmac.operators import spatial_join as SJ
-from tarmac.sources.tables import NODE_COLUMNS, gps_probes, number, parsed_edges, parsed_nodes
+from tarmac.sources.tables import NODE_COLUMNS, gps_probes, number, parsed_edges, parsed_nodes, parsed_traces
 
 
 def simple_zone_ids(parsed: DataFrame, cell_size: float = 0.01) -> DataFrame:
@@ -181,6 +182,23 @@ def zone_road_length_clipped(edges: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def trace_zone_relations(traces: DataFrame, zones: DataFrame, distance: float = 0.0005) -> DataFrame:
+    """Each trace with every zone within ``distance`` of it: how far away, whether they share a point, and whether it stays inside.
+
+    The grid finds pairs whose boxes come that close. The answers come from the SQL geometry functions.
+    """
+    register(traces.sparkSession)
+    lines = parsed_traces(traces).select("trace_id", "line_wkt", "segs", "xmin", "ymin", "xmax", "ymax")
+    grown = {f"z_{side}": F.col(f"z_{side}") + sign * distance for side, sign in (("xmin", -1), ("ymin", -1), ("xmax", 1), ("ymax", 1))}
+    texts = zones.select("zone_id", F.col("geometry").alias("zone_wkt"))
+    near = SJ.lines_zones_candidates(lines, zone_side(zones).withColumns(grown)).select("trace_id", "line_wkt", "zone_id").join(texts, "zone_id")
+    measured = near.withColumn("measured", F.expr("st_distance(line_wkt, zone_wkt)"))
+    found = with_columns_once(measured, {"dist": F.col("measured")}).filter(F.col("dist") <= distance)
+    return found.select(
+        "trace_id", "zone_id", "dist", (F.col("dist") == 0).alias("intersects"), F.expr("st_within(line_wkt, zone_wkt)").alias("within")
+    )
+
+
 def zone_node_profile(nodes: DataFrame, zones: DataFrame) -> DataFrame:
     """Per simple zone (even one covering nothing): covered node rows, dead ends and major junctions."""
     points = parsed_nodes(nodes).select("px", "py", number(F.col("street_count")).alias("sc"))

@@ -22,6 +22,7 @@ from tarmac.operators import edges as E
 from tarmac.operators import graph as GR
 from tarmac.operators import matching as M
 from tarmac.operators import nodes as N
+from tarmac.operators import overlap as OV
 from tarmac.operators import proximity as X
 from tarmac.operators import reachability as RE
 from tarmac.operators import routes as RT
@@ -411,6 +412,16 @@ def zone_road_length_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.zone_road_length_clipped(_edges(spark, data_dir), _zones(spark, data_dir))
 
 
+def trace_zone_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GPS traces with the zones at or near them, answered by the SQL geometry functions."""
+    return Z.trace_zone_relations(_traces(spark, data_dir), _zones(spark, data_dir))
+
+
+def zone_overlap_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area that each two zones share, and its share of both."""
+    return OV.zone_overlap_area(_zones(spark, data_dir))
+
+
 def zone_node_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.zone_node_profile(_nodes(spark, data_dir), _zones(spark, data_dir))
 
