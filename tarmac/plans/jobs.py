@@ -35,7 +35,7 @@ from tarmac.sources import csv as C
 from tarmac.sources import layout as L
 from tarmac.sources import loaders as LD
 from tarmac.sources.tables import parsed_traces, read_table, table_path
-from tarmac.streaming import gps
+from tarmac.streaming import gps, sessions
 
 
 def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,3 +520,12 @@ def stream_zone_fix_counts_hourly(
     table, checkpoint = _stream_paths(spark, "zone_hour_contributions", table, checkpoint)
     gps.zone_hour_contributions_stream(spark, table_path(data_dir, "gps_points"), _zones(spark, data_dir), table, checkpoint)
     return gps.zone_hour_counts(gps.read_table(spark, table, [*gps.KEY, "zone_id", "vehicle_id", "window_start"]))
+
+
+def stream_vehicle_sessions(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Each vehicle's drives, with their start, end and fixes, once the stream has taken every row; restarts like ``stream_ingest_points``."""
+    table, checkpoint = _stream_paths(spark, "vehicle_sessions", table, checkpoint)
+    sessions.follow_vehicles(spark, table_path(data_dir, "gps_points"), table, checkpoint)
+    return sessions.read_sessions(spark, table)

@@ -78,17 +78,26 @@ def read_fix_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     )
 
 
-def _committed(df: DataFrame) -> DataFrame:
-    """Rows of one run per batch: the least run id among the complete runs of that batch."""
-    chosen = df.select("batch_id", "run").distinct().groupBy("batch_id").agg(F.min("run").alias("run"))
-    return df.join(chosen, ["batch_id", "run"], "left_semi")
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Store what one micro-batch adds to ``table``.
 
-
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    # A write only becomes visible when its job commits, so a run folder holding
-    # data files is always complete.
+    The files of a run appear one by one, so a run counts only once it is listed in the table's list of runs, which
+    gets one small file after the data is complete.
+    """
     run = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(os.path.join(table, f"batch_id={batch_id}", f"run={run}"))
+    listed = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("of_batch"), F.lit(run).alias("of_run"))
+    listed.coalesce(1).write.mode("append").parquet(f"{table}_runs")
+
+
+def read_batches(spark: SparkSession, table: str, last_only: bool = False) -> DataFrame:
+    """All rows of ``table``, or those of its last batch: of each batch one complete run, the one with the least id."""
+    runs = spark.read.parquet(f"{table}_runs").groupBy("of_batch").agg(F.min("of_run").alias("of_run"))
+    if last_only:
+        runs = runs.orderBy(F.desc("of_batch")).limit(1)
+    rows = spark.read.parquet(table)
+    same = (rows["batch_id"] == runs["of_batch"]) & (rows["run"].cast("string") == runs["of_run"])
+    return rows.join(F.broadcast(runs), same, "left_semi").drop("batch_id", "run")
 
 
 def _split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +128,7 @@ def _probes(batch: DataFrame) -> DataFrame:
     return fixes.select(*KEY, *ARRIVAL, F.col("x").alias("px"), F.col("y").alias("py"))
 
 
-def _run(query_builder, checkpoint: str) -> StreamingQuery:
+def run_stream(query_builder, checkpoint: str) -> StreamingQuery:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -140,10 +149,10 @@ def ingest_points(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = _split_batch(batch)
-        _write_batch(invalid, quarantine_table, batch_id)
-        _write_batch(earliest_copies(valid.select(*CLEAN_COLUMNS), KEY), clean_table, batch_id)
+        write_batch(invalid, quarantine_table, batch_id)
+        write_batch(earliest_copies(valid.select(*CLEAN_COLUMNS), KEY), clean_table, batch_id)
 
-    return _run(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
+    return run_stream(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
 
 
 def match_points_stream(
@@ -165,9 +174,9 @@ def match_points_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         best = M.match_probes_to_lines(_probes(batch), lines, tolerance)
-        _write_batch(best.select(*KEY, *ARRIVAL, "u", "v", "key", "dist"), match_table, batch_id)
+        write_batch(best.select(*KEY, *ARRIVAL, "u", "v", "key", "dist"), match_table, batch_id)
 
-    return _run(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
+    return run_stream(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
 
 
 def zone_hour_contributions_stream(
@@ -189,14 +198,14 @@ def zone_hour_contributions_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         covered = Z.points_covered_by_zone_side(_probes(batch), zone_side)
         rows = covered.select(*KEY, "zone_id", *ARRIVAL, utc_hour_start(F.col("recorded_at")).alias("window_start"))
-        _write_batch(rows, contributions_table, batch_id)
+        write_batch(rows, contributions_table, batch_id)
 
-    return _run(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
+    return run_stream(read_fix_stream(spark, source).writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """The rows of a table that a stream here has written: of every fix only the earliest-received copy."""
-    rows = _committed(spark.read.parquet(table)).drop("batch_id", "run")
+    rows = read_batches(spark, table)
     return earliest_copies(rows, [*KEY, "zone_id"] if "zone_id" in rows.columns else KEY).select(*columns)
 
 
