@@ -20,7 +20,9 @@ lineage stays short and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.session import cut_lineage as _cut
@@ -266,6 +268,58 @@ def ancestor_paths(parents: DataFrame) -> DataFrame:
     return state.select("node", "path")
 
 
+def breadth_first_forest(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """(node, parent) of a breadth-first spanning forest over undirected ``links`` (a, b), rooted at each component's least id."""
+    roots = labels.filter(F.col("node") == F.col("component")).select(F.col("node").alias("src"))
+    both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    depth = _cut(least_travel_times(shortcut_arcs(both.withColumn("w", F.lit(1.0))), roots))
+    ends = both.join(depth.select(F.col("node").alias("u"), F.col("d").alias("du")), "u").join(depth.select(F.col("node").alias("v"), F.col("d").alias("dv")), "v")
+    parent = ends.filter(F.col("du") + 1 == F.col("dv")).groupBy(F.col("v").alias("node")).agg(F.min("u").alias("parent"))
+    return _cut(labels.select("node").join(parent, "node", "left"))
+
+
+def subtree_totals(nodes: DataFrame, totals: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """For trees given as (node, parent, ...): each column in ``totals`` put together over the node and all nodes below it.
+
+    ``totals`` names what puts values together, a sum or ``F.bit_xor``. Like ``subtree_sizes``, each round doubles the
+    depth that a total covers.
+    """
+    state = _cut(nodes.select("node", F.col("parent").alias("jump"), *totals))
+    while not state.filter("jump IS NOT NULL").isEmpty():
+        reach = state.filter("jump IS NOT NULL").select(F.col("jump").alias("node"), *totals)
+        own = state.select("node", *totals)
+        grown = own.unionByName(reach).groupBy("node").agg(*[f(name).alias(name) for name, f in totals.items()])
+        ahead = state.select(F.col("node").alias("jump"), F.col("jump").alias("next"))
+        jumps = state.select("node", "jump").join(ahead, "jump", "left").select("node", F.col("next").alias("jump"))
+        state = _cut(grown.join(jumps, "node"))
+    return state.drop("jump")
+
+
+def critical_roads(edges: DataFrame) -> DataFrame:
+    """Roads whose closure splits what hangs together, with the number of nodes in the smaller part.
+
+    A road is a pair of nodes with a key, whatever its direction. Only roads of a spanning forest can be critical, and
+    only if no other link leads out of the tree below them. Each of those other links gets a random-looking 128-bit mark
+    at both of its ends. Below a road, marks of links that stay inside cancel out, so what is left is zero only if none
+    leaves; the odds that others cancel too are negligible at any size.
+    """
+    roads = edges.filter("u != v").select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b"), "key").distinct()
+    links = _cut(roads.groupBy("a", "b").agg(F.count(F.lit(1)).alias("roads"), F.min("key").alias("key")))
+    labels = _cut(component_labels(links.select("a", "b")))
+    parents = breadth_first_forest(links.select("a", "b"), labels)
+    tree = parents.filter("parent IS NOT NULL").select(F.least("node", "parent").alias("a"), F.greatest("node", "parent").alias("b"), "node")
+    others = links.join(tree, ["a", "b"], "left_anti")
+    marks = [F.xxhash64("a", "b").alias("mark"), F.xxhash64(F.lit("second"), "b", "a").alias("mark2")]
+    ends = others.select(F.explode(F.array("a", "b")).alias("node"), *marks).groupBy("node").agg(*[F.bit_xor(m).alias(m) for m in ("mark", "mark2")])
+    marked = parents.join(ends, "node", "left").fillna(0, ["mark", "mark2"]).withColumn("size", F.lit(1).cast("long"))
+    below = subtree_totals(marked, {"size": F.sum, "mark": F.bit_xor, "mark2": F.bit_xor})
+    sizes = labels.join(labels.groupBy("component").agg(F.count(F.lit(1)).alias("all")), "component").select("node", "all")
+    single = tree.join(links.filter("roads = 1"), ["a", "b"]).join(below.filter("mark = 0 AND mark2 = 0"), "node").join(sizes, "node")
+    return single.select(
+        F.col("a").alias("node_a"), F.col("b").alias("node_b"), "key", F.least(F.col("size"), F.col("all") - F.col("size")).alias("cut_off_nodes")
+    )
+
+
 def critical_nodes(edges: DataFrame) -> DataFrame:
     """Node ids whose removal splits their part of the road graph, with the number of parts.
 
@@ -281,24 +335,10 @@ def critical_nodes(edges: DataFrame) -> DataFrame:
     that is two or more. Every step is a join, a grouped minimum or a
     logarithmic number of rounds.
     """
-    links = (
-        edges.filter(F.col("u") != F.col("v"))
-        .select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b"))
-        .distinct()
-    )
-    links = _cut(links)
+    links = _cut(edges.filter("u != v").select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
     labels = component_labels(links)
-    roots = labels.filter(F.col("node") == F.col("component")).select(F.col("node").alias("src"))
-    both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        links.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    unit = both.withColumn("w", F.lit(1.0))
-    depth = _cut(least_travel_times(shortcut_arcs(unit), roots))
-    d_of = depth.select(F.col("node").alias("u"), F.col("d").alias("du"))
-    tight = both.join(d_of, "u").join(depth.select(F.col("node").alias("v"), F.col("d").alias("dv")), "v")
-    parent = tight.filter(F.col("du") + 1 == F.col("dv")).groupBy("v").agg(F.min("u").alias("parent"))
-    all_nodes = labels.select("node")
-    parents = all_nodes.join(parent.withColumnRenamed("v", "node"), "node", "left")
+    parents = breadth_first_forest(links, labels)
+    parent = parents.filter("parent IS NOT NULL").select(F.col("node").alias("v"), "parent")
     paths = _cut(ancestor_paths(parents))
 
     tree = parent.select(F.least("v", "parent").alias("a"), F.greatest("v", "parent").alias("b"))

@@ -470,6 +470,11 @@ def critical_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return GR.critical_nodes(_edges(spark, data_dir))
 
 
+def critical_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roads whose closure cuts a part of the network off."""
+    return GR.critical_roads(_edges(spark, data_dir))
+
+
 def approx_betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled betweenness of every node over least travel-time paths."""
     return GR.approx_betweenness_centrality(_edges(spark, data_dir))

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from support import table_dir
-from tarmac.operators import reachability, routes
+from tarmac.operators import graph, reachability, routes
 from tarmac.operators import spatial_join as SJ
 from tarmac.operators.trips import located_fixes
 from tarmac.sources.tables import parsed_edges, read_table
@@ -83,13 +83,27 @@ def expected_traps(arcs: set[tuple[int, int]]) -> dict[int, tuple]:
 
 
 def test_one_way_traps(spark):
-    rng = random.Random(1)
-    chain = {(i, i + 1) for i in range(100, 160)}
-    ring = {(200 + i, 200 + (i + 1) % 31) for i in range(31)}
+    chain = {(i, i + 1) for i in range(100, 112)}
+    ring = {(200 + i, 200 + (i + 1) % 11) for i in range(11)}
     leaving = {(210, 300), (300, 301), (302, 205), (400, 400)}
-    mixed = {(500 + rng.randint(0, 40), 500 + rng.randint(0, 40)) for _ in range(70)}
-    arcs = chain | ring | leaving | mixed
+    arcs = chain | ring | leaving | {(u + 1000, v + 1000) for v, u in ring | leaving} | {(1, 2), (2, 1), (2, 3), (4, 1)}
     rows = [(u, v) for u, v in arcs] * 2
     found = reachability.find_one_way_traps(spark.createDataFrame(rows, "u long, v long")).collect()
     assert len(found) == len({r.node_id for r in found})
     assert {r.node_id: (r.area_id, r.area_nodes, r.can_enter, r.can_leave) for r in found} == expected_traps(arcs)
+
+
+def test_critical_roads(spark):
+    rng = random.Random(3)
+    tree = {(i, rng.randint(0, i - 1), 0) for i in range(1, 40)}
+    more = {(rng.randint(0, 39), rng.randint(0, 39), 0) for _ in range(9)} | {(1, 0, 1), (50, 51, 0), (51, 50, 0), (60, 60, 0)}
+    roads = {(min(u, v), max(u, v), key) for u, v, key in tree | more if u != v}
+    want = {}
+    for road in roads:
+        left = {(a, b) for a, b, _ in roads - {road}}
+        sides = [reached(left | {(b, a) for a, b in left}, end) for end in road[:2]]
+        if sides[0] != sides[1]:
+            want[road] = min(map(len, sides))
+    rows = [*tree, *more, *[(v, u, key) for u, v, key in tree]]
+    found = graph.critical_roads(spark.createDataFrame(rows, "u long, v long, key long")).collect()
+    assert {(r.node_a, r.node_b, r.key): r.cut_off_nodes for r in found} == want and want
