@@ -86,7 +86,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every suffix of the listed runs with the hash of its whole window."""
+    """Every suffix of the listed runs with its first digit, cut to 32 bits, and the hash of its whole window."""
     for batch in batches:
         for part in text_slices(batch):
             raw, offsets = text_bytes(part.column("text"))
@@ -94,7 +94,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = part.column("runs").combine_chunks() if isinstance(part.column("runs"), pa.ChunkedArray) else part.column("runs")
             owner = np.repeat(np.arange(part.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
             fields = runs.flatten()
-            first, count, alone = (fields.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            first, count, alone, digit = (fields.field(i).to_numpy(zero_copy_only=False) for i in range(4))
             at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
             text = np.repeat(owner, count)
             yield pa.RecordBatch.from_arrays(
@@ -102,9 +102,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     part.column("doc_id").take(pa.array(text)),
                     pa.array(at.astype(np.int32)),
                     pa.array(np.repeat(alone, count).astype(bool)),
+                    pa.array(np.repeat(digit, count)),
                     pa.array(hashes[offsets[text] + at].view(np.int64)),
                 ],
-                names=["doc_id", "first", "alone", "window"],
+                names=["doc_id", "first", "alone", "digit", "window"],
             )
 
 
@@ -122,11 +123,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     classes = stored(classes)
     whole = shared.filter("same").select("doc_id", "first", "count")
     within = split.join(classes.filter("n > 1").select("digit", "rest"), ["digit", "rest"]).select("doc_id", "first", "count")
-    listed = classes.select("run.*", (F.col("n") == 1).alias("alone")).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count", "alone")).alias("runs"))
-    windows = docs.join(listed, "doc_id").mapInArrow(_windows, "doc_id long, first int, alone boolean, window long")
-    windows = stored(windows)
-    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
-    single = windows.filter("alone").join(twice, "window").select("doc_id", "first", F.lit(1).alias("count"))
+    listed = classes.select("run.*", (F.col("n") == 1).alias("alone"), F.shiftright("digit", 32).cast("int").alias("short")).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count", "alone", "short")).alias("runs"))
+    # Hashed twice rather than stored: there can be as many windows as bytes.
+    windows = docs.join(listed, "doc_id").mapInArrow(_windows, "doc_id long, first int, alone boolean, digit int, window long")
+    twice = windows.groupBy("digit", "window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digit", "window")
+    single = windows.filter("alone").join(twice, ["digit", "window"]).select("doc_id", "first", F.lit(1).alias("count"))
     return whole.unionByName(within).unionByName(single)
 
 
