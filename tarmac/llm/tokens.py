@@ -60,11 +60,11 @@ def cut_words(chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class WordTokenizer:
-    """Ids as little-endian unsigned 32-bit integers; special tokens in a text are ordinary text."""
+    """Ids as little-endian unsigned 32-bit integers, the same as the vocabulary's tokenizer gives for the whole text."""
 
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
         plain, varied = self.model.encode_batch_fast(["a b", "\nA  B "], add_special_tokens=False)
         self.is_folding = plain.ids == varied.ids
         self._forget()
@@ -123,7 +123,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         texts = [t or "" for t in texts]
-        odd = {i: t for i, t in enumerate(texts) if OTHER_SPACE.search(t)}
+        odd = {i: t for i, t in enumerate(texts) if OTHER_SPACE.search(t) or any(s in t for s in self.special)}
         texts = ["" if i in odd else t for i, t in enumerate(texts)]
         text = "".join(texts)
         offsets = np.append(0, np.cumsum([len(t) for t in texts], dtype=np.int64))

@@ -62,16 +62,16 @@ def cells(unit: np.ndarray) -> np.ndarray:
 
 
 def _met_before(all_cells: np.ndarray, ids: np.ndarray, cell: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Which pairs are compared in another cell: each pair counts in the first table, and there in one cell only."""
+    """Which pairs are compared in another cell: each pair counts in the first table where it meets, and there in one cell only."""
     lo, hi = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
     chosen = np.zeros(len(i), dtype=np.int64)
     open_ = np.ones(len(i), dtype=bool)
     for t in range(TABLES):
         x, y = all_cells[lo, t], all_cells[hi, t]
-        at_lo = (y == x[:, :1]).any(axis=1)
-        at_hi = (x == y[:, :1]).any(axis=1)
-        chosen = np.where(open_ & at_lo, x[:, 0], np.where(open_ & at_hi, y[:, 0], chosen))
-        open_ &= ~(at_lo | at_hi)
+        shared = (x[:, :, None] == y[:, None, :]).any(axis=2)
+        met = open_ & shared.any(axis=1)
+        chosen = np.where(met, x[np.arange(len(x)), shared.argmax(axis=1)], chosen)
+        open_ &= ~met
     return chosen != cell[i]
 
 

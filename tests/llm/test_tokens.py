@@ -23,6 +23,5 @@ TEXTS = [
 def test_ids_equal_those_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     model = Tokenizer.from_file(path)
-    model.encode_special_tokens = True
     want = [model.encode(t, add_special_tokens=False).ids for t in TEXTS]
     assert [np.frombuffer(x, "<u4").tolist() for x in WordTokenizer(path).encode(TEXTS)] == want
