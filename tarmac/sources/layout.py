@@ -5,9 +5,7 @@ so rows of one cell are stored together and every Parquet file and row group
 carries tight min/max statistics on ``cell_x``/``cell_y``. Range and join
 queries that filter on those columns then skip whole files and row groups.
 
-The range key ends with the row's own identity (``u, v, key``), so one very
-dense cell can still be split across several files instead of landing in a
-single oversized task; its rows stay contiguous in sort order.
+All rows of a cell lie in one file, so a query of one place reads one file.
 """
 
 from __future__ import annotations
