@@ -16,6 +16,10 @@ from tarmac.llm import jaccard, language, leaks, lines, packing
 from tarmac.llm.text import stored
 
 
+# Five words, or five characters of a script that sets no spaces between words (Thai to Khmer, Chinese, Japanese).
+TELLING = r"(\S+\s+){4}\S|([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]\s*){5}"
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the corpus' own labels teach; a missing ``lang`` is filled in.
 
@@ -40,8 +44,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents that hold no passage of the benchmark.
+
+    Items too short to tell a leak from ordinary language, a single word say, cost no document its place.
+    """
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").filter(F.col("text").rlike(TELLING))
+    found = leaks.find_leaks(docs, items)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
