@@ -19,7 +19,7 @@ RING = "POLYGON ((-1 -1, 5 -1, 5 5, -1 5, -1 -1), (1 1, 2 1, 2 2, 1 1))"
 SHAPES = [
     SQUARE, RING, "POLYGON ((1 1, 2 1, 2 2, 1 1))", "POLYGON ((3 3, 6 3, 6 6, 3 3))", "POLYGON ((4 0, 8 0, 8 4, 4 0))",
     "POINT (1 1)", "POINT (4 2)", "POINT (9 9)", "LINESTRING (1 1, 3 3)", "LINESTRING (0 0, 4 0)", "LINESTRING (-3 2, 9 2)", "LINESTRING (6 0, 6 9)",
-]
+]
 
 
 def made_up_fixes() -> list[tuple]:
