@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import BYTE_CODES, mix, powers, stored, text_bytes, text_slices
+from tarmac.llm.text import BYTE_CODES, mix, powers, stored, text_bytes, text_slices, unzipped_slices, zipped_texts
 
 WINDOW = 200
 DIGIT = 80
@@ -88,7 +88,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every suffix of the listed runs with the hash of its whole window."""
     for batch in batches:
-        for part in text_slices(batch):
+        for part in unzipped_slices(batch):
             raw, offsets = text_bytes(part.column("text"))
             hashes = _string_hashes(raw, WINDOW)
             runs = part.column("runs").combine_chunks() if isinstance(part.column("runs"), pa.ChunkedArray) else part.column("runs")
@@ -123,7 +123,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = shared.filter("same").select("doc_id", "first", "count")
     within = split.join(classes.filter("n > 1").select("digit", "rest"), ["digit", "rest"]).select("doc_id", "first", "count")
     listed = classes.select("run.*", (F.col("n") == 1).alias("alone")).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count", "alone")).alias("runs"))
-    windows = docs.join(listed, "doc_id").mapInArrow(_windows, "doc_id long, first int, alone boolean, window long")
+    windows = zipped_texts(docs).join(listed, "doc_id").mapInArrow(_windows, "doc_id long, first int, alone boolean, window long")
     windows = stored(windows)
     twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
     single = windows.filter("alone").join(twice, "window").select("doc_id", "first", F.lit(1).alias("count"))
@@ -146,7 +146,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in unzipped_slices(batch):
                 kept, sizes, removed, gaps = [], [], [], []
                 for text, spans in zip(part.column("text"), part.column("_spans")):
                     raw = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
@@ -165,4 +165,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     zero = F.lit(0).cast("long")
     schema = docs.select(*others).withColumns({"kept": F.lit(b""), "n_bytes": zero, "n_removed": zero, "n_spans": zero}).schema
-    return docs.select(*others, "text").join(spans, "doc_id", "left").select(*others, "text", "_spans").mapInArrow(cut, schema)
+    return zipped_texts(docs.select(*others, "text")).join(spans, "doc_id", "left").select(*others, "text", "_spans").mapInArrow(cut, schema)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,37 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         start = stop
 
 
+def zipped_texts(df: DataFrame) -> DataFrame:
+    """``df`` with each ``text`` as a zstd frame, for joins that send whole texts over the network.
+
+    The shuffle's own fast compression leaves words about half as large again. Nulls stay.
+    """
+    others = [c for c in df.columns if c != "text"]
+
+    def zip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            frames = [codec.compress(t.as_py().encode()) if t.is_valid else None for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(frames, pa.binary())], names=[*others, "text"])
+
+    return df.mapInArrow(zip_batches, df.select(*others, F.col("text").cast("binary")).schema)
+
+
+def unzipped_slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Like ``text_slices``, for a batch whose texts were zipped: only one slice is unzipped at a time."""
+    codec = zstandard.ZstdDecompressor()
+    at = batch.schema.get_field_index("text")
+    frames = batch.column(at)
+    sizes = np.array([zstandard.frame_content_size(f.as_py()) if f.is_valid else 0 for f in frames], dtype=np.int64)
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        texts = [codec.decompress(f.as_py()).decode() if f.is_valid else None for f in frames.slice(start, stop - start)]
+        yield batch.slice(start, stop - start).set_column(at, "text", pa.array(texts, pa.string()))
+        start = stop
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of ``texts`` in one array, and where each text starts (one more entry than texts)."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
