@@ -345,7 +345,7 @@ near AS (
 SELECT near.zone_id, n.node_id, n.x, n.y FROM near JOIN nodes_rn n USING (nrow)
 WHERE border OR crossings % 2 = 1 OR ring_dist <= 0.5"""
 
-_LINES_MEETING_ZONES = f"""WITH {_sql.EDGES_CTE}, {_sql.SEGMENTS_CTE}, {_sql.zones_cte()},
+LINES_MEETING_ZONES = f"""WITH {_sql.EDGES_CTE}, {_sql.SEGMENTS_CTE}, {_sql.zones_cte()},
 verts AS (SELECT erow, k, pts[k] AS p FROM (SELECT erow, pts, unnest(range(1, len(pts) + 1)) AS k FROM edges_rn)),
 vertex_in AS (
     SELECT q.erow, z.zone_id, q.k,
@@ -365,10 +365,10 @@ hits AS (
     UNION SELECT erow, zone_id FROM meets
 )"""
 
-LINESTRING_TOUCHES_POLYGON_SQL = f"""{_LINES_MEETING_ZONES}
+LINESTRING_TOUCHES_POLYGON_SQL = f"""{LINES_MEETING_ZONES}
 SELECT h.zone_id, e.u, e.v, e.key, e.g_trim AS geometry FROM hits h JOIN edges_rn e USING (erow)"""
 
-ZONE_ROAD_LENGTH_BY_CLASS_SQL = f"""{_LINES_MEETING_ZONES}
+ZONE_ROAD_LENGTH_BY_CLASS_SQL = f"""{LINES_MEETING_ZONES}
 SELECT h.zone_id, e.highway, count(*) AS num_segments, sum(e.length) AS total_length
 FROM hits h JOIN edges_rn e USING (erow) GROUP BY h.zone_id, e.highway"""
 

@@ -29,6 +29,7 @@ from tarmac.operators import routes as RT
 from tarmac.operators import sightings as SG
 from tarmac.operators import summary as SM
 from tarmac.operators import topology as T
+from tarmac.operators import traffic as TF
 from tarmac.operators import trips as TR
 from tarmac.operators import zones as Z
 from tarmac.sources import csv as C
@@ -534,3 +535,29 @@ def stream_vehicle_sessions(
     table, checkpoint = _stream_paths(spark, "vehicle_sessions", table, checkpoint)
     sessions.follow_vehicles(spark, table_path(data_dir, "gps_points"), table, checkpoint)
     return sessions.read_sessions(spark, table)
+
+
+# Traffic reports --------------------------------------------------------------------------
+
+
+def build_routing_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The edge table that routing needs, written as Parquet for later jobs; returns the written table."""
+    target = out_dir or S.output_dir(spark, "routing_edges")
+    rows = TF.build_routing_edges(_edges(spark, data_dir))
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def road_congestion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when traffic slows: reported against implied speed per segment and hour of day."""
+    return TF.road_congestion_by_hour(_points(spark, data_dir), _edges(spark, data_dir))
+
+
+def bottleneck_roads_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worst bottleneck roads of each zone."""
+    return TF.bottleneck_roads_by_zone(_edges(spark, data_dir), _zones(spark, data_dir))
+
+
+def zone_trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GPS trips from each zone to each zone, and how long they take."""
+    return TF.zone_trip_flows(_points(spark, data_dir), _zones(spark, data_dir))
