@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.text import SPACE, mix, span_hashes, stored, text_bytes, text_slices
 
 SHORTEST = 10
-SHARDS = 64
+SHARD_LINES = 500_000
 SLOTS = 4
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -103,10 +103,11 @@ class CuckooFilter:
 
 
 class LineIndex(NamedTuple):
-    """``references``: ``key, doc_id``; ``filters``: ``shard, slots, stash``."""
+    """``references``: ``key, doc_id``; ``filters``: ``shard, slots, stash``, one row for each of ``shards``."""
 
     references: DataFrame
     filters: DataFrame
+    shards: int
 
 
 def line_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,8 +141,14 @@ def _references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([keys, part.column("doc_id").take(pa.array(owner[at]))], names=["key", "doc_id"])
 
 
-def _shard(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), SHARDS).cast("int")
+def _shards(references: DataFrame) -> int:
+    """As many shards as keep each at about ``SHARD_LINES`` references, and enough for every core."""
+    least = int(references.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-references.count() // SHARD_LINES))
+
+
+def _shard(key: Column, shards: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
 def line_references(docs: DataFrame) -> DataFrame:
@@ -162,7 +169,7 @@ def _row(shard: int, cuckoo: CuckooFilter) -> pd.DataFrame:
     return pd.DataFrame({"shard": [shard], "slots": [cuckoo.slots.tobytes()], "stash": [cuckoo.stash.tobytes()]})
 
 
-def build_filters(references: DataFrame) -> DataFrame:
+def build_filters(references: DataFrame, shards: int) -> DataFrame:
     """New filters holding every key that at least two documents have."""
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -170,22 +177,32 @@ def build_filters(references: DataFrame) -> DataFrame:
         cuckoo.insert(rows["h"].to_numpy().view(np.uint64))
         return _row(key[0], cuckoo)
 
-    return _repeated(references).select(_shard(F.col("key")).alias("shard"), F.xxhash64("key", F.lit(1)).alias("h")).groupBy("shard").applyInPandas(build, _FILTER)
+    return _repeated(references).select(_shard(F.col("key"), shards).alias("shard"), F.xxhash64("key", F.lit(1)).alias("h")).groupBy("shard").applyInPandas(build, _FILTER)
 
 
 def index_lines(docs: DataFrame) -> LineIndex:
     """An index of ``docs``, which have ``doc_id`` and ``text``; each document comes once."""
     references = stored(line_references(docs))
-    return LineIndex(references, stored(build_filters(references)))
+    return _indexed(references)
+
+
+def _indexed(references: DataFrame) -> LineIndex:
+    shards = _shards(references)
+    return LineIndex(references, stored(build_filters(references, shards)), shards)
 
 
 def _changed(index: LineIndex, references: DataFrame, keys: DataFrame) -> LineIndex:
-    """The index with new references; filters of shards gain or lose those of ``keys`` whose standing changed."""
+    """The index with new references; filters of shards gain or lose those of ``keys`` whose standing changed.
+
+    An index that has outgrown its shards twofold gets new filters instead.
+    """
+    if _shards(references) > 2 * index.shards:
+        return _indexed(references)
     touched = keys.select("key").distinct()
     before = _repeated(index.references.join(touched, "key", "left_semi")).select("key", F.lit(1).alias("was"))
     after = _repeated(references.join(touched, "key", "left_semi")).select("key", F.lit(1).alias("is"))
     turns = before.join(after, "key", "full").filter("was IS NULL OR is IS NULL")
-    turns = turns.select(_shard(F.col("key")).alias("shard"), F.xxhash64("key", F.lit(1)).alias("h"), F.col("is").isNotNull().alias("add"))
+    turns = turns.select(_shard(F.col("key"), index.shards).alias("shard"), F.xxhash64("key", F.lit(1)).alias("h"), F.col("is").isNotNull().alias("add"))
 
     def update(key: tuple, old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
         h, add = new["h"].to_numpy().view(np.uint64), new["add"].to_numpy(dtype=bool)
@@ -195,7 +212,7 @@ def _changed(index: LineIndex, references: DataFrame, keys: DataFrame) -> LineIn
         return _row(key[0], cuckoo)
 
     filters = index.filters.groupBy("shard").cogroup(turns.groupBy("shard")).applyInPandas(update, _FILTER)
-    return LineIndex(references, stored(filters))
+    return LineIndex(references, stored(filters), index.shards)
 
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
@@ -220,7 +237,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     Columns of ``docs`` named like the two new ones are replaced.
     """
     own = line_references(docs)
-    asked = own.select("key").distinct().select("key", _shard(F.col("key")).alias("shard"), F.xxhash64("key", F.lit(1)).alias("h"))
+    asked = own.select("key").distinct().select("key", _shard(F.col("key"), index.shards).alias("shard"), F.xxhash64("key", F.lit(1)).alias("h"))
 
     def probe(key: tuple, keys: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
         if not len(filters):
