@@ -82,3 +82,15 @@ def test_spatial_plans_have_no_cartesian_product_or_python(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan, (name, banned)
+
+
+SHUFFLED_JOBS = [
+    "estimate_betweenness_proxy",
+]
+
+
+@pytest.mark.parametrize("name", SHUFFLED_JOBS)
+def test_parsed_lines_never_pass_through_the_driver(spark, name):
+    # These tables are so small that Spark would choose to broadcast one side of the grid join.
+    df = getattr(jobs, name)(spark, table_dir("sf0.001"))
+    assert "BroadcastHashJoin [_cell" not in df._jdf.queryExecution().executedPlan().toString()
