@@ -88,6 +88,7 @@ SHUFFLED_JOBS = [
     "estimate_betweenness_proxy",
     "estimate_node_road_centrality",
     "check_directional_conflicts",
+    "compute_road_class_accessibility",
 ]
 
 
