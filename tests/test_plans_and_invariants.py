@@ -90,6 +90,7 @@ SHUFFLED_JOBS = [
     "check_directional_conflicts",
     "compute_road_class_accessibility",
     "road_usage_from_points",
+    "road_congestion_by_hour",
 ]
 
 
