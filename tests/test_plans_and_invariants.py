@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import table_dir
+from tarmac.operators import matching as M
 from tarmac.operators import proximity as X
 from tarmac.operators import spatial_join as SJ
 from tarmac.plans import jobs
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import gps_probes, read_table
 
 
 @pytest.mark.parametrize("cell_size", [0.0007, 0.002, 0.013])
@@ -99,3 +100,10 @@ def test_parsed_lines_never_pass_through_the_driver(spark, name):
     # These tables are so small that Spark would choose to broadcast one side of the grid join.
     df = getattr(jobs, name)(spark, table_dir("sf0.001"))
     assert "BroadcastHashJoin [_cell" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_matching_a_small_batch_shuffles_the_roads(spark):
+    # The stream matches each of its batches this way.
+    points, edges = (read_table(spark, table_dir("sf0.001"), name) for name in ("gps_points", "road_edges"))
+    matched = M.match_probes_to_lines(gps_probes(points), M.road_lines(edges))
+    assert "BroadcastHashJoin [_cell" not in matched._jdf.queryExecution().executedPlan().toString()
