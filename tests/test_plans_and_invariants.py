@@ -92,6 +92,7 @@ SHUFFLED_JOBS = [
     "compute_road_class_accessibility",
     "road_usage_from_points",
     "road_congestion_by_hour",
+    "trip_speed_profile",
 ]
 
 
