@@ -237,6 +237,23 @@ def test_quality_separates_clean_from_broken_text(spark):
     assert {r.quality_score for r in quality.score_quality(docs, quality.learn_quality(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_quality_learns_from_every_labelled_text(spark, monkeypatch):
+    # Made up for this test: few of the bad texts shout, and only they tell that shouting is bad.
+    monkeypatch.setattr(quality, "GROUP_TEXTS", 50)
+    monkeypatch.setattr(quality, "LEAST_IN_GROUP", 4)
+    rng = random.Random(3)
+    texts = [sentence(rng, 30) + "." for _ in range(300)] + [sentence(rng, 30).upper() for _ in range(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(309)], "doc_id long, quality int")
+    met, fit = [], quality.fit_preferences
+    monkeypatch.setattr(quality, "fit_preferences", lambda groups: met.extend(groups.collect()) or fit(groups))
+    scored = quality.score_quality(docs, quality.learn_quality(docs, labels)).collect()
+    assert all((r.quality_score >= quality.THRESHOLD) == (r.doc_id < 300) for r in scored)
+    assert len(met) == 6 and sum(len(g.good) for g in met) == 300 * 4 * quality.N_FEATURES
+    bad = {g.bad[i : i + 4 * quality.N_FEATURES] for g in met for i in range(0, len(g.bad), 4 * quality.N_FEATURES)}
+    assert bad == {x.astype("f4").tobytes() for x in quality.style_features(pa.array(texts[300:]))}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
