@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import sql_fragments as _sql
 from tarmac.operators import spatial_join as SJ
 from tarmac.operators.proximity import node_edge_pairs
+from tarmac.session import cut_lineage
 from tarmac.sources.tables import parsed_edges
 
 _LINE_SIDE = ["geometry", "segs", "xmin", "ymin", "xmax", "ymax"]
@@ -72,17 +73,24 @@ def classify_junction_shapes(nodes: DataFrame, edges: DataFrame, distance: float
     return counts.withColumn("junction_type", label)
 
 
+def _triangles(ab: DataFrame, follows: DataFrame) -> DataFrame:
+    """Triples (a, b, c) with (a, b) from ``ab`` where b, c and a follow each other in ``follows`` (a, b)."""
+    bc = follows.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    ca = follows.select(F.col("a").alias("c"), F.col("b").alias("a"))
+    return ab.join(bc.hint("merge"), "b").join(ca.hint("merge"), ["c", "a"], "left_semi").select("a", "b", "c")
+
+
 def detect_cycles(edges: DataFrame, tolerance: float = 0.0005, limit: int = 100) -> DataFrame:
     """Directed triangles (a, b, c): each row's last vertex within ``tolerance`` of the next one's first.
 
-    ``succ(a, b)`` is a grid join of end points against start points. Copies of
-    one row are folded into a multiplicity first, so triangles are found over
-    distinct rows and then repeated as often as their rows repeat. Triangles
-    are paths of length two closed by a semi-join, so the work follows the
-    local degree, and the first ``limit`` triples by text form a distributed
-    top-k.
+    Which row follows which comes from a grid join of end points against start
+    points. Copies of one row are folded into a multiplicity first, so triangles
+    are found over distinct rows and then repeated as often as their rows repeat.
+    Triangles are paths of length two closed by a semi-join, so the work follows
+    the local degree. They are sought among row numbers alone; only the first
+    ``limit`` texts that begin a triangle have theirs written out and sorted.
     """
-    rows = parsed_edges(edges).select(
+    rows = parsed_edges(edges, with_segments=False).select(
         "u",
         "v",
         "key",
@@ -95,28 +103,20 @@ def detect_cycles(edges: DataFrame, tolerance: float = 0.0005, limit: int = 100)
     distinct_rows = rows.groupBy("u", "v", "key", "geometry", "sx", "sy", "ex", "ey").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    ends = distinct_rows.select(
-        F.struct("u", "v", "key", "geometry").alias("a"), F.col("ex").alias("px"), F.col("ey").alias("py"), "copies"
-    )
-    starts = distinct_rows.select(
-        F.struct("u", "v", "key", "geometry").alias("b"), F.col("sx").alias("qx"), F.col("sy").alias("qy"),
-        F.col("copies").alias("b_copies"),
-    )
-    succ = SJ.points_near_points(ends, starts, tolerance).filter(F.col("a.geometry") != F.col("b.geometry"))
-    succ = succ.select("a", "b", "copies", "b_copies")
-    ab = succ.select("a", "b", F.col("copies").alias("a_copies"), "b_copies")
-    bc = succ.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("b_copies").alias("c_copies"))
-    paths = ab.join(bc, "b").filter(
-        (F.col("c.geometry") != F.col("a.geometry")) & (F.col("c.geometry") != F.col("b.geometry"))
-    )
-    closing = succ.select(F.col("a").alias("c"), F.col("b").alias("a"))
-    triangles = paths.join(closing, ["c", "a"], "left_semi")
-    weighted = triangles.select(
-        F.col("a.geometry").alias("edge1"),
-        F.col("b.geometry").alias("edge2"),
-        F.col("c.geometry").alias("edge3"),
-        (F.col("a_copies") * F.col("b_copies") * F.col("c_copies")).alias("n"),
-    )
+    # Stored, because row numbers may change when they are computed again.
+    numbered = cut_lineage(distinct_rows.drop("u", "v", "key").withColumn("id", F.monotonically_increasing_id()))
+    ends = numbered.select(F.col("id").alias("a"), F.col("geometry").alias("a_text"), F.col("ex").alias("px"), F.col("ey").alias("py"))
+    starts = numbered.select(F.col("id").alias("b"), F.col("geometry").alias("b_text"), F.col("sx").alias("qx"), F.col("sy").alias("qy"))
+    near = SJ.points_near_points(ends, starts, tolerance)
+    follows = cut_lineage(near.filter(F.col("a_text") != F.col("b_text")).select("a", "b"))
+
+    begin = _triangles(follows, follows).select(F.col("a").alias("id")).distinct()
+    first_texts = numbered.join(begin.hint("merge"), "id", "left_semi").select("geometry").distinct().orderBy("geometry").limit(limit)
+    first = numbered.join(first_texts, "geometry", "left_semi").select(F.col("id").alias("a"))
+    found = _triangles(follows.join(first, "a", "left_semi"), follows)
+    for row, edge in (("a", "edge1"), ("b", "edge2"), ("c", "edge3")):
+        found = found.join(numbered.select(F.col("id").alias(row), F.col("geometry").alias(edge), F.col("copies").alias(f"{row}_copies")), row)
+    weighted = found.select("edge1", "edge2", "edge3", (F.col("a_copies") * F.col("b_copies") * F.col("c_copies")).alias("n"))
     top = weighted.orderBy("edge1", "edge2", "edge3").limit(limit)
     expanded = top.select("edge1", "edge2", "edge3", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
     return expanded.select("edge1", "edge2", "edge3").orderBy("edge1", "edge2", "edge3").limit(limit)

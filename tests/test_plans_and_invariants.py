@@ -16,6 +16,7 @@ from support import table_dir
 from tarmac.operators import matching as M
 from tarmac.operators import proximity as X
 from tarmac.operators import spatial_join as SJ
+from tarmac.operators.topology import _triangles
 from tarmac.plans import jobs
 from tarmac.sources.tables import gps_probes, read_table
 
@@ -109,3 +110,9 @@ def test_matching_a_small_batch_shuffles_the_roads(spark):
     points, edges = (read_table(spark, table_dir("sf0.001"), name) for name in ("gps_points", "road_edges"))
     matched = M.match_probes_to_lines(gps_probes(points), M.road_lines(edges))
     assert "BroadcastHashJoin [_cell" not in matched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_triangles_are_sought_among_row_numbers(spark):
+    follows = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (4, 3)], "a long, b long")
+    assert {tuple(r) for r in _triangles(follows, follows).collect()} == {(1, 2, 3), (2, 3, 1), (3, 1, 2)}
+    assert [tuple(r) for r in _triangles(follows.filter("a = 2"), follows).collect()] == [(2, 3, 1)]
