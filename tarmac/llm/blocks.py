@@ -94,6 +94,30 @@ def linked(ids: np.ndarray, weights: np.ndarray, left: np.ndarray, right: np.nda
     return links.astype(np.int64), root
 
 
+def _dealt(units: DataFrame) -> DataFrame:
+    n = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return units.repartition(n, "grp", "a", "b").sortWithinPartitions("grp", "a", "b")
+
+
+def with_partners(units: DataFrame, accept: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The rows of ``units`` (``grp, a, b, slot, id``) that ``accept`` finds at least one partner for in their unit.
+
+    With a rough test that misses no link, only what is left has to travel with all that the exact one needs.
+    """
+    kept = ["grp", "a", "b", "slot", "id"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_units(batches):
+            found = np.zeros(table.num_rows, dtype=bool)
+            for i, j in candidate_pairs(table):
+                ok = accept(table, i, j)
+                found[i[ok]] = True
+                found[j[ok]] = True
+            yield from table.select(kept).filter(pa.array(found)).to_batches()
+
+    return _dealt(units).mapInArrow(run, units.select(*kept).schema)
+
+
 def compare(units: DataFrame, accept: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """(``id``, ``links``, ``root``) for every member that ``accept`` finds a partner for; an id may have several rows.
 
@@ -110,6 +134,4 @@ def compare(units: DataFrame, accept: Callable[[pa.Table, np.ndarray, np.ndarray
             at = np.flatnonzero(links)
             yield pa.RecordBatch.from_pydict({"id": ids[at], "links": links[at], "root": root[at]})
 
-    n = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = units.repartition(n, "grp", "a", "b").sortWithinPartitions("grp", "a", "b")
-    return dealt.mapInArrow(run, "id long, links long, root long")
+    return _dealt(units).mapInArrow(run, "id long, links long, root long")

@@ -4,7 +4,9 @@ Each of ``TABLES`` tables projects a unit vector to ``8 * DECODED`` random
 directions and names its cell by the nearest E8 lattice points. A vector lives
 in its own cell and also visits neighbouring cells, those where one of its
 lattice points is replaced by the nearest one of the other half of the lattice.
-Vectors that meet in a cell are compared exactly, in double precision.
+Vectors that meet in a cell are compared roughly first, by sketches of one byte a
+component whose error is known. Only those that may have a partner there send their
+whole vector to the cell, where they are compared exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.blocks import block_pairs, compare
+from tarmac.llm.blocks import block_pairs, compare, with_partners
 from tarmac.llm.text import mix, stored
 from tarmac.operators.graph import component_labels
 
@@ -61,6 +63,27 @@ def cells(unit: np.ndarray) -> np.ndarray:
     return out
 
 
+def sketches(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit vectors in signed bytes, the value of one step of each, and the length of what the rounding took from each."""
+    step = np.abs(unit).max(axis=1) / 127
+    rounded = np.rint(unit / step[:, None])
+    return rounded.astype(np.int8), step, np.sqrt(((unit - rounded * step[:, None]) ** 2).sum(axis=1))
+
+
+def may_reach(threshold: float, sketch: np.ndarray, step: np.ndarray, lost: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which pairs can have a cosine of at least ``threshold``, by their sketches; never misses one that has."""
+    x = sketch.astype(np.float32)
+    # Products of bytes add up exactly in single precision below 2**24, which holds for 1,040 components.
+    x = x if x.shape[1] <= 1040 else x.astype(np.float64)
+    most = lost[i] + lost[j] + lost[i] * lost[j] + 1e-9
+    out = np.empty(len(i), dtype=bool)
+    for at in range(0, len(i), 50_000):
+        part = slice(at, at + 50_000)
+        a, b = i[part], j[part]
+        out[part] = np.einsum("ij,ij->i", x[a], x[b]) * (step[a] * step[b]) + most[part] >= threshold
+    return out
+
+
 def _met_before(all_cells: np.ndarray, ids: np.ndarray, cell: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Which pairs are compared in another cell: each pair counts in the first table where it meets, and there in one cell only."""
     lo, hi = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
@@ -104,20 +127,38 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
                 x = x / np.abs(x).max(axis=1, keepdims=True)
                 x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
                 where = cells(x)
+                sketch, step, lost = sketches(x)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "id": part.column("id"),
                         "weight": part.column("weight"),
                         "unit": pa.array([v.tobytes() for v in x], pa.binary()),
                         "cells": pa.array([c.tobytes() for c in where], pa.binary()),
+                        "sketch": pa.array([v.tobytes() for v in sketch], pa.binary()),
+                        "step": step,
+                        "lost": lost,
                         "names": pa.array([np.unique(c).tolist() for c in where], pa.list_(pa.int64())),
                     }
                 )
 
-    placed = stored(distinct.mapInArrow(place, "id long, weight long, unit binary, cells binary, names array<long>"))
+    placed = stored(distinct.mapInArrow(place, "id long, weight long, unit binary, cells binary, sketch binary, step double, lost double, names array<long>"))
     names = placed.select("id", F.explode("names").alias("grp"))
-    shared = names.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("grp")
-    members = names.join(shared, "grp").join(placed.drop("names"), "id")
+    units = block_pairs(names, BLOCK)
+
+    def near(table: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        sketch, step, lost = table.column("sketch").to_pylist(), table.column("step").to_numpy(), table.column("lost").to_numpy()
+        sizes = np.array([len(v) for v in sketch])
+        ok = sizes[i] == sizes[j]
+        for size in np.unique(sizes):
+            own = np.flatnonzero(sizes == size)
+            place_of = np.zeros(len(sketch), dtype=np.int64)
+            place_of[own] = np.arange(len(own))
+            x = np.frombuffer(b"".join(sketch[k] for k in own), np.int8).reshape(len(own), -1)
+            at = np.flatnonzero(ok & (sizes[i] == size))
+            ok[at] = may_reach(threshold, x, step[own], lost[own], place_of[i[at]], place_of[j[at]])
+        return ok
+
+    likely = with_partners(units.join(placed.select("id", "sketch", "step", "lost"), "id"), near)
 
     def accept(table: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         unit, where = table.column("unit").to_pylist(), table.column("cells").to_pylist()
@@ -136,7 +177,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         ok[at] = ~_met_before(every, table.column("id").to_numpy(), table.column("grp").to_numpy(), i[at], j[at])
         return ok
 
-    found = stored(compare(block_pairs(members, BLOCK), accept))
+    found = stored(compare(likely.join(placed.select("id", "weight", "unit", "cells"), "id"), accept))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     labels = component_labels(found.filter("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     groups = (

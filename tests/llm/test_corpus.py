@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm import coder, jaccard, language, leaks, lines, packing, quality, repeats, suffix_tree, vectors
+from tarmac.llm import blocks, coder, jaccard, language, leaks, lines, packing, quality, repeats, suffix_tree, vectors
 
 SYLLABLES = ["ka", "lo", "mi", "ter", "on", "sha", "ru", "bel", "ist", "va", "é", "ño"]
 
@@ -202,6 +202,31 @@ def test_vector_links_match_brute_force(spark):
     assert found[30].component_id == 0 and not found[30].kept
 
 
+def test_sketches_of_vectors_miss_no_link():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 48)) ** 3
+    x = np.vstack([x, x + 0.35 * np.abs(x).mean() * rng.normal(size=x.shape)])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    i, j = np.triu_indices(len(x), 1)
+    cosine = (unit[i] * unit[j]).sum(axis=1)
+    for threshold in (0.9, *np.sort(cosine)[-200::20]):
+        likely = vectors.may_reach(threshold, *vectors.sketches(unit), i, j)
+        assert likely[cosine >= threshold].all() and not likely[cosine < threshold - 0.1].any()
+
+
+def test_vectors_without_a_partner_stay_out_of_the_exact_comparison(spark):
+    members = spark.range(40).select((F.col("id") % 2).alias("grp"), "id", F.when(F.col("id") < 6, 0).otherwise(F.col("id")).alias("value"))
+    units = blocks.block_pairs(members, 4)
+
+    def same(table, i, j):
+        value = table.column("value").to_numpy()
+        return value[i] == value[j]
+
+    kept = blocks.with_partners(units, same)
+    assert {r.id for r in kept.collect()} == set(range(6))
+    assert kept.columns == ["grp", "a", "b", "slot", "id"]
+
+
 def test_pairs_that_only_visit_a_cell_count_once():
     """Made-up cells: in the first table the two vectors share only a cell that is neither's own."""
     cells = np.arange(2 * vectors.TABLES * (1 + vectors.DECODED), dtype=np.int64).reshape(2, vectors.TABLES, -1) + 100
