@@ -107,3 +107,28 @@ def test_critical_roads(spark):
     rows = [*tree, *more, *[(v, u, key) for u, v, key in tree]]
     found = graph.critical_roads(spark.createDataFrame(rows, "u long, v long, key long")).collect()
     assert {(r.node_a, r.node_b, r.key): r.cut_off_nodes for r in found} == want and want
+
+
+def test_forest_tour_nests_nodes_below_their_parents(spark):
+    rng = random.Random(5)
+    links = {(i, i + 1) for i in range(60)} | {tuple(sorted(rng.sample(range(100, 150), 2))) for _ in range(90)}
+    forest = {r.node: r for r in graph.rooted_forest(spark.createDataFrame(sorted(links), "a long, b long")).collect()}
+    assert set(forest) == {end for link in links for end in link}
+    both = links | {(b, a) for a, b in links}
+    for node, row in forest.items():
+        above, at = set(), row
+        while at.parent is not None:
+            assert (at.node, at.parent) in both
+            at = forest[at.parent]
+            above.add(at.node)
+        assert {n for n in reached(both, node) if forest[n].enter < row.enter and row.leave < forest[n].leave} == above
+
+
+def test_critical_places_of_a_long_road(spark):
+    """A road of 3,000 links with a ring in its middle: far more links in a row than a search from its end could follow."""
+    rows = [(i, i + 1, 0) for i in range(3000)] + [(1500, 1510, 0)]
+    edges = spark.createDataFrame(rows, "u long, v long, key long")
+    nodes = {r.node_id: r.split_into for r in graph.critical_nodes(edges).collect()}
+    assert nodes == {i: 2 for i in range(1, 3000) if not 1500 < i < 1510}
+    roads = {(r.node_a, r.node_b): r.cut_off_nodes for r in graph.critical_roads(edges).collect()}
+    assert roads == {(i, i + 1): min(i + 1, 3000 - i) for i in range(3000) if not 1500 <= i < 1510}
