@@ -152,8 +152,8 @@ def line_intersects_polygon_join(edges: DataFrame, zones: DataFrame) -> DataFram
 
 def linestring_touches_polygon(edges: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone paired with every road row that shares at least one point with it."""
-    cands = _edge_zone_pairs(edges, zones)
-    hits = cands.filter(G.line_intersects_polygon("verts", "segs", "z_rsegs"))
+    cands = _edge_zone_candidates(edges, zones)
+    hits = cands.filter(F.col("z_inside") | G.line_intersects_polygon("verts", "segs", "z_rsegs"))
     return hits.select("zone_id", "u", "v", "key", "geometry")
 
 
