@@ -159,7 +159,7 @@ def linestring_touches_polygon(edges: DataFrame, zones: DataFrame) -> DataFrame:
 
 def lines_touching_zone_boundary(edges: DataFrame, zones: DataFrame) -> DataFrame:
     """Road rows meeting a zone's rings without any point strictly inside its area."""
-    cands = _edge_zone_pairs(edges, zones)
+    cands = _edge_zone_candidates(edges, zones, inside=False)
     meets_ring = G.line_meets_rings("segs", "z_rsegs")
     touching = cands.filter(meets_ring & ~G.line_enters_polygon_interior("verts", "segs", "z_rsegs"))
     return touching.select("zone_id", "u", "v", "key", "geometry")
