@@ -13,7 +13,7 @@ midpoint of every piece, which is exact for concave shapes and holes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import geometry as G
@@ -165,13 +165,28 @@ def lines_touching_zone_boundary(edges: DataFrame, zones: DataFrame) -> DataFram
     return touching.select("zone_id", "u", "v", "key", "geometry")
 
 
+def _road_length_in_zones(edges: DataFrame, zones: DataFrame, whole: Column, near_border: Column, total: str) -> DataFrame:
+    """Per zone and road class: rows meeting the zone and the sum of a length.
+
+    ``whole`` is the length of a road inside the zone, ``near_border`` that of one
+    that its border may cut. Roads inside are added up by cell before they meet
+    the zones, so a zone costs as many rows as it has cells, not roads.
+    """
+    lines = parsed_edges(edges).select("highway", "length", "verts", "segs", *_BOX)
+    cells = SJ.zones_in_cells(zone_side(zones))
+    sums = F.count(F.lit(1)).alias("num_segments"), F.sum("_length").alias(total)
+    inside = SJ.by_inside_cells(with_columns_once(lines, {"_length": whole}).select("highway", "_length", *_BOX), SJ.inside_levels(cells), _BOX)
+    by_cell = SJ.join_zone_cells(inside.groupBy("_key", "_cell", "highway").agg(*sums), cells)
+    near = SJ.boxes_zones_candidates(lines, cells, _BOX, inside=False)
+    measured = with_columns_once(near, {"_length": near_border})
+    hits = measured.filter(G.line_intersects_polygon("verts", "segs", "z_rsegs")).groupBy("zone_id", "highway").agg(*sums)
+    both = by_cell.select(*hits.columns).unionByName(hits)
+    return both.groupBy("zone_id", "highway").agg(F.sum("num_segments").alias("num_segments"), F.sum(total).alias(total))
+
+
 def zone_road_length_by_class(edges: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone and road class: rows intersecting the zone and their total (uncut) length."""
-    cands = _edge_zone_pairs(edges, zones, extra=("highway", "length"))
-    hits = cands.filter(G.line_intersects_polygon("verts", "segs", "z_rsegs"))
-    return hits.groupBy("zone_id", "highway").agg(
-        F.count(F.lit(1)).alias("num_segments"), F.sum("length").alias("total_length")
-    )
+    return _road_length_in_zones(edges, zones, F.col("length"), F.col("length"), "total_length")
 
 
 def zone_road_length_clipped(edges: DataFrame, zones: DataFrame) -> DataFrame:
