@@ -121,13 +121,6 @@ def filter_points_within_polygon(nodes: DataFrame, zones: DataFrame) -> DataFram
     return rows.join(covered, "node_id", "left_semi").select(*NODE_COLUMNS)
 
 
-def _edge_zone_pairs(edges: DataFrame, zones: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    lines = parsed_edges(edges).select(
-        "u", "v", "key", "geometry", "verts", "segs", "xmin", "ymin", "xmax", "ymax", *extra
-    )
-    return SJ.lines_zones_candidates(lines, zone_side(zones))
-
-
 _BOX = ("xmin", "ymin", "xmax", "ymax")
 
 
@@ -197,12 +190,8 @@ def zone_road_length_clipped(edges: DataFrame, zones: DataFrame) -> DataFrame:
     (border included, holes excluded) are measured, in the units of the
     coordinates.
     """
-    cands = _edge_zone_pairs(edges, zones, extra=("highway",))
-    measured = with_columns_once(cands, {"inside": G.covered_length("segs", "z_rsegs")})
-    hits = measured.filter(G.line_intersects_polygon("verts", "segs", "z_rsegs"))
-    return hits.groupBy("zone_id", "highway").agg(
-        F.count(F.lit(1)).alias("num_segments"), F.sum("inside").alias("inside_length")
-    )
+    whole = F.expr("aggregate(segs, 0D, (total, s) -> total + sqrt(s.l2))")
+    return _road_length_in_zones(edges, zones, whole, G.covered_length("segs", "z_rsegs"), "inside_length")
 
 
 def trace_zone_relations(traces: DataFrame, zones: DataFrame, distance: float = 0.0005) -> DataFrame:
