@@ -85,15 +85,15 @@ def zone_side(zones: DataFrame) -> DataFrame:
     )
 
 
-def points_covered_by_zone_side(points: DataFrame, zones_prepared: DataFrame) -> DataFrame:
-    """(point row, zone) pairs where the zone covers the point, for zones prepared by ``zone_side``."""
-    cands = SJ.points_in_zones_candidates(points, zones_prepared)
-    return cands.filter(G.polygon_covers_point("px", "py", "z_rsegs"))
+def points_covered_by_zone_cells(points: DataFrame, zones_in_cells: DataFrame) -> DataFrame:
+    """(point row, zone) pairs where the zone covers the point, for zones from ``spatial_join.zones_in_cells``."""
+    cands = SJ.boxes_zones_candidates(points, zones_in_cells, ("px", "py", "px", "py"))
+    return cands.filter(F.col("z_inside") | G.polygon_covers_point("px", "py", "z_rsegs"))
 
 
 def points_covered_by_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """(point row, zone) pairs where the zone covers the point (points carry px, py)."""
-    return points_covered_by_zone_side(points, zone_side(zones))
+    return points_covered_by_zone_cells(points, SJ.zones_in_cells(zone_side(zones)))
 
 
 def point_in_polygon_join(nodes: DataFrame, zones: DataFrame) -> DataFrame:

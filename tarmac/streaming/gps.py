@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.functions import wkt as W
 from tarmac.functions.frames import utc_hour_start, with_columns_once
 from tarmac.operators import matching as M
+from tarmac.operators import spatial_join as SJ
 from tarmac.operators import zones as Z
 from tarmac.sources.tables import GPS_POINTS
 
@@ -191,12 +192,10 @@ def zone_hour_contributions_stream(
     A fix counts in the hour holding the ``recorded_at`` of its earliest
     received copy, however late it arrives; ``zone_hour_counts`` sums the table.
     """
-    from tarmac.session import cut_lineage
-
-    zone_side = cut_lineage(Z.zone_side(zones))
+    cells = SJ.zones_in_cells(Z.zone_side(zones))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        covered = Z.points_covered_by_zone_side(_probes(batch), zone_side)
+        covered = Z.points_covered_by_zone_cells(_probes(batch), cells)
         rows = covered.select(*KEY, "zone_id", *ARRIVAL, utc_hour_start(F.col("recorded_at")).alias("window_start"))
         write_batch(rows, contributions_table, batch_id)
 
