@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import geometry as G
 from tarmac.operators import spatial_join as SJ
 from tarmac.operators import zones as Z
-from tarmac.sources.tables import parsed_edges
+from tarmac.sources.tables import parsed_edges, parsed_nodes
 
 ZONES = [
     (1, "POLYGON ((-0.05 -0.05, 0.05 -0.05, 0.05 0.05, 0 0.05, 0 0, -0.05 0, -0.05 -0.05), (0.01 -0.04, 0.03 -0.04, 0.03 -0.02, 0.01 -0.04))"),
@@ -48,6 +48,16 @@ def test_roads_in_zones_equal_a_test_of_every_pair(spark):
     assert {r.zone_id: (r.num_segments, round(r.inside_length, 9)) for r in Z.zone_road_length_clipped(edges, zones).collect()} == expected
 
 
+def test_points_within_a_distance_equal_a_test_of_every_pair(spark):
+    """Made-up points on a raster, so that many are exactly as far away as allowed."""
+    points = spark.range(900).selectExpr("id AS node_id", "concat('POINT (', id % 30 / 200 - 0.075, ' ', id div 30 / 200 - 0.075, ')') AS geometry", "0D AS x", "0D AS y")
+    zones = spark.createDataFrame(ZONES, "zone_id long, geometry string")
+    every = parsed_nodes(points).crossJoin(Z.zone_side(zones)).withColumn("dist", G.point_polygon_distance("px", "py", "z_rsegs")).cache()
+    for distance in (0.0, 0.015, 0.05, 0.5):
+        found = sorted(map(tuple, Z.point_distance_join(points, zones, distance).select("zone_id", "node_id").collect()))
+        assert found == sorted(map(tuple, every.filter(F.col("dist") <= distance).select("zone_id", "node_id").collect()))
+
+
 def test_roads_far_from_a_border_need_no_exact_test(spark):
     zones = spark.createDataFrame([(1, "POLYGON ((0 0, 0.2 0, 0.2 0.2, 0 0.2, 0 0))")], "zone_id long, geometry string")
     streets = [(i, 0, 0, f"LINESTRING ({i % 50 / 250} {i // 50 / 250}, {i % 50 / 250 + 0.0005} {i // 50 / 250})") for i in range(2500)]
@@ -58,6 +68,13 @@ def test_roads_far_from_a_border_need_no_exact_test(spark):
     assert kinds[False] < 250
 
 
+def test_points_clear_of_the_distance_need_no_exact_test(spark):
+    zones = spark.createDataFrame([(1, "POLYGON ((0 0, 0.2 0, 0.2 0.2, 0 0.2, 0 0))")], "zone_id long, geometry string")
+    points = spark.range(2500).selectExpr("id % 50 / 100 AS px", "id div 50 / 100 AS py")
+    pairs = SJ.boxes_zones_candidates(points, SJ.zones_in_cells(Z.zone_side(zones), 0.5), ("px", "py", "px", "py"), reach=0.5)
+    assert pairs.filter("z_inside").count() > 2000
+
+
 def test_no_zones(spark):
     edges, zones = _tables(spark)
     assert not Z.linestring_touches_polygon(edges, zones.limit(0)).count()
