@@ -5,8 +5,8 @@ themselves nor each other (``simple_zone_ids``). "Covers" means no point of the
 object lies outside the closed polygon: the border counts, a hole's interior
 does not (its border does).
 
-Candidate pairs come from a coarse grid join on the zones' boxes (see
-``tarmac.operators.spatial_join``); the exact test runs only on candidates.
+Zones are taken apart into cells (see ``tarmac.functions.cover``). What lies in a
+cell inside a zone needs no test; the exact one runs only near the zone's border.
 Line and polygon predicates cut each segment where it meets a ring and test the
 midpoint of every piece, which is exact for concave shapes and holes.
 """
@@ -197,17 +197,18 @@ def zone_road_length_clipped(edges: DataFrame, zones: DataFrame) -> DataFrame:
 def trace_zone_relations(traces: DataFrame, zones: DataFrame, distance: float = 0.0005) -> DataFrame:
     """Each trace with every zone within ``distance`` of it: how far away, whether they share a point, and whether it stays inside.
 
-    The grid finds pairs whose boxes come that close. The answers come from the SQL geometry functions.
+    A trace that stays clear of the border by more than that is inside or left out at once.
+    For the others, the answers come from the SQL geometry functions.
     """
     register(traces.sparkSession)
-    lines = parsed_traces(traces).select("trace_id", "line_wkt", "segs", "xmin", "ymin", "xmax", "ymax")
-    grown = {f"z_{side}": F.col(f"z_{side}") + sign * distance for side, sign in (("xmin", -1), ("ymin", -1), ("xmax", 1), ("ymax", 1))}
-    texts = zones.select("zone_id", F.col("geometry").alias("zone_wkt"))
-    near = SJ.lines_zones_candidates(lines, zone_side(zones).withColumns(grown)).select("trace_id", "line_wkt", "zone_id").join(texts, "zone_id")
-    measured = near.withColumn("measured", F.expr("st_distance(line_wkt, zone_wkt)"))
+    lines = parsed_traces(traces).select("trace_id", "line_wkt", *_BOX)
+    grown = {side: F.col(side) + sign * distance for side, sign in zip(_BOX, (-1, -1, 1, 1))}
+    sides = zone_side(zones).join(zones.select("zone_id", F.col("geometry").alias("zone_wkt")), "zone_id")
+    near = SJ.boxes_zones_candidates(lines.withColumns(grown), SJ.zones_in_cells(sides), _BOX)
+    measured = near.withColumn("measured", F.expr("IF(z_inside, 0D, st_distance(line_wkt, zone_wkt))"))
     found = with_columns_once(measured, {"dist": F.col("measured")}).filter(F.col("dist") <= distance)
     return found.select(
-        "trace_id", "zone_id", "dist", (F.col("dist") == 0).alias("intersects"), F.expr("st_within(line_wkt, zone_wkt)").alias("within")
+        "trace_id", "zone_id", "dist", (F.col("dist") == 0).alias("intersects"), F.expr("z_inside OR st_within(line_wkt, zone_wkt)").alias("within")
     )
 
 
