@@ -41,6 +41,7 @@ from tarmac.sources.tables import GPS_POINTS
 
 KEY = ["ping_id", "point_wkt"]
 ARRIVAL = ["received_at", "recorded_at", "vehicle_id", "trip_id"]
+BATCH_BYTES = 256_000_000
 CLEAN_COLUMNS = [
     "ping_id",
     "vehicle_id",
@@ -68,12 +69,16 @@ def _as_stream_path(path: str) -> str:
     return path
 
 
-def read_fix_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """GPS fixes at ``path`` (a folder of files, or one file) as a stream, oldest files first."""
+def read_fix_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """GPS fixes at ``path`` (a folder of files, or one file) as a stream, oldest files first.
+
+    A micro-batch takes files up to ``batch_bytes``, or one larger file, so the number of
+    batches follows the amount of data and not the number of files it came in.
+    """
     path = _as_stream_path(path)
     return (
         spark.readStream.schema(GPS_POINTS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .parquet(path)
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from support import table_dir
@@ -41,3 +43,23 @@ def test_sessions_survive_a_restart(spark, scratch_dir):
     remembered = gps.read_batches(spark, f"{table}_recent", last_only=True).count()
     assert remembered < len(whole) / 5
     assert gps.read_batches(spark, table).count() > 0
+
+
+def write_days(source: str, days: list[int]) -> None:
+    """One made-up vehicle that reports every 20 minutes, a file per day, to be taken in the order given."""
+    os.makedirs(source, exist_ok=True)
+    begun = datetime(2026, 3, 2)
+    for at, day in enumerate(days):
+        times = pa.array([begun + timedelta(days=day, minutes=20 * i) for i in range(72)], pa.timestamp("us", "UTC"))
+        ids = pa.array([day * 72 + i for i in range(72)], pa.int64())
+        rows = {"ping_id": ids, "vehicle_id": pa.array([1] * 72, pa.int64()), "recorded_at": times, "received_at": times, "point_wkt": ["POINT (1 1)"] * 72}
+        pq.write_table(pa.table(rows), f"{source}/{day}.parquet")
+        os.utime(f"{source}/{day}.parquet", (1_000_000 + at, 1_000_000 + at))
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    source, table, checkpoint = (os.path.join(scratch_dir, f"small-{name}") for name in ("in", "table", "checkpoint"))
+    write_days(source, [0, 1, 2, 3, 4])
+    gps.ingest_points(spark, source, table, table + "_bad", checkpoint)
+    assert spark.read.parquet(f"{table}_runs").count() == 1
+    assert gps.read_table(spark, table, ["ping_id"]).count() == 5 * 72
