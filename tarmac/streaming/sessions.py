@@ -80,6 +80,9 @@ def follow_vehicles(spark: SparkSession, source: str, table: str, checkpoint: st
 
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """All drives so far: finished ones, and the open ones as far as they have come."""
+    """All drives so far: finished ones, and the open ones as far as they have come.
+
+    Files that appear at the same moment may be taken out of order, so fixes can follow a finished drive. Both are one drive here.
+    """
     open_ = read_batches(spark, f"{table}_open", last_only=True).unionByName(_spans(read_batches(spark, f"{table}_recent", last_only=True)))
-    return read_batches(spark, table).select(*SPAN).unionByName(_joined(_numbered(open_)))
+    return _joined(_numbered(read_batches(spark, table).select(*SPAN).unionByName(open_)))

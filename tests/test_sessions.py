@@ -63,3 +63,13 @@ def test_small_files_share_a_batch(spark, scratch_dir):
     gps.ingest_points(spark, source, table, table + "_bad", checkpoint)
     assert spark.read.parquet(f"{table}_runs").count() == 1
     assert gps.read_table(spark, table, ["ping_id"]).count() == 5 * 72
+
+
+def test_files_out_of_order_do_not_split_a_drive(spark, scratch_dir):
+    source, table, checkpoint = (os.path.join(scratch_dir, f"order-{name}") for name in ("in", "table", "checkpoint"))
+    for day in (0, 3, 1, 2):
+        write_days(source, [day])
+        os.utime(f"{source}/{day}.parquet")
+        sessions.follow_vehicles(spark, source, table, checkpoint)
+    found = [tuple(r) for r in sessions.read_sessions(spark, table).collect()]
+    assert [(v, end - start, n) for v, start, end, n in found] == [(1, timedelta(days=4, minutes=-20), 4 * 72)]
