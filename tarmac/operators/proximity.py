@@ -42,7 +42,7 @@ def node_edge_pairs(
     nodes: DataFrame, edges: DataFrame, radius: float, *, strict: bool = False, node_extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """Every (node row, edge row) pair within ``radius`` of each other."""
-    return SJ.points_near_lines(node_points(nodes, *node_extra), edge_lines(edges), radius, strict=strict)
+    return SJ.points_near_lines(node_points(nodes, *node_extra), edge_lines(edges), radius, strict=strict, spread_points=True)
 
 
 def find_edges_near_nodes(edges: DataFrame, nodes: DataFrame, distance: float = 0.001) -> DataFrame:

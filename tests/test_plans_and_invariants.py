@@ -116,3 +116,13 @@ def test_triangles_are_sought_among_row_numbers(spark):
     follows = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (4, 3)], "a long, b long")
     assert {tuple(r) for r in _triangles(follows, follows).collect()} == {(1, 2, 3), (2, 3, 1), (3, 1, 2)}
     assert [tuple(r) for r in _triangles(follows.filter("a = 2"), follows).collect()] == [(2, 3, 1)]
+
+
+def test_pairs_do_not_depend_on_which_side_is_spread(spark):
+    nodes, edges = (read_table(spark, table_dir("odd"), name) for name in ("road_nodes", "road_edges"))
+    points, lines = X.node_points(nodes, "node_id"), X.edge_lines(edges)
+    columns = ["n_node_id", "u", "v", "key", "dist"]
+    lines_spread, points_spread = (
+        Counter(tuple(r) for r in SJ.points_near_lines(points, lines, 0.001, spread_points=spread).select(*columns).collect()) for spread in (False, True)
+    )
+    assert points_spread == lines_spread
