@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import sql_fragments as _sql
 from tarmac.operators import spatial_join as SJ
 from tarmac.operators.edges import speed_expression
+from tarmac.session import cut_lineage
 from tarmac.sources.tables import EDGE_COLUMNS, NODE_COLUMNS, number, parsed_edges, parsed_nodes
 
 EDGE_JOIN_COLUMNS = [*EDGE_COLUMNS, "verts", "segs", "xmin", "ymin", "xmax", "ymax"]
@@ -137,10 +138,11 @@ def estimate_node_to_node_travel(
 
     Pairs of nodes are found per edge with a second grid join keyed by the
     edge as well as the cell, so only node pairs that are actually close are
-    formed; the nodes near one long edge are never paired all with all.
+    formed; the nodes near one long edge are never paired all with all. Both
+    sides of it are the same pairs of node and edge, which are stored.
     """
-    near = node_edge_pairs(nodes, edges, tolerance).select(
-        "u", "v", "key", "length", "weight_time", "n_x", "n_y", "px", "py"
+    near = cut_lineage(
+        node_edge_pairs(nodes, edges, tolerance).select("u", "v", "key", "length", "weight_time", "n_x", "n_y", "px", "py")
     )
     left = near.select(
         "u", "v", "key", "length", "weight_time", F.col("n_x").alias("x1"), F.col("n_y").alias("y1"), "px", "py"

@@ -126,3 +126,9 @@ def test_pairs_do_not_depend_on_which_side_is_spread(spark):
         Counter(tuple(r) for r in SJ.points_near_lines(points, lines, 0.001, spread_points=spread).select(*columns).collect()) for spread in (False, True)
     )
     assert points_spread == lines_spread
+
+
+def test_pairs_of_node_and_road_are_found_once(spark):
+    # The join of these pairs with themselves reads them from storage.
+    plan = jobs.estimate_node_to_node_travel(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "road_edges" not in plan
