@@ -132,3 +132,9 @@ def test_pairs_of_node_and_road_are_found_once(spark):
     # The join of these pairs with themselves reads them from storage.
     plan = jobs.estimate_node_to_node_travel(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "road_edges" not in plan
+
+
+def test_candidate_roads_are_not_shuffled_again(spark):
+    plan = jobs.find_road_from_point(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # The one exchange by fix puts its copies together.
+    assert plan.count("Exchange hashpartitioning(ping_id") == 1
