@@ -8,7 +8,7 @@ pair appear and repeated rows pair once per copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import sql_fragments as _sql
@@ -20,30 +20,33 @@ from tarmac.sources.tables import parsed_edges
 _LINE_SIDE = ["geometry", "segs", "xmin", "ymin", "xmax", "ymax"]
 
 
-def _line_pairs(edges: DataFrame, radius: float, extra: tuple[str, ...] = ()) -> DataFrame:
+def _line_pairs(edges: DataFrame, radius: float, extra: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
     rows = parsed_edges(edges).select(*_LINE_SIDE, *extra)
     right = rows.select(*[F.col(c).alias(f"r_{c}") for c in rows.columns])
-    return SJ.lines_near_lines(rows, right, radius)
+    return SJ.lines_near_lines(rows, right, radius, where=where)
+
+
+def _both_orders(pairs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Each pair of rows as it is and turned round. ``names`` gives the result's columns and where they come from."""
+    turned = {c: c[2:] if c.startswith("r_") else f"r_{c}" for c in names.values()}
+    orders = [F.struct(*[F.col(c).alias(name) for name, c in names.items()]), F.struct(*[F.col(turned[c]).alias(name) for name, c in names.items()])]
+    return pairs.select(F.inline(F.array(*orders)))
+
+
+# Nearness has no direction, so of two rows with different texts only one order has to be measured.
+_ONE_ORDER = "geometry < r_geometry"
 
 
 def compute_road_intersections(edges: DataFrame) -> DataFrame:
     """Ordered pairs of rows whose lines share a point and whose trimmed texts differ."""
-    pairs = _line_pairs(edges, 0.0)
-    pairs = pairs.filter(F.col("geometry") != F.col("r_geometry"))
-    return pairs.select(F.col("geometry").alias("road_a"), F.col("r_geometry").alias("road_b"))
+    return _both_orders(_line_pairs(edges, 0.0, where=F.expr(_ONE_ORDER)), {"road_a": "geometry", "road_b": "r_geometry"})
 
 
 def check_directional_conflicts(edges: DataFrame, distance: float = 0.0005) -> DataFrame:
     """Ordered pairs of rows within ``distance`` whose texts differ and whose one-way flags differ."""
     with_flag = edges.filter(F.col("oneway").isNotNull())
-    pairs = _line_pairs(with_flag, distance, extra=("oneway",))
-    pairs = pairs.filter((F.col("geometry") != F.col("r_geometry")) & (F.col("oneway") != F.col("r_oneway")))
-    return pairs.select(
-        F.col("geometry").alias("road_a"),
-        F.col("r_geometry").alias("road_b"),
-        F.col("oneway").alias("dir_a"),
-        F.col("r_oneway").alias("dir_b"),
-    )
+    pairs = _line_pairs(with_flag, distance, extra=("oneway",), where=F.expr(f"{_ONE_ORDER} AND oneway <> r_oneway"))
+    return _both_orders(pairs, {"road_a": "geometry", "road_b": "r_geometry", "dir_a": "oneway", "dir_b": "r_oneway"})
 
 
 def estimate_betweenness_proxy(nodes: DataFrame, edges: DataFrame, distance: float = 0.001) -> DataFrame:

@@ -7,6 +7,7 @@ tables or a Python UDF.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -138,3 +139,9 @@ def test_candidate_roads_are_not_shuffled_again(spark):
     plan = jobs.find_road_from_point(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     # The one exchange by fix puts its copies together.
     assert plan.count("Exchange hashpartitioning(ping_id") == 1
+
+
+@pytest.mark.parametrize("name", ["compute_road_intersections", "check_directional_conflicts"])
+def test_two_roads_are_measured_in_one_order_only(spark, name):
+    plan = getattr(jobs, name)(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"geometry#\d+ < r_geometry#\d+", plan)
